@@ -110,6 +110,7 @@ class FitResult:
     status: str
     # history[e][role] = (n, mse, mee, accuracy); role "fit" covers all fit rows
     history: list[dict[str, tuple[float, float, float, float]]]
+    velocity: list[np.ndarray] | None = None
 
     def network(self) -> Network:
         c = self.candidate
@@ -464,7 +465,7 @@ def _train_loop(cached, candidates, cfg, scalers, parts):
                     keep[k] = False
                     results[m.model_id] = FitResult(
                         m, b.inits[k], [w[k].copy() for w in b.w], scalers.get(m.group),
-                        epoch, statuses[k], b.history[k],
+                        epoch, statuses[k], b.history[k], [v[k].copy() for v in b.v],
                     )
             if keep.any() and grads:
                 n_fit = n_by_role[-1]
@@ -529,3 +530,111 @@ def weights_frame(spark, model_id: str, layers: Sequence[np.ndarray], extra=None
     for k, v in (extra or {}).items():
         df = df.withColumn(k, F.lit(v))
     return df
+
+
+# ------------------------------------------------------------------ single passes
+
+
+def summed_gradients(prepared: DataFrame, candidates: Sequence[Candidate], cfg: TrainConfig,
+                     scalers: dict[str, Scaler] | None = None):
+    """One scan: per candidate, the number of fit rows and the summed gradient at its
+    initial weights (standardized units, not divided by the row count)."""
+    data = prepared.select("group", "role", "fit", "x", "y")
+    if cfg.standardize and scalers is None:
+        scalers = {
+            r["group"]: Scaler.from_row(r)
+            for r in fit_scaler(data.filter(F.col("fit")), ["group"], cfg.n_inputs,
+                                cfg.n_outputs, "x", "y").collect()
+        }
+    scalers = scalers if cfg.standardize else {}
+    roles = {r: i for i, r in enumerate(cfg.roles)}
+    n_roles = len(roles) + 1
+    payload_buckets, inits = {}, {}
+    for b_id, c in enumerate(candidates):
+        init = c.init if c.init is not None else initial_layers(
+            c.seed, c.widths, cfg.n_inputs, c.weight_range)
+        inits[b_id] = init
+        payload_buckets[b_id] = {"group": c.group, "acts": tuple(c.activations),
+                                 "w": [w[None] for w in init], "w_look": None, "grad": True}
+    payload = {
+        "buckets": payload_buckets,
+        "scalers": {g: (s.x_mean, Scaler.safe(s.x_std), s.y_mean, Scaler.safe(s.y_std))
+                    for g, s in scalers.items()},
+        "roles": roles, "n_x": cfg.n_inputs, "n_y": cfg.n_outputs,
+        "threshold": cfg.threshold,
+        "custom": acts.custom_pairs({n for c in candidates for n in c.activations}),
+    }
+    sums = {}
+    for row in data.mapInArrow(_epoch_kernel(payload), PARTIAL_SCHEMA).collect():
+        v = np.frombuffer(row["data"], dtype=np.float64)
+        key = (row["bucket"], row["chunk"])
+        sums[key] = sums[key] + v if key in sums else v.copy()
+    out = []
+    for b_id, c in enumerate(candidates):
+        chunks = sorted(k[1] for k in sums if k[0] == b_id)
+        flat = np.concatenate([sums[(b_id, ci)] for ci in chunks])
+        off = n_roles + n_roles * 3
+        grads = []
+        for w in inits[b_id]:
+            grads.append(flat[off:off + w.size].reshape(w.shape))
+            off += w.size
+        out.append((flat[n_roles - 1], inits[b_id], grads, scalers.get(c.group)))
+    return out
+
+
+ROW_GRADIENT_SCHEMA = T.StructType(
+    [
+        T.StructField("datanumber", T.LongType()),
+        T.StructField("layer", T.IntegerType()),
+        T.StructField("unit", T.IntegerType()),
+        T.StructField("input", T.IntegerType()),
+        T.StructField("gradient", T.DoubleType()),
+    ]
+)
+
+
+def row_gradient_table(standardized: DataFrame, layers: Sequence[np.ndarray],
+                       names: Sequence[str], n_x: int, n_y: int) -> DataFrame:
+    """Per-example gradients ``(datanumber, layer, unit, input, gradient)``.
+
+    ``standardized`` has ``datanumber`` and already standardized ``x`` and ``y``.
+    Each row's gradient of weight (l, u, i) is ``delta_l[u] * a_i`` with ``a_0 = 1``.
+    """
+    ws = [np.asarray(w, dtype=np.float64)[None] for w in layers]
+    names = tuple(names)
+
+    def kernel(batches):
+        for batch in batches:
+            x, vx = list_column_to_matrix(batch.column("x"), n_x)
+            y, vy = list_column_to_matrix(batch.column("y"), n_y)
+            ok = np.flatnonzero(vx & vy)
+            if len(ok) == 0:
+                continue
+            ids = batch.column("datanumber").to_numpy(zero_copy_only=False)[ok]
+            zs, hs = _forward(ws, names, x[ok])
+            delta = (y[ok][None] - hs[-1]) * acts.numpy_pair(names[-1]).derivative(zs[-1])
+            per_layer = [None] * len(ws)
+            for layer in range(len(ws) - 1, -1, -1):
+                a = hs[layer][0] if hs[layer].shape[0] == 1 else hs[layer][0]
+                a1 = np.concatenate([np.ones((a.shape[0], 1)), a], axis=1)
+                per_layer[layer] = delta[0][:, :, None] * a1[:, None, :]
+                if layer > 0:
+                    delta = np.matmul(delta, ws[layer][:, :, 1:]) * acts.numpy_pair(
+                        names[layer - 1]).derivative(zs[layer - 1])
+            cols = {"datanumber": [], "layer": [], "unit": [], "input": [], "gradient": []}
+            for layer, g in enumerate(per_layer):
+                b, u, i = g.shape
+                cols["datanumber"].append(np.repeat(ids, u * i))
+                cols["layer"].append(np.full(b * u * i, layer, dtype=np.int32))
+                cols["unit"].append(np.tile(np.repeat(np.arange(u, dtype=np.int32), i), b))
+                cols["input"].append(np.tile(np.arange(i, dtype=np.int32), b * u))
+                cols["gradient"].append(g.reshape(-1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(cols["datanumber"]).astype(np.int64)),
+                 pa.array(np.concatenate(cols["layer"])), pa.array(np.concatenate(cols["unit"])),
+                 pa.array(np.concatenate(cols["input"])),
+                 pa.array(np.concatenate(cols["gradient"]))],
+                names=["datanumber", "layer", "unit", "input", "gradient"],
+            )
+
+    return standardized.select("datanumber", "x", "y").mapInArrow(kernel, ROW_GRADIENT_SCHEMA)
