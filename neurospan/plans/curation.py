@@ -19,6 +19,77 @@ from neurospan.sources.sinks import overwrite_partitions
 N_FEATURES = 12
 N_TARGETS = 3
 
+# DuckDB statements of the same results over the input tables, used as test oracles.
+CURRENT_LABELLED_ROWS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM labelled_rows),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset, datanumber
+                                   ORDER BY loaded_at DESC, row_id DESC) AS r FROM d)
+SELECT * EXCLUDE (r) FROM r WHERE r = 1
+"""
+
+_VALUE_COLUMNS_SQL = ("feature1, feature2, feature3, feature4, feature5, feature6, feature7, "
+                      "feature8, feature9, feature10, feature11, feature12, "
+                      "target_x, target_y, target_z")
+
+CURATED_ROWS_SQL = f"""
+SELECT * FROM ({CURRENT_LABELLED_ROWS_SQL}) c
+WHERE list_bool_and(list_transform([{_VALUE_COLUMNS_SQL}],
+                                   lambda v: coalesce(isfinite(v), false)))
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH c AS ({CURATED_ROWS_SQL}),
+r AS (SELECT dataset, datanumber,
+             row_number() OVER (PARTITION BY dataset ORDER BY datanumber) - 1 AS rank,
+             count(*) OVER (PARTITION BY dataset) AS n FROM c)
+SELECT dataset, datanumber,
+       CASE WHEN rank < floor(0.5 * n) THEN 'train'
+            WHEN rank < floor(0.5 * n) + floor(0.25 * n) THEN 'validation'
+            ELSE 'test' END AS split
+FROM r
+"""
+
+LABELLED_ROW_REJECTS_SQL = f"""
+WITH c AS ({CURRENT_LABELLED_ROWS_SQL}),
+v AS (SELECT row_id, dataset, datanumber,
+             list_zip(['feature1', 'feature2', 'feature3', 'feature4', 'feature5', 'feature6',
+                       'feature7', 'feature8', 'feature9', 'feature10', 'feature11',
+                       'feature12', 'target_x', 'target_y', 'target_z'],
+                      [{_VALUE_COLUMNS_SQL}]) AS cells
+      FROM c),
+b AS (SELECT row_id, dataset, datanumber,
+             list_transform(list_filter(cells, lambda x: x[2] IS NULL), lambda x: x[1]) AS nulls,
+             list_transform(list_filter(cells, lambda x: x[2] IS NOT NULL AND NOT isfinite(x[2])),
+                            lambda x: x[1]) AS non_finite
+      FROM v)
+SELECT row_id, dataset, datanumber,
+       CASE WHEN len(nulls) > 0 THEN 'null' ELSE 'non_finite' END AS reason,
+       CASE WHEN len(nulls) > 0 THEN nulls ELSE non_finite END AS bad_columns
+FROM b WHERE len(nulls) > 0 OR len(non_finite) > 0
+"""
+
+DATASET_PROFILE_SQL = f"""
+WITH ids AS (SELECT DISTINCT * FROM labelled_rows),
+cells AS (SELECT dataset, sum(15 - list_count([{_VALUE_COLUMNS_SQL}])) AS null_cells
+          FROM ids GROUP BY dataset),
+keys AS (SELECT dataset, datanumber FROM ids GROUP BY dataset, datanumber
+         HAVING count(DISTINCT row_id) > 1),
+cur AS (SELECT dataset, count(*) AS curated FROM ({CURATED_ROWS_SQL}) GROUP BY dataset),
+nkeys AS (SELECT dataset, count(DISTINCT datanumber) AS n_keys FROM labelled_rows
+          GROUP BY dataset),
+raw AS (SELECT dataset, count(*) AS raw_rows, count(*) - count(DISTINCT row_id) AS repeats,
+               min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+        FROM labelled_rows GROUP BY dataset)
+SELECT r.dataset, r.raw_rows, r.repeats,
+       (SELECT count(*) FROM keys k WHERE k.dataset = r.dataset) AS corrected_keys,
+       coalesce(c.curated, 0) AS curated,
+       n.n_keys - coalesce(c.curated, 0) AS rejected,
+       coalesce(x.null_cells, 0) AS null_cells,
+       r.first_loaded, r.last_loaded
+FROM raw r JOIN nkeys n USING (dataset)
+LEFT JOIN cur c USING (dataset) LEFT JOIN cells x USING (dataset)
+"""
+
 
 def curated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current, valid labelled rows (not written anywhere)."""

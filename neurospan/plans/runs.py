@@ -16,6 +16,104 @@ from neurospan.operators import search
 
 DIVERGENCE_LIMIT = 1e4
 
+# DuckDB statements of the same results over the input tables, used as test oracles.
+CONVERGENCE_EPOCH_SQL = """
+WITH m AS (SELECT DISTINCT run_id, epoch, mse FROM epoch_metrics WHERE split = 'training'),
+changes AS (
+  SELECT c.run_id, cur.epoch, abs((prev.mse - cur.mse) / prev.mse) * 100 AS change, c.tolerance
+  FROM run_configs c
+  JOIN m cur ON cur.run_id = c.run_id
+  JOIN m prev ON prev.run_id = cur.run_id AND prev.epoch = cur.epoch - 1
+  WHERE cur.epoch >= 1 AND c.tolerance > 0 AND isfinite(prev.mse) AND isfinite(cur.mse)
+    AND prev.mse <> 0
+)
+SELECT c.run_id,
+       CAST(min(x.epoch) FILTER (WHERE x.change < x.tolerance) AS INTEGER) AS epoch
+FROM run_configs c LEFT JOIN changes x ON x.run_id = c.run_id
+GROUP BY c.run_id
+"""
+
+DIVERGENCE_EPOCH_SQL = """
+WITH m AS (SELECT DISTINCT run_id, epoch, split, mse FROM epoch_metrics)
+SELECT run_id,
+       CAST(min(epoch) FILTER (WHERE split = 'training' AND epoch >= 1
+                               AND (NOT isfinite(mse) OR mse > 10000.0)) AS INTEGER) AS epoch
+FROM m GROUP BY run_id
+"""
+
+FINAL_VALIDATION_SQL = """
+WITH v AS (SELECT DISTINCT run_id, epoch, task_metric FROM epoch_metrics
+           WHERE split = 'validation'),
+last AS (SELECT run_id, task_metric,
+                row_number() OVER (PARTITION BY run_id ORDER BY epoch DESC) AS r FROM v)
+SELECT c.*, l.task_metric AS validation_error
+FROM run_configs c JOIN last l ON l.run_id = c.run_id AND l.r = 1
+WHERE isfinite(l.task_metric)
+"""
+
+BEST_PER_ARCHITECTURE_SQL = f"""
+WITH runs AS ({FINAL_VALIDATION_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY seed, stage, arch_idx
+                                       ORDER BY validation_error, comb, run_id) AS r FROM runs)
+SELECT seed, stage, arch_idx, run_id, comb, widths, eta, decay, momentum, validation_error
+FROM ranked WHERE r = 1
+"""
+
+BEST_OVERALL_SQL = f"""
+WITH w AS ({BEST_PER_ARCHITECTURE_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY seed, stage
+                                       ORDER BY round_even(validation_error, 4), arch_idx) AS r
+           FROM w)
+SELECT seed, stage, arch_idx, run_id, widths, eta, decay, momentum, validation_error
+FROM ranked WHERE r = 1
+"""
+
+LATE_METRIC_ARRIVALS_SQL = """
+WITH m AS (SELECT DISTINCT run_id, epoch, split, emitted_at FROM epoch_metrics),
+later AS (
+  SELECT *, min(emitted_at) OVER (PARTITION BY run_id, split ORDER BY epoch DESC
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS first_later
+  FROM m
+)
+SELECT run_id, epoch, split, emitted_at,
+       CAST(floor((epoch_us(emitted_at) - epoch_us(first_later)) / 1000000) AS BIGINT)
+         AS delay_seconds
+FROM later WHERE first_later < emitted_at
+"""
+
+RUN_STATUS_SUMMARY_SQL = f"""
+WITH div AS ({DIVERGENCE_EPOCH_SQL}),
+conv AS ({CONVERGENCE_EPOCH_SQL}),
+fin AS (SELECT DISTINCT c.run_id FROM run_configs c JOIN epoch_metrics m
+        ON m.run_id = c.run_id AND m.split = 'training' AND m.epoch = c.max_epochs),
+status AS (
+  SELECT c.seed, c.stage,
+         CASE WHEN d.epoch IS NOT NULL THEN 'diverged'
+              WHEN v.epoch IS NOT NULL THEN 'converged'
+              WHEN f.run_id IS NOT NULL THEN 'finished'
+              ELSE 'incomplete' END AS status
+  FROM run_configs c
+  LEFT JOIN div d ON d.run_id = c.run_id
+  LEFT JOIN conv v ON v.run_id = c.run_id
+  LEFT JOIN fin f ON f.run_id = c.run_id
+)
+SELECT seed, stage, status, count(*) AS runs FROM status GROUP BY seed, stage, status
+"""
+
+PARAMETER_GRID_SQL = """
+SELECT s.space_id, CAST(a.i AS INTEGER) AS arch_idx,
+       CAST((e.i * len(s.decay_values) + d.i) * len(s.momentum_values) + m.i AS INTEGER) AS comb,
+       list_concat(list_transform(range(s.hidden_layers), lambda x: s.hidden_widths[a.i + 1]),
+                   [s.n_outputs]) AS widths,
+       s.eta_values[e.i + 1] AS eta, s.decay_values[d.i + 1] AS decay,
+       s.momentum_values[m.i + 1] AS momentum
+FROM search_spaces s
+CROSS JOIN LATERAL (SELECT unnest(range(len(s.hidden_widths))) AS i) a
+CROSS JOIN LATERAL (SELECT unnest(range(len(s.eta_values))) AS i) e
+CROSS JOIN LATERAL (SELECT unnest(range(len(s.decay_values))) AS i) d
+CROSS JOIN LATERAL (SELECT unnest(range(len(s.momentum_values))) AS i) m
+"""
+
 
 def metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epoch metrics with redelivered copies counted once."""

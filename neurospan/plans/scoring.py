@@ -23,6 +23,37 @@ DEFAULT_SEED = 6
 DEFAULT_TAG = "retrained"
 DEFAULT_DATASET = "ridge_2024"
 
+# DuckDB statements of the activation queries over blind_rows, used as test oracles.
+_BLIND_FEATURE_VALUES_SQL = """
+SELECT row_id, CAST(k AS INTEGER) AS k,
+       [feature1, feature2, feature3, feature4, feature5, feature6, feature7, feature8,
+        feature9, feature10, feature11, feature12][k] AS x
+FROM blind_rows CROSS JOIN range(1, 13) t(k)
+"""
+
+IDENTITY_OVER_BLIND_FEATURES_SQL = f"""
+SELECT row_id, k, x AS value, CASE WHEN x IS NOT NULL THEN 1.0 END AS derivative
+FROM ({_BLIND_FEATURE_VALUES_SQL})
+"""
+
+RELU_OVER_BLIND_FEATURES_SQL = f"""
+SELECT row_id, k,
+       CASE WHEN isnan(x) THEN x WHEN x > 0 THEN x WHEN x IS NOT NULL THEN 0.0 END AS value,
+       CASE WHEN isnan(x) THEN 0.0 WHEN x > 0 THEN 1.0 WHEN x IS NOT NULL THEN 0.0 END
+         AS derivative
+FROM ({_BLIND_FEATURE_VALUES_SQL})
+"""
+
+SIGMOID_OVER_BLIND_FEATURES_SQL = f"""
+SELECT row_id, k, s AS value, s * (1.0 - s) AS derivative
+FROM (SELECT row_id, k, 1.0 / (1.0 + exp(-x)) AS s FROM ({_BLIND_FEATURE_VALUES_SQL}))
+"""
+
+TANH_OVER_BLIND_FEATURES_SQL = f"""
+SELECT row_id, k, t AS value, (1.0 - t * t) / 2.0 AS derivative
+FROM (SELECT row_id, k, tanh(x / 2.0) AS t FROM ({_BLIND_FEATURE_VALUES_SQL}))
+"""
+
 SCORE_SCHEMA = T.StructType(
     [
         T.StructField("row_id", T.LongType()),
