@@ -32,7 +32,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Tokenize every line and attach ``reason`` (null when the line parses)."""
     t = lines.withColumn("_tok", _tokens(F.col("line")))
     tok = F.col("_tok")
-    fields = [tok[i] for i in range(7)]
+    fields = [F.get(tok, i) for i in range(7)]
     ints = [F.when(f.rlike(_INTEGER), f.try_cast("long")) for f in fields]
     is_int = F.lit(True)
     for f in fields:
@@ -47,12 +47,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.size(tok) != 8, F.lit("token_count"))
         .when(~is_int, F.lit("not_integer"))
         .when(~F.coalesce(in_range, F.lit(False)), F.lit("out_of_range"))
-        .when(~tok[7].rlike(_TAG), F.lit("bad_tag"))
+        .when(~F.get(tok, 7).rlike(_TAG), F.lit("bad_tag"))
     )
     out = t.withColumn("reason", reason).withColumn("target", ints[0].cast("int"))
     for k, name in enumerate(FEATURE_COLUMNS, start=1):
         out = out.withColumn(name, ints[k].cast("int"))
-    return out.withColumn("tag", tok[7]).drop("_tok")
+    return out.withColumn("tag", F.get(tok, 7)).drop("_tok")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
