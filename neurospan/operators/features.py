@@ -97,6 +97,13 @@ def union_splits(split_df: DataFrame) -> DataFrame:
     return split_df.withColumn("set", F.explode(sets))
 
 
+def valid_vector(c: Column, width: int) -> Column:
+    """True when an array has ``width`` elements, all non-null and finite."""
+    return (F.size(c) == F.lit(width)) & F.forall(
+        c, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    )
+
+
 def _std_or_one(c: Column) -> Column:
     return F.when(c.isNull() | (c == 0) | F.isnan(c), F.lit(1.0)).otherwise(c)
 

@@ -38,6 +38,7 @@ leave the scan.
 from __future__ import annotations
 
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -54,14 +55,16 @@ from neurospan.context import checkpoint_dir
 from neurospan.functions import activations as acts
 from neurospan.functions.weights import initial_layers, n_params
 from neurospan.operators.arrow import list_column_to_matrix
-from neurospan.operators.features import fit_scaler
+from neurospan.operators.features import fit_scaler, valid_vector
 from neurospan.operators.network import Network, Scaler
 
 CHUNK_VALUES = 1 << 17          # values per partial-sum chunk (1 MiB)
 DIRECT_REDUCE_PARTITIONS = 64    # above this many scan tasks, sum partials with a shuffle
 TENSOR_BUDGET = 4_000_000        # elements per candidates x rows x units intermediate
-WORK_PER_TASK = 2e8              # multiply-adds per task and epoch when sizing the scan
+WORK_PER_TASK = 2e7              # multiply-adds per task and epoch when sizing the scan
 ROWS_PER_TASK = 1_000_000        # rows per task for large tables
+LOCAL_FIT_CONF = "neurospan.train.localFitMaxBytes"
+LOCAL_FIT_MAX_BYTES = 64 << 20   # training sets up to this size train all epochs in-task
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -357,22 +360,127 @@ def train(
     if cfg.standardize and scalers is None:
         scalers = {
             r["group"]: Scaler.from_row(r)
-            for r in fit_scaler(data.filter(F.col("fit")), ["group"], cfg.n_inputs,
+            for r in fit_scaler(_trainable(data, cfg), ["group"], cfg.n_inputs,
                                 cfg.n_outputs, "x", "y").collect()
         }
     if not cfg.standardize:
         scalers = {}
     rows = sum(counts.values())
+    if rows * (cfg.n_inputs + cfg.n_outputs + 4) * 8 <= local_fit_limit(spark):
+        return _train_in_tasks(data, list(candidates), cfg, scalers)
     work = rows * sum(3 * n_params(cfg.n_inputs, c.widths) for c in candidates)
     parts = _scan_partitions(rows, work, spark.sparkContext.defaultParallelism)
     cached = materialize(data, parts)
     try:
-        return _train_loop(cached, list(candidates), cfg, scalers, parts)
+        return _train_loop(_distributed_scan(cached, parts), list(candidates), cfg, scalers)
     finally:
         cached.unpersist()
 
 
-def _train_loop(cached, candidates, cfg, scalers, parts):
+def _trainable(data: DataFrame, cfg: TrainConfig) -> DataFrame:
+    """Fit rows the kernel trains on: complete, finite feature and target vectors."""
+    return data.filter(F.col("fit") & valid_vector(F.col("x"), cfg.n_inputs)
+                       & valid_vector(F.col("y"), cfg.n_outputs))
+
+
+def local_fit_limit(spark) -> int:
+    """Largest prepared table (estimated bytes) that is trained with all epochs in-task."""
+    return int(spark.conf.get(LOCAL_FIT_CONF, str(LOCAL_FIT_MAX_BYTES)))
+
+
+def _sum_rows(rows, sums):
+    for b, c, d in rows:
+        v = np.frombuffer(d, dtype=np.float64)
+        key = (b, c)
+        sums[key] = sums[key] + v if key in sums else v.copy()
+    return sums
+
+
+def _distributed_scan(cached: DataFrame, parts: int):
+    """One Spark job per epoch: every task sums its rows' partials, the driver adds them."""
+
+    def scan(payload):
+        partials = cached.mapInArrow(_epoch_kernel(payload), PARTIAL_SCHEMA)
+        if parts > DIRECT_REDUCE_PARTITIONS:
+            reducers = max(1, parts // 16)
+            partials = partials.repartition(reducers, "bucket", "chunk").mapInArrow(
+                _sum_partials_kernel, PARTIAL_SCHEMA
+            )
+        return _sum_rows(((r["bucket"], r["chunk"], r["data"]) for r in partials.collect()), {})
+
+    return scan
+
+
+def _local_scan(batches):
+    """Scan of rows held by the task itself (the in-task path)."""
+
+    def scan(payload):
+        sums = {}
+        for out in _epoch_kernel(payload)(iter(batches)):
+            _sum_rows(zip(out.column(0).to_pylist(), out.column(1).to_pylist(),
+                          out.column(2).to_pylist()), sums)
+        return sums
+
+    return scan
+
+
+RESULT_BLOB_SCHEMA = T.StructType([
+    T.StructField("idx", T.IntegerType(), False),
+    T.StructField("result", T.BinaryType(), False),
+])
+
+
+def _train_in_tasks(data: DataFrame, candidates: list[Candidate], cfg: TrainConfig,
+                    scalers) -> list[FitResult]:
+    """Small training sets: broadcast the rows, train each candidate's epochs in one task.
+
+    The caller has checked that the prepared rows fit in ``local_fit_limit`` bytes, so
+    the broadcast has a known bound. Candidates are spread over tasks in contiguous
+    runs of the same architecture (so that they still stack), and each task runs the
+    whole epoch loop locally: one Spark job for the training instead of one per epoch.
+    Results equal those of the data-parallel path up to summation order. A lost task
+    is retried by Spark from the broadcast; nothing depends on executor state.
+    """
+    spark = data.sparkSession
+    sink = pa.BufferOutputStream()
+    table = data.toArrow()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    rows_bc = spark.sparkContext.broadcast(sink.getvalue().to_pybytes())
+    order = sorted(range(len(candidates)),
+                   key=lambda i: (candidates[i].group, candidates[i].widths,
+                                  candidates[i].activations))
+    n_tasks = max(1, min(len(candidates), spark.sparkContext.defaultParallelism * 2))
+    per_task = [order[t * len(order) // n_tasks:(t + 1) * len(order) // n_tasks]
+                for t in range(n_tasks)]
+    cands_bc = spark.sparkContext.broadcast(candidates)
+
+    def kernel(batches):
+        mine = []
+        for batch in batches:
+            mine += [i for t in batch.column("id").to_pylist() for i in per_task[t]]
+        if not mine:
+            return
+        local = list(pa.ipc.open_stream(rows_bc.value).read_all().to_batches())
+        pool = cands_bc.value
+        results = _train_loop(_local_scan(local), [pool[i] for i in mine], cfg, scalers)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(mine, pa.int32()),
+             pa.array([pickle.dumps(r) for r in results], pa.binary())],
+            names=["idx", "result"],
+        )
+
+    try:
+        out = (spark.range(n_tasks, numPartitions=n_tasks)
+               .mapInArrow(kernel, RESULT_BLOB_SCHEMA).collect())
+    finally:
+        rows_bc.unpersist()
+        cands_bc.unpersist()
+    by_idx = {r["idx"]: pickle.loads(r["result"]) for r in out}
+    return [by_idx[i] for i in range(len(candidates))]
+
+
+def _train_loop(scan, candidates, cfg, scalers):
     roles = {r: i for i, r in enumerate(cfg.roles)}
     role_names = list(cfg.roles) + ["fit"]
     n_roles = len(role_names)
@@ -410,17 +518,7 @@ def _train_loop(cached, candidates, cfg, scalers, parts):
             "n_x": cfg.n_inputs, "n_y": cfg.n_outputs, "threshold": cfg.threshold,
             "custom": custom,
         }
-        partials = cached.mapInArrow(_epoch_kernel(payload), PARTIAL_SCHEMA)
-        if parts > DIRECT_REDUCE_PARTITIONS:
-            reducers = max(1, parts // 16)
-            partials = partials.repartition(reducers, "bucket", "chunk").mapInArrow(
-                _sum_partials_kernel, PARTIAL_SCHEMA
-            )
-        sums: dict[tuple[int, int], np.ndarray] = {}
-        for row in partials.collect():
-            v = np.frombuffer(row["data"], dtype=np.float64)
-            key = (row["bucket"], row["chunk"])
-            sums[key] = sums[key] + v if key in sums else v.copy()
+        sums = scan(payload)
         for b_id in list(buckets):
             b = buckets[b_id]
             c = len(b.members)
@@ -543,7 +641,7 @@ def summed_gradients(prepared: DataFrame, candidates: Sequence[Candidate], cfg:
     if cfg.standardize and scalers is None:
         scalers = {
             r["group"]: Scaler.from_row(r)
-            for r in fit_scaler(data.filter(F.col("fit")), ["group"], cfg.n_inputs,
+            for r in fit_scaler(_trainable(data, cfg), ["group"], cfg.n_inputs,
                                 cfg.n_outputs, "x", "y").collect()
         }
     scalers = scalers if cfg.standardize else {}

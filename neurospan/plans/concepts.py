@@ -108,10 +108,6 @@ def classification_trial(spark: SparkSession, data_dir: str, seed: int = 1,
     """
     enc = encoded_lines(spark, data_dir)
     sizes = _vocab_sizes(spark, data_dir)
-    widths = {len_: None for len_ in set(sizes.values())}
-    if len(widths) != 1:
-        raise ValueError("concepts have vocabularies of different sizes")
-    n_inputs = next(iter(sizes.values()))
     prepared = enc.select(
         F.col("concept").cast("string").alias("group"),
         F.col("file_kind").alias("role"),
@@ -119,15 +115,21 @@ def classification_trial(spark: SparkSession, data_dir: str, seed: int = 1,
         F.col("indicators").alias("x"),
         F.array(F.col("label")).alias("y"),
     )
-    cands = [
-        Candidate(f"classifier-c{c}-s{seed}", str(c), seed, CLASSIFIER_WIDTHS,
-                  CLASSIFIER_ACTIVATIONS, 0.5, 0.0, 0.9, epochs, 0.0, CLASSIFIER_RANGE,
-                  meta={"concept": c})
-        for c in sorted(sizes)
-    ]
-    cfg = TrainConfig(n_inputs, 1, ("train", "test"), standardize=False, mean_gradient=True,
-                      divergence_limit=float("inf"))
-    results = train(prepared, cands, cfg)
+    # Concepts whose training lines miss a level have shorter vocabularies; the
+    # trainer needs one input width per call, so concepts train grouped by width.
+    results = []
+    for n_inputs in sorted(set(sizes.values())):
+        group = sorted(c for c, n in sizes.items() if n == n_inputs)
+        cands = [
+            Candidate(f"classifier-c{c}-s{seed}", str(c), seed, CLASSIFIER_WIDTHS,
+                      CLASSIFIER_ACTIVATIONS, 0.5, 0.0, 0.9, epochs, 0.0, CLASSIFIER_RANGE,
+                      meta={"concept": c})
+            for c in group
+        ]
+        cfg = TrainConfig(n_inputs, 1, ("train", "test"), standardize=False,
+                          mean_gradient=True, divergence_limit=float("inf"))
+        results.extend(train(prepared.filter(F.col("group").isin(*[str(c) for c in group])),
+                             cands, cfg))
     save_models(
         spark,
         table_path(spark, data_dir, "registry"),
