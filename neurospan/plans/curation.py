@@ -114,7 +114,7 @@ def ingest_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                          ["dataset"])
     overwrite_partitions(labelled.rejects(raw), quarantine_path, ["dataset"])
     datasets = raw.select("dataset").distinct()
-    stored = spark.read.parquet(curated_path)
+    stored = spark.read.schema(curated.schema).parquet(curated_path)
     return stored.join(datasets, "dataset", "left_semi").select(
         "dataset", "datanumber", "row_id", "features", "target", "loaded_at"
     )
@@ -146,7 +146,7 @@ def ingest_blind_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(spark, data_dir, "scoring_input")
     overwrite_partitions(out, path, ["dataset"])
     datasets = blind.select("dataset").distinct()
-    return spark.read.parquet(path).join(datasets, "dataset", "left_semi").select(
+    return spark.read.schema(out.schema).parquet(path).join(datasets, "dataset", "left_semi").select(
         "row_id", "dataset", "datanumber", "features", "valid"
     )
 

@@ -63,7 +63,7 @@ def append_new(
     partition_cols: Sequence[str] = (),
 ) -> None:
     """Append rows of ``df`` whose key is not stored at ``path`` yet."""
-    existing = read_table_or_none(spark, path)
+    existing = read_table_or_none(spark, path, df.schema)
     new_rows = df
     if existing is not None:
         new_rows = df.join(existing.select(*key_cols).distinct(), list(key_cols), "left_anti")
