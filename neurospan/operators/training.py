@@ -450,9 +450,13 @@ def _train_in_tasks(data: DataFrame, candidates: list[Candidate], cfg: TrainConf
     order = sorted(range(len(candidates)),
                    key=lambda i: (candidates[i].group, candidates[i].widths,
                                   candidates[i].activations))
-    n_tasks = max(1, min(len(candidates), spark.sparkContext.defaultParallelism * 2))
-    per_task = [order[t * len(order) // n_tasks:(t + 1) * len(order) // n_tasks]
-                for t in range(n_tasks)]
+    n_tasks = max(1, min(len(candidates), spark.sparkContext.defaultParallelism * 4))
+    # contiguous runs of about equal work (parameters x epochs), not equal counts
+    work = np.cumsum([n_params(cfg.n_inputs, candidates[i].widths)
+                      * max(1, candidates[i].max_epochs) for i in order], dtype=np.float64)
+    cuts = np.searchsorted(work, work[-1] * np.arange(1, n_tasks) / n_tasks, side="right")
+    bounds = [0, *[int(c) for c in cuts], len(order)]
+    per_task = [order[bounds[t]:bounds[t + 1]] for t in range(n_tasks)]
     cands_bc = spark.sparkContext.broadcast(candidates)
 
     def kernel(batches):

@@ -388,15 +388,20 @@ def refit_candidates(seed, dataset, widths, activations, eta, decay, momentum, e
 
 
 def refit_rows(split: DataFrame) -> DataFrame:
-    """Trainer input for refits: group 'fit' (train + validation fit, test monitored) and
-    group 'all' (every row fit)."""
-    sets = feat.union_splits(split)
-    return sets.select(
-        F.col("set").alias("group"),
+    """Trainer input for refits, every row once per group.
+
+    Group 'fit' fits on training plus validation rows and monitors the test rows;
+    group 'all' fits on every row.
+    """
+    return split.select(
+        F.explode(F.array(F.lit("fit"), F.lit("all"))).alias("group"),
         F.col("split").alias("role"),
-        ((F.col("set") == "all") | (F.col("split") != feat.TEST)).alias("fit"),
         F.col("features").alias("x"),
         F.col("target").alias("y"),
+    ).select(
+        "group", "role",
+        ((F.col("group") == "all") | (F.col("role") != feat.TEST)).alias("fit"),
+        "x", "y",
     )
 
 
@@ -412,7 +417,8 @@ def refit_from_initial(spark: SparkSession, data_dir: str, seed: int = 1,
     split = split_examples(spark, data_dir, dataset)
     cand = refit_candidates(seed, dataset, widths, activations, eta, decay, momentum, epochs,
                             tolerance, weight_range, groups=("fit",))
-    res = train(refit_rows(split), cand, regression_config())[0]
+    res = train(refit_rows(split).filter(F.col("group") == "fit"), cand,
+                regression_config())[0]
     save_models(spark, _registry_dir(spark, data_dir),
                 [(res.candidate.model_id, seed, "", res.network(), weight_range)])
     n_f, mse_f, mee_f, _ = res.last("fit")

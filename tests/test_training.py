@@ -132,3 +132,17 @@ def test_tolerance_stops_and_divergence_is_reported(spark, prepared):
     calm_res, wild_res = train(prepared, [calm, wild], _config())
     assert calm_res.status == "converged" and calm_res.epochs == 1
     assert wild_res.status == "diverged" and wild_res.epochs < 50
+
+
+def test_refit_rows_monitor_test_rows_in_the_smaller_refit(spark):
+    from neurospan.plans.experiments import refit_rows
+
+    split = spark.createDataFrame(
+        [(1, "train", [1.0], [1.0]), (2, "validation", [2.0], [2.0]), (3, "test", [3.0], [3.0])],
+        "datanumber long, split string, features array<double>, target array<double>",
+    )
+    got = sorted((r["group"], r["role"], r["fit"]) for r in refit_rows(split).collect())
+    assert got == [
+        ("all", "test", True), ("all", "train", True), ("all", "validation", True),
+        ("fit", "test", False), ("fit", "train", True), ("fit", "validation", True),
+    ]
