@@ -27,9 +27,30 @@ from neurospan.context import table_path
 from neurospan.sources.sinks import append_new, read_table_or_none
 
 SUMMARY_SCHEMA = "run_id string, last_epoch int, training_mse double, validation_mse double, rows long"
+# pandas output turns NaN into null, so NaN errors travel as flags and are restored
+_EMIT_SCHEMA = ("run_id string, last_epoch int, training_mse double, validation_mse double, "
+                "rows long, training_nan boolean, validation_nan boolean")
 STATE_SCHEMA = "epochs array<int>, splits array<string>, mses array<double>"
 
 
+# DuckDB statement of the final stream result over the whole table, used by the tests.
+STREAM_EPOCH_METRICS_SQL = """
+WITH d AS (
+    SELECT run_id, epoch, split, any_value(mse) AS mse
+    FROM epoch_metrics GROUP BY run_id, epoch, split
+), l AS (
+    SELECT run_id, max(epoch) FILTER (WHERE split = 'training') AS last_epoch,
+           count(*) AS n
+    FROM d GROUP BY run_id
+)
+SELECT l.run_id, CAST(l.last_epoch AS INTEGER) AS last_epoch, t.mse AS training_mse,
+       v.mse AS validation_mse, CAST(l.n AS BIGINT) AS rows
+FROM l
+LEFT JOIN d t ON t.run_id = l.run_id AND t.epoch = l.last_epoch AND t.split = 'training'
+LEFT JOIN d v ON v.run_id = l.run_id AND v.epoch = l.last_epoch AND v.split = 'validation'
+"""
+
+
 def _summarize(key, pdfs, state):
     if state.exists:
         epochs, splits, mses = state.get
@@ -52,6 +73,8 @@ def _summarize(key, pdfs, state):
             "training_mse": [tr],
             "validation_mse": [va],
             "rows": [len(keys)],
+            "training_nan": [tr is not None and bool(np.isnan(tr))],
+            "validation_nan": [va is not None and bool(np.isnan(va))],
         }
     )
 
@@ -75,7 +98,14 @@ def _is_dir(spark, path):
 
 def run_summaries(stream: DataFrame) -> DataFrame:
     return stream.select("run_id", "epoch", "split", "mse").groupBy("run_id").applyInPandasWithState(
-        _summarize, SUMMARY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        _summarize, _EMIT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    ).select(
+        "run_id", "last_epoch",
+        F.when(F.col("training_nan"), F.lit(float("nan"))).otherwise(F.col("training_mse"))
+        .alias("training_mse"),
+        F.when(F.col("validation_nan"), F.lit(float("nan"))).otherwise(F.col("validation_mse"))
+        .alias("validation_mse"),
+        "rows",
     )
 
 
