@@ -27,15 +27,27 @@ BUILTIN_ACTIVATIONS = ("Tanh", "Relu", "Sigmoid", "Id")
 
 @dataclass(frozen=True)
 class NumpyActivation:
-    """A vectorized activation: ``value(z)`` and ``derivative(z)`` on arrays."""
+    """A vectorized activation: ``value(z)`` and ``derivative(z)`` on arrays.
+
+    ``derivative_from_value(h)``, when set, gives the derivative from the output
+    ``h = value(z)``; backward passes use it to avoid evaluating the function twice.
+    """
 
     name: str
     value: Callable[[np.ndarray], np.ndarray]
     derivative: Callable[[np.ndarray], np.ndarray]
+    derivative_from_value: Callable[[np.ndarray], np.ndarray] | None = None
+
+    def derivative_at(self, z: np.ndarray, h: np.ndarray) -> np.ndarray:
+        """Derivative at ``z`` whose value ``h`` is already known."""
+        if self.derivative_from_value is not None:
+            return self.derivative_from_value(h)
+        return self.derivative(z)
 
 
 def _np_identity(slope: float) -> NumpyActivation:
-    return NumpyActivation("Id", lambda z: z, lambda z: np.ones_like(z))
+    return NumpyActivation("Id", lambda z: z, lambda z: np.ones_like(z),
+                           lambda h: np.ones_like(h))
 
 
 def _np_relu(slope: float) -> NumpyActivation:
@@ -43,7 +55,9 @@ def _np_relu(slope: float) -> NumpyActivation:
         out = np.where(z > 0, z, 0.0)
         return np.where(np.isnan(z), z, out)
 
-    return NumpyActivation("Relu", value, lambda z: (z > 0).astype(np.float64))
+    # the output is positive exactly where the input is
+    return NumpyActivation("Relu", value, lambda z: (z > 0).astype(np.float64),
+                           lambda h: (h > 0).astype(np.float64))
 
 
 def _np_sigmoid(slope: float) -> NumpyActivation:
@@ -51,22 +65,28 @@ def _np_sigmoid(slope: float) -> NumpyActivation:
         with np.errstate(over="ignore"):
             return 1.0 / (1.0 + np.exp(-slope * z))
 
-    def derivative(z):
-        s = value(z)
+    def from_value(s):
         return slope * s * (1.0 - s)
 
-    return NumpyActivation("Sigmoid", value, derivative)
+    return NumpyActivation("Sigmoid", value, lambda z: from_value(value(z)), from_value)
 
 
 def _np_tanh(slope: float) -> NumpyActivation:
     def value(z):
-        return np.tanh(slope * z / 2.0)
+        # tanh(a*z/2) = 1 - 2 / (exp(a*z) + 1): one exponential is cheaper than tanh
+        # on float64 and is exact to rounding; exp overflow gives 1, underflow -1
+        e = np.multiply(z, slope)
+        with np.errstate(over="ignore"):
+            np.exp(e, out=e)
+        e += 1.0
+        np.divide(-2.0, e, out=e)
+        e += 1.0
+        return e
 
-    def derivative(z):
-        t = np.tanh(slope * z / 2.0)
+    def from_value(t):
         return slope * (1.0 - t * t) / 2.0
 
-    return NumpyActivation("Tanh", value, derivative)
+    return NumpyActivation("Tanh", value, lambda z: from_value(value(z)), from_value)
 
 
 _NUMPY_BUILDERS: dict[str, Callable[[float], NumpyActivation]] = {

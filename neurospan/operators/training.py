@@ -142,7 +142,7 @@ def _forward(ws, names, x):
 def _gradient(ws, names, zs, hs, y):
     """Summed descent direction of half the squared error, per candidate and layer."""
     n_layers = len(ws)
-    delta = (y[None, :, :] - hs[-1]) * acts.numpy_pair(names[-1]).derivative(zs[-1])
+    delta = (y[None, :, :] - hs[-1]) * acts.numpy_pair(names[-1]).derivative_at(zs[-1], hs[-1])
     grads = [None] * n_layers
     for layer in range(n_layers - 1, -1, -1):
         h_in = hs[layer]
@@ -153,7 +153,8 @@ def _gradient(ws, names, zs, hs, y):
         grads[layer] = np.concatenate([gb[:, :, None], gw], axis=2)
         if layer > 0:
             back = np.matmul(delta, ws[layer][:, :, 1:])
-            delta = back * acts.numpy_pair(names[layer - 1]).derivative(zs[layer - 1])
+            delta = back * acts.numpy_pair(names[layer - 1]).derivative_at(zs[layer - 1],
+                                                                           hs[layer])
     return grads
 
 

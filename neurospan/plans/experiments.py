@@ -51,6 +51,15 @@ def prepared_rows(split_df: DataFrame, group: str, fit_splits=("train",)) -> Dat
     )
 
 
+def search_rows(split_df: DataFrame, group: str) -> DataFrame:
+    """Trainer input of a search stage: training and validation rows only.
+
+    Searches pick winners by validation error; test rows are held out until the
+    refit, so they are not scanned on every epoch of every candidate.
+    """
+    return prepared_rows(split_df.filter(F.col("split") != feat.TEST), group)
+
+
 def regression_config(standardize: bool = True, limit: float = 1e4) -> TrainConfig:
     return TrainConfig(N_FEATURES, N_TARGETS, ("train", "validation", "test"),
                        standardize=standardize, divergence_limit=limit)
@@ -313,7 +322,7 @@ def evaluate_grid(spark: SparkSession, data_dir: str, dataset: str = DEFAULT_DAT
     space = _space(spark, data_dir, space_id)
     cands = _candidates(_grid_rows(spark, data_dir, space_id), seed, dataset, space, "grid")
     split = split_examples(spark, data_dir, dataset)
-    results = train(prepared_rows(split, dataset), cands, regression_config())
+    results = train(search_rows(split, dataset), cands, regression_config())
     frame = results_frame(spark, results).cache()
     per_arch, _ = stage_winners(frame)
     append_winners(spark, data_dir, per_arch, dataset, space_id)
@@ -344,7 +353,7 @@ def search_stages(spark, data_dir, seeds, dataset, space_id, split=None):
     """
     space = _space(spark, data_dir, space_id)
     split = split if split is not None else split_examples(spark, data_dir, dataset)
-    prepared = prepared_rows(split, dataset)
+    prepared = search_rows(split, dataset)
     grid = _grid_rows(spark, data_dir, space_id)
     coarse = [c for s in seeds for c in _candidates(grid, s, dataset, space, "coarse")]
     coarse_res = results_frame(spark, train(prepared, coarse, regression_config())).cache()
@@ -516,18 +525,37 @@ def regression_trial(spark: SparkSession, data_dir: str, seed: int = 1,
     )
 
 
+SEEDS_PER_WAVE_CONF = "neurospan.trials.seedsPerWave"
+
+
+def seeds_per_wave(spark: SparkSession) -> int:
+    """Seeds trained together in one wave of ``multi_seed_trials``.
+
+    A wave must offer enough candidates to keep every core busy, yet stay small
+    enough that a stop loses little finished work: by default half a seed per
+    core of the cluster, so a wave of a 27-combination, 3-architecture space has
+    about 40 candidates per core.
+    """
+    conf = spark.conf.get(SEEDS_PER_WAVE_CONF, "")
+    if conf:
+        return max(1, int(conf))
+    return max(1, spark.sparkContext.defaultParallelism // 2)
+
+
 def multi_seed_trials(spark: SparkSession, data_dir: str, dataset: str = DEFAULT_DATASET,
                       space_id: int = DEFAULT_SPACE) -> DataFrame:
     """The regression trial for every distinct well-formed requested seed.
 
-    Seeds with a stored 'ok' record are not retrained (resume after a stop); a seed
-    that fails is reported with a message and does not stop the others.
+    Seeds run in waves (``seeds_per_wave``); every wave appends its trial records
+    and stores its models before the next starts, so a stopped job resumes where it
+    was: seeds with a stored 'ok' record are not retrained. A seed that fails, or a
+    wave whose Spark jobs fail, is reported with a message and the others go on.
     """
     from neurospan.plans.logs import validated_requests
     from neurospan.sources.seeds import well_formed_seeds
 
-    wanted = [int(r["seed"]) for r in
-              well_formed_seeds(validated_requests(spark, data_dir)).collect()]
+    wanted = sorted(int(r["seed"]) for r in
+                    well_formed_seeds(validated_requests(spark, data_dir)).collect())
     path = table_path(spark, data_dir, "trial_results")
     stored = read_table_or_none(spark, path)
     done = {}
@@ -536,17 +564,24 @@ def multi_seed_trials(spark: SparkSession, data_dir: str, dataset: str = DEFAULT
             (F.col("dataset") == dataset) & (F.col("space_id") == space_id)
             & F.col("seed").isin(wanted)
         ).collect()
-        done = {int(r["seed"]): r for r in prev}
+        done = {int(r["seed"]): (r["training_error"], r["validation_error"], r["test_error"])
+                for r in prev}
     todo = [s for s in wanted if s not in done]
-    records, failures = run_trials(spark, data_dir, todo, dataset, space_id) if todo else ({}, {})
+    failures: dict[int, str] = {}
+    size = seeds_per_wave(spark)
+    for lo in range(0, len(todo), size):
+        wave = todo[lo:lo + size]
+        try:
+            records, failed = run_trials(spark, data_dir, wave, dataset, space_id)
+        except Exception as exc:  # the wave is reported failed; later waves still run
+            failed = {s: f"{type(exc).__name__}: {exc}"[:500] for s in wave}
+            records = {}
+        done.update({s: (r[8], r[9], r[10]) for s, r in records.items()})
+        failures.update(failed)
     rows = []
-    for s in sorted(wanted):
+    for s in wanted:
         if s in done:
-            r = done[s]
-            rows.append((s, "ok", r["training_error"], r["validation_error"], r["test_error"], None))
-        elif s in records:
-            r = records[s]
-            rows.append((s, "ok", r[8], r[9], r[10], None))
+            rows.append((s, "ok", *done[s], None))
         else:
             rows.append((s, "failed", None, None, None, failures.get(s, "not run")))
     return spark.createDataFrame(
