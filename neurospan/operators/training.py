@@ -44,8 +44,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -177,19 +177,20 @@ def _epoch_kernel(payload):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            groups = batch.column("group").to_numpy(zero_copy_only=False)
-            roles = (
-                pd.Series(batch.column("role").to_numpy(zero_copy_only=False))
-                .map(role_index).fillna(-1).astype(np.int64).to_numpy()
-            )
+            groups = pc.dictionary_encode(batch.column("group"))
+            group_codes = groups.indices.fill_null(-1).to_numpy(zero_copy_only=False)
+            role_dict = pc.dictionary_encode(batch.column("role"))
+            role_map = np.array([role_index.get(v, -1) for v in role_dict.dictionary.to_pylist()]
+                                + [-1], dtype=np.int64)
+            roles = role_map[role_dict.indices.fill_null(-1).to_numpy(zero_copy_only=False)]
             fit = batch.column("fit").to_numpy(zero_copy_only=False).astype(bool)
             x_all, vx = list_column_to_matrix(batch.column("x"), n_x)
             y_all, vy = list_column_to_matrix(batch.column("y"), n_y)
             ok = vx & vy
-            for g in np.unique(groups):
+            for code, g in enumerate(groups.dictionary.to_pylist()):
                 if g not in by_group:
                     continue
-                gm = (groups == g) & ok
+                gm = (group_codes == code) & ok
                 if not gm.any():
                     continue
                 x, y, r, f = x_all[gm], y_all[gm], roles[gm], fit[gm]

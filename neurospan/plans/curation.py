@@ -7,6 +7,7 @@ a DataFrame. Jobs that keep tables write them to the folder's warehouse namespac
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,14 +106,26 @@ def ingest_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the datasets present in the input are overwritten (dynamic partition
     overwrite), so a rerun, or a resumed run after a stop, gives the same tables.
+    The latest delivery of each key is found once, kept (memory, then disk) for
+    both writes, and released afterwards; a lost block is recomputed from the scan.
+    Both tables are range-partitioned by ``(dataset, datanumber)`` before the write,
+    so each task writes a few datasets in row order instead of a small file for
+    every dataset, and a dataset holding a large share of the rows is split over
+    several tasks.
     """
     raw = read_table(spark, data_dir, "labelled_rows")
     curated_path = table_path(spark, data_dir, "curated_examples")
     quarantine_path = table_path(spark, data_dir, "labelled_quarantine")
-    curated = labelled.curate(raw)
-    overwrite_partitions(curated.repartitionByRange("dataset", "datanumber"), curated_path,
-                         ["dataset"])
-    overwrite_partitions(labelled.rejects(raw), quarantine_path, ["dataset"])
+    current = labelled.current_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        curated = labelled.valid_examples(current)
+        overwrite_partitions(curated.repartitionByRange("dataset", "datanumber"),
+                             curated_path, ["dataset"])
+        overwrite_partitions(
+            labelled.invalid_rows(current).repartitionByRange("dataset", "datanumber"),
+            quarantine_path, ["dataset"])
+    finally:
+        current.unpersist()
     datasets = raw.select("dataset").distinct()
     stored = spark.read.schema(curated.schema).parquet(curated_path)
     return stored.join(datasets, "dataset", "left_semi").select(

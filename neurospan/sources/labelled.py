@@ -41,7 +41,11 @@ def _valid(df: DataFrame):
 
 def curate(raw: DataFrame) -> DataFrame:
     """Curated examples: ``dataset, datanumber, row_id, features, target, loaded_at``."""
-    cur = current_rows(raw)
+    return valid_examples(current_rows(raw))
+
+
+def valid_examples(cur: DataFrame) -> DataFrame:
+    """Curated examples from the current rows (see ``current_rows``)."""
     return cur.filter(_valid(cur)).select(
         "dataset",
         "datanumber",
@@ -54,7 +58,11 @@ def curate(raw: DataFrame) -> DataFrame:
 
 def rejects(raw: DataFrame) -> DataFrame:
     """Current rows that fail validation, with reason and offending columns."""
-    cur = current_rows(raw)
+    return invalid_rows(current_rows(raw))
+
+
+def invalid_rows(cur: DataFrame) -> DataFrame:
+    """Rejects among the current rows (see ``current_rows``)."""
     null_conds = [F.col(c).isNull() for c in VALUE_COLUMNS]
     any_null = F.exists(F.array(*null_conds), lambda b: b)
     nonfinite_conds = [F.col(c).isNotNull() & ~is_finite(F.col(c)) for c in VALUE_COLUMNS]
