@@ -351,7 +351,18 @@ def train(
     if not candidates:
         return []
     spark = prepared.sparkSession
-    data = prepared.select("group", "role", "fit", "x", "y")
+    # counts, scaler and the training path all read the prepared rows: keep them
+    # (memory, then local disk) so the work that prepares them runs once
+    data = prepared.select("group", "role", "fit", "x", "y").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _train_prepared(spark, data, candidates, cfg, scalers)
+    finally:
+        data.unpersist()
+
+
+def _train_prepared(spark, data, candidates, cfg, scalers):
+    """Counts, scaler and the in-task or data-parallel path over persisted rows."""
     counts = {
         (r["group"], r["fit"]): r["n"]
         for r in data.groupBy("group", "fit").agg(F.count(F.lit(1)).alias("n")).collect()
