@@ -653,8 +653,20 @@ def weights_frame(spark, model_id: str, layers: Sequence[np.ndarray], extra=None
 def summed_gradients(prepared: DataFrame, candidates: Sequence[Candidate], cfg: TrainConfig,
                      scalers: dict[str, Scaler] | None = None):
     """One scan: per candidate, the number of fit rows and the summed gradient at its
-    initial weights (standardized units, not divided by the row count)."""
-    data = prepared.select("group", "role", "fit", "x", "y")
+    initial weights (standardized units, not divided by the row count).
+
+    The prepared rows are kept (memory, then disk) while the scaler and the gradient
+    scan read them, so the work that prepares them runs once.
+    """
+    data = prepared.select("group", "role", "fit", "x", "y").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _summed_gradients_of(data, candidates, cfg, scalers)
+    finally:
+        data.unpersist()
+
+
+def _summed_gradients_of(data, candidates, cfg, scalers):
     if cfg.standardize and scalers is None:
         scalers = {
             r["group"]: Scaler.from_row(r)
