@@ -95,17 +95,28 @@ def fit_vocabulary(parsed: DataFrame, group_col: str = "concept") -> DataFrame:
     )
 
 
+# vocabulary entries (group, column, level) broadcast to the lines: about 50 bytes each
+VOCABULARY_BROADCAST_MAX_ENTRIES = 200_000
+
+
 def one_hot_encode(parsed: DataFrame, vocabulary: DataFrame, group_col: str = "concept") -> DataFrame:
     """Indicators over the group's vocabulary: 1.0 where the feature equals the level.
 
     The vocabulary is folded into one ordered array per group and joined to the
-    lines; the join side has one small row per group.
+    lines. Groups are few and each holds every line of its group, so a shuffle join
+    on the group would put a large share of the lines in one task: the folded
+    vocabulary is broadcast once its entry count is checked to be small, and only a
+    vocabulary beyond that bound falls back to a shuffle join, where adaptive
+    execution splits hot groups.
     """
+    entries = vocabulary.count()
     vocab = vocabulary.groupBy(group_col).agg(
         F.array_sort(
             F.collect_list(F.struct("position", "col_no", "level"))
         ).alias("vocab")
     )
+    if entries <= VOCABULARY_BROADCAST_MAX_ENTRIES:
+        vocab = F.broadcast(vocab)
     feats = F.array(*[F.col(c) for c in FEATURE_COLUMNS])
     joined = parsed.join(vocab, group_col, "left")
     indicators = F.transform(
