@@ -23,6 +23,25 @@ def assemble_examples(curated: DataFrame) -> DataFrame:
     return curated.select("dataset", "datanumber", "features", "target")
 
 
+# per-group tables (one row per dataset) up to this many rows are broadcast to the rows
+GROUP_BROADCAST_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = GROUP_BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Per-group tables are joined to every row of their group; a shuffle join on the
+    group would send a group holding a large share of the rows to one task. The
+    table is computed once, at most ``max_rows + 1`` rows reach the driver, and a
+    table within the bound is broadcast from there. A larger one is returned as it
+    is, for a shuffle join in which adaptive execution splits hot groups.
+    """
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return small
+    return F.broadcast(small.sparkSession.createDataFrame(rows, small.schema))
+
+
 def positional_rank(
     df: DataFrame, group_cols: Sequence[str], order_col: str, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
@@ -42,7 +61,7 @@ def positional_rank(
         F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") * F.lit(float(bucket_rows))
                / F.col("n")),
     )
-    stats = stats.withColumn("_width", width.cast("long"))
+    stats = bounded_broadcast(stats.withColumn("_width", width.cast("long")))
     keyed = df.join(stats, g).withColumn(
         "_bucket", F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width")).cast("long")
     )
@@ -151,7 +170,7 @@ def unscale_array(arr: Column, mean: Column, std: Column) -> Column:
 
 def standardize(examples: DataFrame, scaler: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Standardize ``features`` and ``target`` with the scaler of each row's group."""
-    joined = examples.join(scaler.drop("n"), list(group_cols))
+    joined = examples.join(bounded_broadcast(scaler.drop("n")), list(group_cols))
     return joined.withColumn(
         "features", scale_array(F.col("features"), F.col("x_mean"), F.col("x_std"))
     ).withColumn("target", scale_array(F.col("target"), F.col("y_mean"), F.col("y_std")))
@@ -159,7 +178,7 @@ def standardize(examples: DataFrame, scaler: DataFrame, group_cols: Sequence[str
 
 def destandardize(standardized: DataFrame, scaler: DataFrame, group_cols: Sequence[str],
                   col: str = "target") -> DataFrame:
-    joined = standardized.join(scaler.drop("n"), list(group_cols))
+    joined = standardized.join(bounded_broadcast(scaler.drop("n")), list(group_cols))
     return joined.withColumn(col, unscale_array(F.col(col), F.col("y_mean"), F.col("y_std")))
 
 
