@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurospan.context import read_table, table_path
+from neurospan.operators import features as feat
 from neurospan.operators import metrics
 from neurospan.operators.network import Network, predict_keyed
 from neurospan.operators.training import Candidate, TrainConfig, train
@@ -41,7 +42,7 @@ def parse_concept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         overwrite_partitions(parsed, path, ["concept", "file_kind"])
     finally:
         classified.unpersist()
-    present = _lines(spark, data_dir).select("concept").distinct()
+    present = feat.bounded_broadcast(_lines(spark, data_dir).select("concept").distinct())
     return spark.read.parquet(path).join(present, "concept", "left_semi").select(
         "line_id", "concept", "file_kind", "target", *concepts.FEATURE_COLUMNS, "tag"
     )

@@ -126,7 +126,9 @@ def ingest_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             quarantine_path, ["dataset"])
     finally:
         current.unpersist()
-    datasets = raw.select("dataset").distinct()
+    # the datasets of this input, broadcast: a semi join on the partition column then
+    # prunes the stored partitions instead of shuffling the table on a skewed key
+    datasets = feat.bounded_broadcast(raw.select("dataset").distinct())
     stored = spark.read.schema(curated.schema).parquet(curated_path)
     return stored.join(datasets, "dataset", "left_semi").select(
         "dataset", "datanumber", "row_id", "features", "target", "loaded_at"
@@ -158,7 +160,7 @@ def ingest_blind_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = table_path(spark, data_dir, "scoring_input")
     overwrite_partitions(out, path, ["dataset"])
-    datasets = blind.select("dataset").distinct()
+    datasets = feat.bounded_broadcast(blind.select("dataset").distinct())
     return spark.read.schema(out.schema).parquet(path).join(datasets, "dataset", "left_semi").select(
         "row_id", "dataset", "datanumber", "features", "valid"
     )
