@@ -52,7 +52,8 @@ def anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(1, np.int64)
     packed = _packed(data)
     short = packed[: len(data) - _SHORT + 1] * np.uint64(0x9E3779B97F4A7C15)
-    short = (short ^ (short >> np.uint64(29))) + packed[_SHORT - 8 :][: len(short)]
+    for at in range(8, _SHORT, 8):
+        short = ((short ^ (short >> np.uint64(29))) + packed[at : at + len(short)]) * np.uint64(0x94D049BB133111EB)
     short = short * np.uint64(0xBF58476D1CE4E5B9)
     least = short ^ (short >> np.uint64(32))
     span, reach = width - _SHORT + 1, 1
@@ -70,8 +71,9 @@ def ranked_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     n = len(data)
     rank = np.empty(n, np.int64)
     packed = _packed(data)
-    order = np.argsort(packed, kind="stable")
-    new = np.concatenate(([True], packed[order][1:] != packed[order][:-1]))
+    order = np.argsort(packed)
+    sorted_ = packed[order]
+    new = np.concatenate(([True], sorted_[1:] != sorted_[:-1]))
     first = np.flatnonzero(new)
     sizes = np.diff(np.append(first, n))
     rank[order] = np.repeat(first, sizes)
@@ -79,11 +81,12 @@ def ranked_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     known = 8
     while known < depth and len(tied):
         step = min(known, depth - known)
-        old, after = rank[tied], rank[np.minimum(tied + step, n - 1)]
-        place = np.lexsort((after, old))
-        tied, old, after = tied[place], old[place], after[place]
+        both = (rank[tied] << 32) | rank[np.minimum(tied + step, n - 1)]
+        place = np.argsort(both)
+        tied, both = tied[place], both[place]
+        old = both >> 32
         group = np.concatenate(([True], old[1:] != old[:-1]))
-        new = group | np.concatenate(([True], after[1:] != after[:-1]))
+        new = np.concatenate(([True], both[1:] != both[:-1]))
         first = np.flatnonzero(new)
         sizes = np.diff(np.append(first, len(tied)))
         group_first = np.maximum.accumulate(np.where(group, np.arange(len(tied)), 0))
@@ -103,13 +106,23 @@ def _joined(column, kind=np.int64) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _dealt(parts: np.ndarray, *values: np.ndarray) -> dict[int, tuple[bytes, ...]]:
+    """The values of each part, packed."""
+    order = np.argsort(parts, kind="stable")
+    parts = parts[order].astype(np.int64)
+    found, first = np.unique(parts, return_index=True)
+    ends = np.append(first[1:], len(parts))
+    values = [v[order] for v in values]
+    return {int(p): tuple(v[a:b].tobytes() for v in values) for p, a, b in zip(found, first, ends)}
+
+
 def _by_document(docs: np.ndarray, *values: np.ndarray) -> pa.Table:
     """A row for each document with its values, packed."""
     order = np.argsort(docs, kind="stable")
     docs = docs[order]
     first = np.flatnonzero(np.concatenate(([True], docs[1:] != docs[:-1]))) if len(docs) else _NONE
     ends = np.append(first[1:], len(docs)) if len(docs) else _NONE
-    packed = [[v[order][a:b].tobytes() for a, b in zip(first, ends)] for v in values]
+    packed = [[v[a:b].tobytes() for a, b in zip(first, ends)] for v in (v[order] for v in values)]
     names = ["doc_id", *(f"v{i}" for i in range(len(values)))]
     return pa.table([pa.array(docs[first]), *(pa.array(p, pa.binary()) for p in packed)], names=names)
 
@@ -135,14 +148,12 @@ def shared_anchors(docs: DataFrame, width: int, parts: int) -> DataFrame:
             docs_, hashes = docs_[order], hashes[order]
             first = np.concatenate(([True], hashes[1:] != hashes[:-1]))[: len(hashes)]
             several = ~first | np.append(~first[1:], False)[: len(hashes)]
-            to = (hashes % np.uint64(parts)).astype(np.int64)
-            back = docs_ % parts
-            rows = []
-            for part in range(parts):
-                asked, known = first & (to == part), several & (back == part)
-                rows.append((part, *(x.tobytes() for x in (docs_[asked], hashes[asked], docs_[known], hashes[known]))))
+            asked = _dealt(hashes[first] % np.uint64(parts), docs_[first], hashes[first])
+            known = _dealt(docs_[several] % parts, docs_[several], hashes[several])
+            none = (b"", b"")
+            rows = [(p, *asked.get(p, none), *known.get(p, none)) for p in sorted(asked.keys() | known.keys())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] + [pa.binary()] * 4)],
+                [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 5, [pa.int64()] + [pa.binary()] * 4)],
                 ["part", "asked_docs", "asked", "known_docs", "known"],
             )
 
@@ -239,7 +250,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, part_bytes: int = 12_000
     ``n_spans`` (removed stretches) and ``kept``, the bytes that remain. A null text is empty;
     texts shorter than ``width`` stay whole.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text").where("doc_id is not null")
     texts = materialize(docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("same"), F.octet_length("text").alias("size")))
     total = texts.agg(F.sum("size")).first()[0] or 0
     parts = -(-total // part_bytes) or 1
