@@ -28,11 +28,11 @@ KINDS = ("email", "ip", "card", "phone")
 
 
 class Pattern(NamedTuple):
-    """``needs``: a string that every text with a match holds; None if there is none."""
+    """``gate``: a quick expression found in every text that has a valid match."""
 
     kind: str
     regex: str
-    needs: str | None
+    gate: str
 
 
 #: A match can only start where a run of its first characters starts or the last match ended;
@@ -41,11 +41,11 @@ PATTERNS = (
     Pattern(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        "@",
+        "@[A-Za-z0-9-]",
     ),
-    Pattern("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "."),
-    Pattern("card", r"[0-9](?:[\x20-]?[0-9])++", None),
-    Pattern("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
+    Pattern("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"),
+    Pattern("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9](?:[\x20-]?[0-9]){15}"),
+    Pattern("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
 )
 
 GENERATORS = (
@@ -53,11 +53,11 @@ GENERATORS = (
         "email",
         r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?(?:@|[\[({]\x20?at\x20?[\])}])\x20?[A-Za-z0-9-]{1,63}+"
         r"(?:\x20?(?:\.|[\[({]\x20?dot\x20?[\])}]|\x20dot\x20)\x20?[A-Za-z0-9-]{1,63}+){1,8}+",
-        "at",
+        r"@|[\[({]\x20?at\x20?[\])}]",
     ),
-    Pattern("ip", r"(?<![0-9])[0-9]{1,3}+(?:\x20?[\[(]?[.,][\])]?\x20?[0-9]{1,3}+){3}+(?![0-9])", None),
-    Pattern("card", r"(?<![0-9])[0-9](?:[\x20._/-]{0,2}+[0-9]){12,18}+(?![0-9])", None),
-    Pattern("phone", r"(?<![0-9])(?:\+|00)?+\(?[0-9]{2,4}+\)?(?:[\x20./-]{1,2}+\(?[0-9]{2,5}+\)?){2,5}+(?![0-9])", None),
+    Pattern("ip", r"(?<![0-9])[0-9]{1,3}+(?:\x20?[\[(]?[.,][\])]?\x20?[0-9]{1,3}+){3}+(?![0-9])", r"[0-9]\x20?[\[(]?[.,][\])]?\x20?[0-9]"),
+    Pattern("card", r"(?<![0-9])[0-9](?:[\x20._/-]{0,2}+[0-9]){12,18}+(?![0-9])", r"[0-9](?:[\x20._/-]{0,2}+[0-9]){12}"),
+    Pattern("phone", r"(?<![0-9])(?:\+|00)?+\(?[0-9]{2,4}+\)?(?:[\x20./-]{1,2}+\(?[0-9]{2,5}+\)?){2,5}+(?![0-9])", r"[0-9]\)?[\x20./-]{1,2}+\(?[0-9]"),
 )
 
 _SPAN = "array<struct<start:int,end:int,found:string>>"
@@ -87,8 +87,7 @@ def _spans(text: Column, pattern: Pattern) -> Column:
         ),
         lambda state: state["spans"],
     )
-    maybe = F.rlike(text, F.lit(pattern.regex)) if pattern.needs is None else text.contains(pattern.needs)
-    return F.when(maybe, steps).otherwise(F.array().cast(_SPAN))
+    return F.when(text.rlike(pattern.gate), steps).otherwise(F.array().cast(_SPAN))
 
 
 def _digits(found: Column) -> Column:

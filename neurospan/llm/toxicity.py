@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -34,11 +33,11 @@ INSULTS = set(
     "imbecile vermin filth connard crétin abruti minable trottel dummkopf abschaum widerlich estúpido imbécil basura escoria".split()
 )
 THREATS = set("kill hurt destroy strangle stab shoot tuer frapper détruire töten umbringen schlagen matar golpear destruir".split())
-TARGETS = set("you your you're he she they him them toi vous tu dich euch ihr usted ustedes vosotros".split())
-NEGATIONS = set("not never isn't aren't don't jamais nicht kein keine niemals nunca jamás".split())
+TARGETS = set("you your he she they him them toi vous tu dich euch ihr usted ustedes vosotros".split())
+NEGATIONS = set("not never isn aren don doesn jamais nicht kein keine niemals nunca jamás".split())
 REPORTS = set("said says wrote writes quoted claimed called dit écrit sagte schrieb dijo escribió".split())
 
-_WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?")
+_WORD = re.compile(r"[^\W\d_]+")
 _CLAUSE_END = re.compile(r"[.!?;:\n]+(?=\s|$)")
 #: How many words a negation reaches.
 NEGATION_REACH = 3
@@ -102,31 +101,39 @@ class Model(NamedTuple):
     logit: np.ndarray
 
 
-def word_classes(stems: dict[str, float]):
-    """A cached function from a lower-case word to its symbol and weight."""
-    longest = max(map(len, stems), default=0)
-    shortest = min(map(len, stems), default=1)
+class WordClasses:
+    """The symbol and weight of lower-case words, for learned stems. Words are remembered."""
 
-    @lru_cache(maxsize=200_000)
-    def classify(word: str) -> tuple[str, float] | None:
+    def __init__(self, stems: dict[str, float]):
+        self.stems = stems
+        self.lengths = sorted({len(s) for s in stems}, reverse=True)
+        self.hostile: dict[str, bool] = {}
+
+    def __call__(self, word: str) -> tuple[str, float]:
         if word in INSULTS:
-            return INSULT, max(3.0, stems.get(word, 0.0))
-        for n in range(min(longest, len(word)), shortest - 1, -1):
-            if weight := stems.get(word[:n]):
+            return INSULT, max(3.0, self.stems.get(word, 0.0))
+        for n in self.lengths:
+            if n <= len(word) and (weight := self.stems.get(word[:n])):
                 return INSULT, weight
         for symbol, words in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORTED, REPORTS)):
             if word in words:
                 return symbol, 3.0
-        return None
+        return OTHER, 0.0
 
-    return classify
+    def any_hostile(self, words: set[str]) -> bool:
+        """Whether insults or threats are among the words."""
+        if len(self.hostile) > 500_000:
+            self.hostile.clear()
+        for word in words.difference(self.hostile):
+            self.hostile[word] = self(word)[0] in (INSULT, THREAT)
+        return any(map(self.hostile.__getitem__, words))
 
 
 def clause_score(words: list[str], classify) -> float:
     """The grammar's weight of one clause, each arc's times that of its word."""
     state, total = None, 0.0
     for word in words:
-        symbol, weight = classify(word) or (OTHER, 0.0)
+        symbol, weight = classify(word)
         state, _, arc = GRAMMAR.step(state, symbol)
         total += arc * max(weight, 1.0)
     return total
@@ -136,7 +143,7 @@ def features(text: str | None, classify) -> tuple[float, float, float, float]:
     """Constant, largest clause score, sum over clauses, and sum for the length of the text."""
     lower = (text or "").lower()
     words = _WORD.findall(lower)
-    if not any((c := classify(w)) and c[0] in (INSULT, THREAT) for w in set(words)):
+    if not classify.any_hostile(set(words)):
         return 1.0, 0.0, 0.0, 0.0
     scores = [clause_score(_WORD.findall(c), classify) for c in _CLAUSE_END.split(lower)]
     total = sum(scores)
@@ -159,8 +166,8 @@ def fit(labelled: DataFrame, max_documents: int = 12_000, least_documents: int =
     """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1; null is left out).
 
     At most about ``max_documents`` rows are used, picked by a hash of ``doc_id``. Two thirds
-    give the stems: word beginnings of 4 to 9 letters found in ``least_documents`` toxic texts
-    or more, at far higher rates than elsewhere. The rest calibrates the score. Without labels
+    give the stems: beginnings of 4 to 9 letters, of words that toxic texts use
+    ``least_documents`` times or more (once a text) and far more often than others. The rest calibrates the score. Without labels
     the general word lists alone decide.
     """
     rows = labelled.where("toxic is not null")
@@ -175,10 +182,12 @@ def fit(labelled: DataFrame, max_documents: int = 12_000, least_documents: int =
         for batch in batches:
             for text, toxic, learn in zip(*(batch[c].to_pylist() for c in ("text", "toxic", "learn"))):
                 if learn:
-                    words = set(_WORD.findall((text or "").lower()))
-                    found[int(toxic > 0)].update({w[:n] for w in words for n in range(4, 10) if len(w) >= n})
-                    found[int(toxic > 0)][""] += 1
-        for toxic, stems in found.items():
+                    found[int(toxic > 0)].update({"", *_WORD.findall((text or "").lower())})
+        for toxic, words in found.items():
+            stems = Counter({"": words.pop("", 0)})
+            for word, n in words.items():
+                for end in range(4, min(len(word), 9) + 1):
+                    stems[word[:end]] += n
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(stems), pa.string()), pa.array([toxic] * len(stems), pa.int32()),
                  pa.array(list(stems.values()), pa.int64())], ["stem", "toxic", "n"],
@@ -197,10 +206,10 @@ def fit(labelled: DataFrame, max_documents: int = 12_000, least_documents: int =
             .where("lift > 2.3").orderBy(F.desc(F.col("lift") * F.col("bad")), "stem").limit(2000).collect()
         )
         stems = {r["stem"]: float(r["lift"]) for r in kept}
-    classify_with = sample.sparkSession.sparkContext.broadcast(stems)
+    classify_with = sample.sparkSession.sparkContext.broadcast(Model(stems, np.zeros(4)))
 
     def describe(batch):
-        classify = word_classes(classify_with.value)
+        classify = _classes(classify_with)
         rows = np.array([features(t.as_py(), classify) for t in batch["text"]]).reshape(-1, 4)
         return [pa.array(rows[:, i]) for i in range(4)]
 
@@ -232,7 +241,7 @@ _ready: dict[int, object] = {}
 def _classes(shared):
     """The word classes of a broadcast model, made once in each worker."""
     if shared.value is not _ready.get("model"):
-        _ready.update(model=shared.value, classify=word_classes(shared.value.stems))
+        _ready.update(model=shared.value, classify=WordClasses(shared.value.stems))
     return _ready["classify"]
 
 
