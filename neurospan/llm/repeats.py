@@ -106,6 +106,12 @@ def _joined(column, kind=np.int64) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _low(hashes: np.ndarray) -> np.ndarray:
+    """Half of each anchor's bits. The other half names the part in which it is looked up, so
+    both halves tell anchors apart there; and a wrong match only means one more comparison."""
+    return hashes.astype(np.uint32)
+
+
 def _dealt(parts: np.ndarray, *values: np.ndarray) -> dict[int, tuple[bytes, ...]]:
     """The values of each part, packed."""
     order = np.argsort(parts, kind="stable")
@@ -128,7 +134,7 @@ def _by_document(docs: np.ndarray, *values: np.ndarray) -> pa.Table:
 
 
 def shared_anchors(docs: DataFrame, width: int, parts: int) -> DataFrame:
-    """``doc_id`` and ``v0``, packed anchors of the document that other documents have too.
+    """``doc_id`` and ``v0``, packed low halves of the anchors of the document that other documents have too.
 
     Within a batch of documents, each anchor is asked about once. If several documents of the
     batch have it, the answer is known, and only passes through.
@@ -148,8 +154,9 @@ def shared_anchors(docs: DataFrame, width: int, parts: int) -> DataFrame:
             docs_, hashes = docs_[order], hashes[order]
             first = np.concatenate(([True], hashes[1:] != hashes[:-1]))[: len(hashes)]
             several = ~first | np.append(~first[1:], False)[: len(hashes)]
-            asked = _dealt(hashes[first] % np.uint64(parts), docs_[first], hashes[first])
-            known = _dealt(docs_[several] % parts, docs_[several], hashes[several])
+            low = _low(hashes)
+            asked = _dealt((hashes[first] >> np.uint64(32)) % np.uint64(parts), docs_[first], low[first])
+            known = _dealt(docs_[several] % parts, docs_[several], low[several])
             none = (b"", b"")
             rows = [(p, *asked.get(p, none), *known.get(p, none)) for p in sorted(asked.keys() | known.keys())]
             yield pa.RecordBatch.from_arrays(
@@ -158,14 +165,14 @@ def shared_anchors(docs: DataFrame, width: int, parts: int) -> DataFrame:
             )
 
     def answer(table: pa.Table) -> pa.Table:
-        docs_, hashes = _joined(table["asked_docs"]), _joined(table["asked"], np.uint64)
+        docs_, hashes = _joined(table["asked_docs"]), _joined(table["asked"], np.uint32)
         order = np.argsort(hashes, kind="stable")
         docs_, hashes = docs_[order], hashes[order]
         same = hashes[1:] == hashes[:-1]
         several = np.append(same, False)[: len(hashes)] | np.concatenate(([False], same))[: len(hashes)]
         return _by_document(
             np.concatenate((docs_[several], _joined(table["known_docs"]))),
-            np.concatenate((hashes[several], _joined(table["known"], np.uint64))),
+            np.concatenate((hashes[several], _joined(table["known"], np.uint32))),
         )
 
     asked = docs.select("doc_id", "text").mapInArrow(
@@ -189,10 +196,11 @@ def repeated_strings(docs: DataFrame, width: int, parts: int) -> DataFrame:
             for row in sorted(range(len(ids)), key=ids.__getitem__):
                 raw = (batch["text"][row].as_py() or "").encode()
                 hashes, starts = anchors(np.frombuffer(raw, np.uint8), width)
-                known = np.unique(np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in batch["shared"][row].values]))
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                known = np.unique(np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in batch["shared"][row].values]))
+                low = _low(hashes)
+                at = np.minimum(np.searchsorted(known, low), len(known) - 1)
                 new: set[bytes] = set()
-                for i in np.flatnonzero(known[at] == hashes):
+                for i in np.flatnonzero(known[at] == low):
                     start, end = int(starts[i]), int(starts[i + 1]) + width - 1
                     piece = raw[start:end]
                     if piece in seen:
@@ -242,7 +250,7 @@ def repeated_strings(docs: DataFrame, width: int, parts: int) -> DataFrame:
     return cuts.groupBy("part").applyInArrow(compare, "doc_id long, v0 binary, v1 binary")
 
 
-def remove_repeats(docs: DataFrame, width: int = WIDTH, part_bytes: int = 12_000_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = WIDTH, part_bytes: int = 4_000_000) -> DataFrame:
     """Remove repeated strings of ``width`` UTF-8 bytes from ``text``, keeping those of the
     document with the smallest ``doc_id``.
 

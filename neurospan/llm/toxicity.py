@@ -162,7 +162,7 @@ def _fit_logit(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit(labelled: DataFrame, max_documents: int = 12_000, least_documents: int = 4) -> Model:
+def fit(labelled: DataFrame, max_documents: int = 8_000, least_documents: int = 4) -> Model:
     """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1; null is left out).
 
     At most about ``max_documents`` rows are used, picked by a hash of ``doc_id``. Two thirds
