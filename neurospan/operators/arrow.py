@@ -20,25 +20,14 @@ def list_column_to_matrix(col: pa.Array, width: int) -> tuple[np.ndarray, np.nda
     if n == 0:
         return out, valid
     lengths = col.value_lengths().fill_null(-1).to_numpy(zero_copy_only=False)
-    ok_len = lengths == width
-    if not ok_len.any():
+    fits = lengths == width
+    if not fits.any():
         return out, valid
-    if ok_len.all() and col.null_count == 0:
-        flat = col.flatten()
-        if flat.null_count == 0:
-            vals = flat.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-            mat = vals.reshape(n, width)
-            valid = np.isfinite(mat).all(axis=1)
-            out = np.where(valid[:, None], mat, 0.0)
-            return out, valid
-    rows = col.to_pylist()
-    for r, vals in enumerate(rows):
-        if vals is None or len(vals) != width or any(v is None for v in vals):
-            continue
-        arr = np.asarray(vals, dtype=np.float64)
-        if np.isfinite(arr).all():
-            out[r] = arr
-            valid[r] = True
+    flat = col.filter(pa.array(fits)).flatten().cast(pa.float64()).fill_null(float("nan"))
+    values = flat.to_numpy(zero_copy_only=False).reshape(-1, width)
+    finite = np.isfinite(values).all(axis=1)
+    valid[fits] = finite
+    out[fits] = np.where(finite[:, None], values, 0.0)
     return out, valid
 
 

@@ -63,8 +63,8 @@ DIRECT_REDUCE_PARTITIONS = 64    # above this many scan tasks, sum partials with
 TENSOR_BUDGET = 4_000_000        # elements per candidates x rows x units intermediate
 WORK_PER_TASK = 2e7              # multiply-adds per task and epoch when sizing the scan
 ROWS_PER_TASK = 1_000_000        # rows per task for large tables
-LOCAL_FIT_CONF = "neurospan.train.localFitMaxBytes"
-LOCAL_FIT_MAX_BYTES = 64 << 20   # training sets up to this size train all epochs in-task
+SPREADS = ("rows", "candidates")
+BROADCAST_MAX_BYTES = 64 << 20   # largest training set that can be sent to every task
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -346,8 +346,17 @@ def train(
     candidates: Sequence[Candidate],
     cfg: TrainConfig,
     scalers: dict[str, Scaler] | None = None,
+    spread: str = "rows",
 ) -> list[FitResult]:
-    """Train all candidates on ``prepared``; returns one result per candidate, in order."""
+    """Train all candidates on ``prepared``; returns one result per candidate, in order.
+
+    ``spread`` says what the tasks share out. With ``"rows"``, each epoch is one pass over the
+    distributed rows for all candidates, at any size. With ``"candidates"``, the rows are sent
+    to every task and each task trains whole candidates, which suits searches over many
+    candidates; it is an error if the rows take more than ``BROADCAST_MAX_BYTES``.
+    """
+    if spread not in SPREADS:
+        raise ValueError(f"spread must be one of {SPREADS}")
     if not candidates:
         return []
     spark = prepared.sparkSession
@@ -356,13 +365,13 @@ def train(
     data = prepared.select("group", "role", "fit", "x", "y").persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        return _train_prepared(spark, data, candidates, cfg, scalers)
+        return _train_prepared(spark, data, candidates, cfg, scalers, spread)
     finally:
         data.unpersist()
 
 
-def _train_prepared(spark, data, candidates, cfg, scalers):
-    """Counts, scaler and the in-task or data-parallel path over persisted rows."""
+def _train_prepared(spark, data, candidates, cfg, scalers, spread):
+    """Counts, scaler and training over persisted rows."""
     counts = {
         (r["group"], r["fit"]): r["n"]
         for r in data.groupBy("group", "fit").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -379,7 +388,10 @@ def _train_prepared(spark, data, candidates, cfg, scalers):
     if not cfg.standardize:
         scalers = {}
     rows = sum(counts.values())
-    if rows * (cfg.n_inputs + cfg.n_outputs + 4) * 8 <= local_fit_limit(spark):
+    if spread == "candidates":
+        size = rows * (cfg.n_inputs + cfg.n_outputs + 4) * 8
+        if size > BROADCAST_MAX_BYTES:
+            raise ValueError(f"{rows} rows are too many to send to every task; use spread='rows'")
         return _train_in_tasks(data, list(candidates), cfg, scalers)
     work = rows * sum(3 * n_params(cfg.n_inputs, c.widths) for c in candidates)
     parts = _scan_partitions(rows, work, spark.sparkContext.defaultParallelism)
@@ -396,11 +408,6 @@ def _trainable(data: DataFrame, cfg: TrainConfig) -> DataFrame:
                        & valid_vector(F.col("y"), cfg.n_outputs))
 
 
-def local_fit_limit(spark) -> int:
-    """Largest prepared table (estimated bytes) that is trained with all epochs in-task."""
-    return int(spark.conf.get(LOCAL_FIT_CONF, str(LOCAL_FIT_MAX_BYTES)))
-
-
 def _sum_rows(rows, sums):
     for b, c, d in rows:
         v = np.frombuffer(d, dtype=np.float64)
@@ -445,9 +452,9 @@ RESULT_BLOB_SCHEMA = T.StructType([
 
 def _train_in_tasks(data: DataFrame, candidates: list[Candidate], cfg: TrainConfig,
                     scalers) -> list[FitResult]:
-    """Small training sets: broadcast the rows, train each candidate's epochs in one task.
+    """Broadcast the rows and train each candidate's epochs in one task.
 
-    The caller has checked that the prepared rows fit in ``local_fit_limit`` bytes, so
+    The caller has checked that the prepared rows fit in ``BROADCAST_MAX_BYTES``, so
     the broadcast has a known bound. Candidates are spread over tasks in contiguous
     runs of the same architecture (so that they still stack), and each task runs the
     whole epoch loop locally: one Spark job for the training instead of one per epoch.

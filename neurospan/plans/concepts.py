@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from neurospan.context import read_table, table_path
 from neurospan.operators import features as feat
 from neurospan.operators import metrics
-from neurospan.operators.network import Network, predict_keyed
+from neurospan.operators.network import Network, layers_from_rows, predict_keyed
 from neurospan.operators.training import Candidate, TrainConfig, train
 from neurospan.sources import concepts
 from neurospan.sources.registry import save_models
-from neurospan.sources.sinks import overwrite_partitions
+from neurospan.sources.sinks import overwrite_partitions, with_markers, without_markers
 
 CLASSIFIER_WIDTHS = (4, 1)
 CLASSIFIER_ACTIVATIONS = ("Relu", "Sigmoid")
@@ -36,14 +36,18 @@ def parse_concept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         bad = classified.filter(F.col("reason").isNotNull()).select(
             "line_id", "concept", "file_kind", "reason", "line"
         )
-        overwrite_partitions(bad, table_path(spark, data_dir, "concept_quarantine"),
-                             ["concept"])
+        overwrite_partitions(with_markers(bad, classified, ["concept"]),
+                             table_path(spark, data_dir, "concept_quarantine"), ["concept"])
         path = table_path(spark, data_dir, "concept_rows")
-        overwrite_partitions(parsed, path, ["concept", "file_kind"])
+        # every kind of a delivered concept, also one that has no line left
+        kinds = classified.select("concept").distinct().withColumn(
+            "file_kind", F.explode(F.array(F.lit("train"), F.lit("test"))))
+        overwrite_partitions(with_markers(parsed, kinds, ["concept", "file_kind"]), path,
+                             ["concept", "file_kind"])
     finally:
         classified.unpersist()
     present = feat.bounded_broadcast(_lines(spark, data_dir).select("concept").distinct())
-    return spark.read.parquet(path).join(present, "concept", "left_semi").select(
+    return without_markers(spark.read.parquet(path), "line_id").join(present, "concept", "left_semi").select(
         "line_id", "concept", "file_kind", "target", *concepts.FEATURE_COLUMNS, "tag"
     )
 
@@ -130,7 +134,7 @@ def classification_trial(spark: SparkSession, data_dir: str, seed: int = 1,
         cfg = TrainConfig(n_inputs, 1, ("train", "test"), standardize=False,
                           mean_gradient=True, divergence_limit=float("inf"))
         results.extend(train(prepared.filter(F.col("group").isin(*[str(c) for c in group])),
-                             cands, cfg))
+                             cands, cfg, spread="rows"))
     save_models(
         spark,
         table_path(spark, data_dir, "registry"),
@@ -145,3 +149,57 @@ def classification_trial(spark: SparkSession, data_dir: str, seed: int = 1,
     return spark.createDataFrame(
         rows, "concept int, split string, n bigint, mse double, accuracy double"
     )
+
+
+def current_classifiers(models: DataFrame, layers: DataFrame) -> dict[int, tuple[Network, list]]:
+    """Each concept's latest stored classifier, with the (feature, level) of its inputs.
+
+    Only these classifiers' rows are collected: one small network for each concept.
+    """
+    latest = models.groupBy("concept").agg(
+        F.max_by(F.struct("model_id", "input_features", "input_levels", "widths", "activations"),
+                 F.struct("saved_at", "model_id")).alias("m")
+    ).select("concept", "m.*")
+    stored = latest.collect()
+    ids = [r["model_id"] for r in stored]
+    weights: dict = {i: [] for i in ids}
+    for row in layers.filter(F.col("model_id").isin(ids)).dropDuplicates(["model_id", "layer"]).collect():
+        weights[row["model_id"]].append(row)
+    found = {}
+    for r in stored:
+        inputs = list(zip(r["input_features"], r["input_levels"]))
+        found[r["concept"]] = (
+            Network(len(inputs), tuple(r["widths"]), tuple(r["activations"]),
+                    layers_from_rows(weights[r["model_id"]]), model_id=r["model_id"]),
+            inputs,
+        )
+    return found
+
+
+def score_with_classifiers(parsed: DataFrame, classifiers: dict, threshold: float = 0.5) -> DataFrame:
+    """Score parsed lines with their concept's classifier; ``predicted`` is 1 from ``threshold``.
+
+    An input is 1 where the line has its level, else 0, also for levels without an input.
+    Lines of a concept without a classifier have null ``model_id``, ``score`` and ``predicted``.
+    """
+    x, model = F.lit(None).cast("array<double>"), F.lit(None).cast("long")
+    for concept, (network, inputs) in sorted(classifiers.items()):
+        own = F.array(*[(F.col(concepts.FEATURE_COLUMNS[f - 1]) == level).cast("double")
+                        for f, level in inputs])
+        x = F.when(F.col("concept") == concept, own).otherwise(x)
+        model = F.when(F.col("concept") == concept, F.lit(network.model_id)).otherwise(model)
+    lines = parsed.select("line_id", "concept", "file_kind", model.alias("model_id"), "target", x.alias("x"))
+    if classifiers:
+        scored = predict_keyed(lines, "concept", {c: n for c, (n, _) in classifiers.items()}, "x", "out")
+    else:
+        scored = lines.withColumn("out", F.lit(None).cast("array<double>"))
+    score = F.get("out", F.lit(0))
+    return scored.select("line_id", "concept", "file_kind", "model_id", score.alias("score"),
+                         (score >= threshold).cast("int").alias("predicted"), "target")
+
+
+def score_concept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every parsed line with its concept's current stored classifier."""
+    classifiers = current_classifiers(read_table(spark, data_dir, "concept_models"),
+                                      read_table(spark, data_dir, "concept_model_layers"))
+    return score_with_classifiers(concepts.parse_lines(_lines(spark, data_dir)), classifiers)

@@ -15,7 +15,7 @@ from neurospan.context import read_table, table_path
 from neurospan.functions.columns import all_finite
 from neurospan.operators import features as feat
 from neurospan.sources import labelled
-from neurospan.sources.sinks import overwrite_partitions
+from neurospan.sources.sinks import overwrite_partitions, with_markers, without_markers
 
 N_FEATURES = 12
 N_TARGETS = 3
@@ -119,18 +119,18 @@ def ingest_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     current = labelled.current_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         curated = labelled.valid_examples(current)
-        overwrite_partitions(curated.repartitionByRange("dataset", "datanumber"),
-                             curated_path, ["dataset"])
-        overwrite_partitions(
-            labelled.invalid_rows(current).repartitionByRange("dataset", "datanumber"),
-            quarantine_path, ["dataset"])
+        for rows, path in ((curated, curated_path),
+                           (labelled.invalid_rows(current), quarantine_path)):
+            marked = with_markers(rows, current, ["dataset"])
+            overwrite_partitions(marked.repartitionByRange("dataset", "datanumber"), path,
+                                 ["dataset"])
     finally:
         current.unpersist()
     # the datasets of this input, broadcast: a semi join on the partition column then
     # prunes the stored partitions instead of shuffling the table on a skewed key
     datasets = feat.bounded_broadcast(raw.select("dataset").distinct())
     stored = spark.read.schema(curated.schema).parquet(curated_path)
-    return stored.join(datasets, "dataset", "left_semi").select(
+    return without_markers(stored, "row_id").join(datasets, "dataset", "left_semi").select(
         "dataset", "datanumber", "row_id", "features", "target", "loaded_at"
     )
 
@@ -215,3 +215,49 @@ def destandardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit sets: 'fit' (train + validation) and 'all' (every row)."""
     return feat.union_splits(split_rows(spark, data_dir)).select("set", "dataset", "datanumber")
+
+
+def compare_inputs(known: DataFrame, new: DataFrame) -> DataFrame:
+    """Per dataset and feature, how far new values lie from known ones.
+
+    ``known`` has ``dataset`` and ``features``, an array of finite numbers; ``new`` has
+    ``dataset`` and one column per feature. ``shift`` is the difference of means in sample
+    deviations of the known values; ``outside`` is the share of usable new values beyond the
+    known range. Each side is one aggregation; no row is repeated per feature before it.
+    """
+    numbers = range(1, len(labelled.FEATURES) + 1)
+
+    def long(per_dataset: DataFrame) -> DataFrame:
+        return per_dataset.select("dataset", F.explode(F.array(*[
+            F.struct(F.lit(k).alias("k"), F.col(f"f{k}").alias("s"))
+            for k in numbers])).alias("x")).select("dataset", "x.k", "x.s.*")
+
+    was = long(known.groupBy("dataset").agg(*[
+        F.struct(F.count(v).alias("known"), F.mean(v).alias("mean"), F.stddev_samp(v).alias("deviation"),
+                 F.min(v).alias("low"), F.max(v).alias("high")).alias(f"f{k}")
+        for k in numbers for v in [F.get("features", F.lit(k - 1))]]))
+    limits = feat.bounded_broadcast(was.groupBy("dataset").agg(
+        F.map_from_entries(F.collect_list(F.struct("k", F.struct("low", "high")))).alias("_range")))
+    beside = new.join(limits, "dataset", "left")
+    is_now = long(beside.groupBy("dataset").agg(*[
+        F.struct(F.count(v).alias("usable"), F.count(F.when(v.isNull(), 1)).alias("unusable"),
+                 F.mean(v).alias("new_mean"),
+                 F.count(F.when((v < r["low"]) | (v > r["high"]), 1)).alias("beyond")).alias(f"f{k}")
+        for k in numbers
+        for c in [F.col(f"feature{k}")]
+        for v in [F.when(all_finite([c]), c)]
+        for r in [F.col("_range")[k]]]))
+    both = is_now.join(was, ["dataset", "k"], "left")
+    usable = F.nullif(F.col("usable"), F.lit(0))
+    return both.select(
+        "dataset", "k", F.coalesce("known", F.lit(0)).cast("long").alias("known"), "usable", "unusable",
+        F.when(F.col("low") < F.col("high"), (F.col("new_mean") - F.col("mean")) / F.col("deviation"))
+        .alias("shift"),
+        F.when(F.col("known") > 0, F.col("beyond") / usable).alias("outside"),
+    )
+
+
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each dataset's unlabelled rows with its curated rows, feature by feature."""
+    known = curated_rows(spark, data_dir).select("dataset", "features")
+    return compare_inputs(known, read_table(spark, data_dir, "blind_rows"))

@@ -296,14 +296,14 @@ def stage_winners(results: DataFrame) -> tuple[DataFrame, DataFrame]:
     per_arch = per_arch.join(
         results.select("run_id", "training_error", "activations"), "run_id"
     )
-    overall = search.best_overall(per_arch).join(
+    overall = search.best_overall(per_arch, decimals=None).join(
         results.select("run_id", "training_error", "activations", "comb"), "run_id"
     )
     return per_arch, overall
 
 
 def append_winners(spark, data_dir, per_arch: DataFrame, dataset: str, space_id: int) -> None:
-    """Append per-architecture winners to the search log, keyed by stage file and arch."""
+    """Append per-architecture winners to the jobs' own search table, keyed by run and arch."""
     rows = per_arch.select(
         F.concat_ws("/", F.lit("jobs"), F.lit(dataset), F.lit(f"space{space_id}"),
                     F.concat(F.lit("seed"), F.col("seed").cast("string")),
@@ -312,7 +312,7 @@ def append_winners(spark, data_dir, per_arch: DataFrame, dataset: str, space_id:
         "stage", "comb", "eta", "decay", "momentum", "validation_error", "training_error",
         "seed", "widths", "activations",
     )
-    append_new(spark, rows, table_path(spark, data_dir, "search_log"), ["log_file", "line_no"],
+    append_new(spark, rows, table_path(spark, data_dir, "search_winners"), ["log_file", "line_no"],
                ["stage"])
 
 
@@ -322,7 +322,7 @@ def evaluate_grid(spark: SparkSession, data_dir: str, dataset: str = DEFAULT_DAT
     space = _space(spark, data_dir, space_id)
     cands = _candidates(_grid_rows(spark, data_dir, space_id), seed, dataset, space, "grid")
     split = split_examples(spark, data_dir, dataset)
-    results = train(search_rows(split, dataset), cands, regression_config())
+    results = train(search_rows(split, dataset), cands, regression_config(), spread="candidates")
     frame = results_frame(spark, results).cache()
     per_arch, _ = stage_winners(frame)
     append_winners(spark, data_dir, per_arch, dataset, space_id)
@@ -356,13 +356,13 @@ def search_stages(spark, data_dir, seeds, dataset, space_id, split=None):
     prepared = search_rows(split, dataset)
     grid = _grid_rows(spark, data_dir, space_id)
     coarse = [c for s in seeds for c in _candidates(grid, s, dataset, space, "coarse")]
-    coarse_res = results_frame(spark, train(prepared, coarse, regression_config())).cache()
+    coarse_res = results_frame(spark, train(prepared, coarse, regression_config(), spread="candidates")).cache()
     per_arch, overall = stage_winners(coarse_res)
     append_winners(spark, data_dir, per_arch, dataset, space_id)
     refined_grid = _refined_grid(spark, overall)
     refined = [c for s, rows in refined_grid.items()
                for c in _candidates(rows, s, dataset, space, "refined")]
-    refined_res = results_frame(spark, train(prepared, refined, regression_config())).cache()
+    refined_res = results_frame(spark, train(prepared, refined, regression_config(), spread="candidates")).cache()
     per_arch_r, overall_r = stage_winners(refined_res)
     append_winners(spark, data_dir, per_arch_r, dataset, space_id)
     winners = {int(r["seed"]): r for r in overall_r.collect()}
@@ -482,7 +482,7 @@ def run_trials(spark: SparkSession, data_dir: str, seeds, dataset: str = DEFAULT
             cands += refit_candidates(s, dataset, tuple(w["widths"]), tuple(w["activations"]),
                                       w["eta"], w["decay"], w["momentum"], 2 * space.max_epochs,
                                       space.tolerance, space.weight_range)
-        results = train(refit_rows(split), cands, regression_config()) if cands else []
+        results = train(refit_rows(split), cands, regression_config(), spread="candidates") if cands else []
     finally:
         split.unpersist()
     by_seed: dict[int, dict] = {}
@@ -542,14 +542,30 @@ def seeds_per_wave(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism // 2)
 
 
+def _run_wave(spark, data_dir, wave, dataset, space_id):
+    """Trials of a wave; if it fails as a whole, its seeds run one by one, so that only those
+    that fail themselves are reported."""
+    try:
+        return run_trials(spark, data_dir, wave, dataset, space_id)
+    except Exception as exc:
+        if len(wave) == 1:
+            return {}, {wave[0]: f"{type(exc).__name__}: {exc}"[:500]}
+    records, failures = {}, {}
+    for seed in wave:
+        done, failed = _run_wave(spark, data_dir, [seed], dataset, space_id)
+        records.update(done)
+        failures.update(failed)
+    return records, failures
+
+
 def multi_seed_trials(spark: SparkSession, data_dir: str, dataset: str = DEFAULT_DATASET,
                       space_id: int = DEFAULT_SPACE) -> DataFrame:
     """The regression trial for every distinct well-formed requested seed.
 
     Seeds run in waves (``seeds_per_wave``); every wave appends its trial records
     and stores its models before the next starts, so a stopped job resumes where it
-    was: seeds with a stored 'ok' record are not retrained. A seed that fails, or a
-    wave whose Spark jobs fail, is reported with a message and the others go on.
+    was: seeds with a stored 'ok' record are not retrained. A seed that fails is
+    reported with a message and the others go on.
     """
     from neurospan.plans.logs import validated_requests
     from neurospan.sources.seeds import well_formed_seeds
@@ -571,11 +587,7 @@ def multi_seed_trials(spark: SparkSession, data_dir: str, dataset: str = DEFAULT
     size = seeds_per_wave(spark)
     for lo in range(0, len(todo), size):
         wave = todo[lo:lo + size]
-        try:
-            records, failed = run_trials(spark, data_dir, wave, dataset, space_id)
-        except Exception as exc:  # the wave is reported failed; later waves still run
-            failed = {s: f"{type(exc).__name__}: {exc}"[:500] for s in wave}
-            records = {}
+        records, failed = _run_wave(spark, data_dir, wave, dataset, space_id)
         done.update({s: (r[8], r[9], r[10]) for s, r in records.items()})
         failures.update(failed)
     rows = []

@@ -30,11 +30,11 @@ def register_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cur = registry.current_models(_models(spark, data_dir))
     reg_dir = table_path(spark, data_dir, "current_registry")
-    overwrite_partitions(cur, f"{reg_dir}/models", ["seed", "tag"])
+    overwrite_partitions(registry.with_tag_key(cur), f"{reg_dir}/models", ["seed", "tag_key"])
     layers = _layers(spark, data_dir).dropDuplicates(["model_id", "layer"]).join(
         cur.select("model_id", "seed", "tag"), "model_id"
     )
-    overwrite_partitions(layers, f"{reg_dir}/layers", ["seed", "tag"])
+    overwrite_partitions(registry.with_tag_key(layers), f"{reg_dir}/layers", ["seed", "tag_key"])
     return cur.select("seed", "tag", "model_id", "saved_at", "versions")
 
 

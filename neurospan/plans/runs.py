@@ -279,3 +279,67 @@ def init_weights(spark: SparkSession, data_dir: str, n_inputs: int = 12,
     """Reproducible initial weights of every distinct (seed, widths) of the search runs."""
     nets = _configs(spark, data_dir).select("seed", "widths").distinct()
     return search.initial_weight_table(nets, n_inputs, weight_range)
+
+
+def summarize_curves(metrics: DataFrame) -> DataFrame:
+    """Per run, its best epoch by validation error and the errors at its last epoch.
+
+    ``metrics`` has one row per (run_id, epoch, split). Null, NaN and infinite errors are
+    missing. ``gap`` is validation minus training error at the last epoch.
+    """
+    error = F.when(is_finite(F.col("task_metric")), F.col("task_metric"))
+    validation = F.when(F.col("split") == "validation", error)
+    training = F.when(F.col("split") == "training", error)
+    epochs = (
+        metrics.filter(F.col("split").isin("training", "validation"))
+        .groupBy("run_id", "epoch")
+        .agg(F.max(training).alias("t"), F.max(validation).alias("v"))
+    )
+    best = F.min(F.when(F.col("v").isNotNull(), F.struct("v", "epoch")))
+    last = F.max_by(F.struct("epoch", "t", "v"), "epoch")
+    return epochs.groupBy("run_id").agg(best.alias("b"), last.alias("l")).select(
+        "run_id",
+        F.col("b.epoch").alias("best_epoch"),
+        F.col("b.v").alias("best_validation_error"),
+        F.col("l.epoch").alias("last_epoch"),
+        F.col("l.t").alias("training_error"),
+        F.col("l.v").alias("validation_error"),
+        (F.col("l.v") - F.col("l.t")).alias("gap"),
+    )
+
+
+def curve_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trained run, the epoch of lowest validation error and the gap at the end."""
+    return summarize_curves(metric_rows(spark, data_dir))
+
+
+def effects_of_settings(configs: DataFrame, errors: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per stage, setting and value: how many runs had it, failed and won, and their errors.
+
+    ``errors`` has ``run_id`` and ``validation_error`` (missing, null or not finite: failed);
+    ``winners`` has the ``run_id`` of each architecture's best run.
+    """
+    settings = {"width": F.get("widths", F.lit(0)), "eta": F.col("eta"), "decay": F.col("decay"),
+                "momentum": F.col("momentum")}
+    won = winners.select("run_id", F.lit(1).alias("_won"))
+    runs = configs.join(errors, "run_id", "left").join(won, "run_id", "left")
+    error = F.when(is_finite(F.col("validation_error")), F.col("validation_error"))
+    values = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("parameter"), value.cast("double").alias("value"))
+        for name, value in settings.items()
+    ]))
+    return (
+        runs.select("stage", error.alias("error"), "_won", values.alias("s"))
+        .groupBy("stage", F.col("s.parameter").alias("parameter"), F.col("s.value").alias("value"))
+        .agg(F.count(F.lit(1)).alias("runs"),
+             F.count(F.when(F.col("error").isNull(), 1)).alias("failed"),
+             F.mean("error").alias("mean_error"), F.min("error").alias("lowest_error"),
+             F.count("_won").alias("wins"))
+    )
+
+
+def hyperparameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How runs with each width, learning rate, decay and momentum did."""
+    errors = final_validation_errors(metric_rows(spark, data_dir))
+    return effects_of_settings(_configs(spark, data_dir), errors,
+                               best_per_architecture(spark, data_dir))

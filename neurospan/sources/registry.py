@@ -200,14 +200,20 @@ def model_rows(spark: SparkSession, entries) -> tuple[DataFrame, DataFrame]:
 def save_models(spark: SparkSession, registry_dir: str, entries) -> None:
     """Append trained networks to the registry, partitioned by seed and tag.
 
-    Model ids are deterministic, so saving the same models again adds nothing.
+    Each save is a version of its own, with the time of saving in its id; the latest
+    ``saved_at`` of a seed and tag is current.
     """
-    models, layers = model_rows(spark, entries)
-    append_new(spark, models, f"{registry_dir}/models", ["model_id"], ["seed", "tag"])
-    append_new(spark, layers, f"{registry_dir}/layers", ["model_id", "layer"], ["seed", "tag"])
+    saved = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    models, layers = model_rows(spark, [(f"{e[0]}@{saved}", *e[1:]) for e in entries])
+    for rows, name, key in ((models, "models", ["model_id"]), (layers, "layers", ["model_id", "layer"])):
+        append_new(spark, with_tag_key(rows), f"{registry_dir}/{name}", key, ["seed", "tag_key"])
+
+
+def with_tag_key(df: DataFrame) -> DataFrame:
+    """Add ``tag_key`` to partition by: an empty tag can't name a folder, and would read as null."""
+    return df.withColumn("tag_key", F.concat(F.lit("tag-"), F.col("tag")))
 
 
 def read_registry(spark: SparkSession, registry_dir: str):
-    models = read_table_or_none(spark, f"{registry_dir}/models")
-    layers = read_table_or_none(spark, f"{registry_dir}/layers")
-    return models, layers
+    """Stored models and layers, or None for a table that nothing was saved to."""
+    return tuple(read_table_or_none(spark, f"{registry_dir}/{t}") for t in ("models", "layers"))

@@ -46,6 +46,20 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
     return df.select(*schema.fieldNames())
 
 
+def with_markers(df: DataFrame, source: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """``df`` with one row for each partition that ``source`` has, null in all other columns.
+
+    Dynamic overwrite leaves a partition alone that gets no row. With its marker, a partition
+    whose rows are all gone is replaced too. ``without_markers`` drops them after reading.
+    """
+    return df.unionByName(source.select(*partition_cols).distinct(), allowMissingColumns=True)
+
+
+def without_markers(df: DataFrame, key_col: str) -> DataFrame:
+    """Written rows without markers; ``key_col`` is never null in real ones."""
+    return df.filter(df[key_col].isNotNull())
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     (
         df.write.mode("overwrite")

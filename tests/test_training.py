@@ -83,12 +83,8 @@ def _candidates(epochs=6):
 
 
 def test_in_task_and_data_parallel_paths_agree(spark, prepared):
-    in_task = train(prepared, _candidates(), _config())
-    spark.conf.set(training.LOCAL_FIT_CONF, "0")
-    try:
-        parallel = train(prepared, _candidates(), _config())
-    finally:
-        spark.conf.unset(training.LOCAL_FIT_CONF)
+    in_task = train(prepared, _candidates(), _config(), spread="candidates")
+    parallel = train(prepared, _candidates(), _config(), spread="rows")
     for a, b in zip(in_task, parallel):
         assert a.candidate.model_id == b.candidate.model_id
         assert a.epochs == b.epochs and a.status == b.status
