@@ -17,8 +17,8 @@ from neurospan.context import checkpoint_dir
 #: Texts are hashed in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 1 << 20
 
-_MULTIPLIER = 0x9E3779B97F4A7C15
-_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
+MULTIPLIER = 0x9E3779B97F4A7C15
+_INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 _WORD_BYTES = np.zeros(256, dtype=bool)
 _WORD_BYTES[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 _powers: dict[int, np.ndarray] = {}
@@ -94,7 +94,7 @@ def _slice_hashes(data: np.ndarray) -> np.ndarray:
     edges = np.flatnonzero(word[1:] != word[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_MULTIPLIER, len(data)), out=sums[1:])
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(MULTIPLIER, len(data)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
 
 
@@ -128,5 +128,5 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     size = min(size, len(words))
     total = np.zeros(len(words) - size + 1, dtype=np.uint64)
     for i in range(size):
-        total = total * np.uint64(_MULTIPLIER) + words[i : len(words) - size + 1 + i]
+        total = total * np.uint64(MULTIPLIER) + words[i : len(words) - size + 1 + i]
     return mix(total)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from neurospan.context import read_table
-from neurospan.llm.common import _MULTIPLIER, map_batches, mix, word_hashes
+from neurospan.llm.common import MULTIPLIER, map_batches, mix, word_hashes
 
 #: Positions that count (1) and that may differ (0). The last mask serves short items too.
 MASKS = ("11101001011", "1101100110011", "111001110001", "111111")
@@ -55,7 +55,7 @@ def masked_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     if n > 0:
         for i, used in enumerate(mask):
             if used == "1":
-                total = total * np.uint64(_MULTIPLIER) + words[i : i + n]
+                total = total * np.uint64(MULTIPLIER) + words[i : i + n]
     return mix(total)
 
 
