@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import cache
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +93,8 @@ def _grammar() -> Composed:
 
 
 GRAMMAR = _grammar()
+#: The composed grammar has few states, so each of its arcs is composed once.
+_step = cache(GRAMMAR.step)
 
 
 class Model(NamedTuple):
@@ -101,15 +105,32 @@ class Model(NamedTuple):
     logit: np.ndarray
 
 
-class WordClasses:
-    """The symbol and weight of lower-case words, for learned stems. Words are remembered."""
+class WordClasses(dict):
+    """The symbol and weight of lower-case words, for learned stems, worked out once a word."""
 
-    def __init__(self, stems: dict[str, float]):
-        self.stems = stems
+    def __init__(self, stems: dict[str, float], max_words: int = 500_000):
+        super().__init__()
+        self.stems, self.max_words = stems, max_words
         self.lengths = sorted({len(s) for s in stems}, reverse=True)
-        self.hostile: dict[str, bool] = {}
+        self.beginnings = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for beginning in INSULTS | THREATS | stems.keys():
+            self.beginnings.add_word(beginning)
+        self.beginnings.make_automaton()
+
+    def may_be_hostile(self, lower: str) -> bool:
+        """Whether a word of the text begins like an insult or a threat. Most texts have none,
+        so this one search spares looking up their words."""
+        return any(
+            end < length or not _WORD.match(lower[end - length]) for end, length in self.beginnings.iter(lower)
+        )
+
+    def __missing__(self, word: str) -> tuple[str, float]:
+        if len(self) >= self.max_words:
+            self.clear()
+        self[word] = found = self._classify(word)
+        return found
 
-    def __call__(self, word: str) -> tuple[str, float]:
+    def _classify(self, word: str) -> tuple[str, float]:
         if word in INSULTS:
             return INSULT, max(3.0, self.stems.get(word, 0.0))
         for n in self.lengths:
@@ -120,32 +141,31 @@ class WordClasses:
                 return symbol, 3.0
         return OTHER, 0.0
 
-    def any_hostile(self, words: set[str]) -> bool:
-        """Whether insults or threats are among the words."""
-        if len(self.hostile) > 500_000:
-            self.hostile.clear()
-        for word in words.difference(self.hostile):
-            self.hostile[word] = self(word)[0] in (INSULT, THREAT)
-        return any(map(self.hostile.__getitem__, words))
-
 
-def clause_score(words: list[str], classify) -> float:
+def clause_score(words: list[str], classes: WordClasses) -> float:
     """The grammar's weight of one clause, each arc's times that of its word."""
     state, total = None, 0.0
-    for word in words:
-        symbol, weight = classify(word)
-        state, _, arc = GRAMMAR.step(state, symbol)
-        total += arc * max(weight, 1.0)
+    for symbol, weight in map(classes.__getitem__, words):
+        state, _, arc = _step(state, symbol)
+        if arc:
+            total += arc * max(weight, 1.0)
     return total
 
 
-def features(text: str | None, classify) -> tuple[float, float, float, float]:
-    """Constant, largest clause score, sum over clauses, and sum for the length of the text."""
+def features(text: str | None, classes: WordClasses) -> tuple[float, float, float, float]:
+    """Constant, largest clause score, sum over clauses, and sum for the length of the text.
+
+    A clause without insults and threats scores nothing, so the grammar reads only the others.
+    """
     lower = (text or "").lower()
+    if not classes.may_be_hostile(lower):
+        return 1.0, 0.0, 0.0, 0.0
     words = _WORD.findall(lower)
-    if not classify.any_hostile(set(words)):
+    hostile = {w for w in set(words) if classes[w][0] in (INSULT, THREAT)}
+    if not hostile:
         return 1.0, 0.0, 0.0, 0.0
-    scores = [clause_score(_WORD.findall(c), classify) for c in _CLAUSE_END.split(lower)]
+    clauses = map(_WORD.findall, _CLAUSE_END.split(lower))
+    scores = [clause_score(c, classes) for c in clauses if not hostile.isdisjoint(c)]
     total = sum(scores)
     return 1.0, float(np.log1p(max(scores))), float(np.log1p(total)), total / (len(words) + 10.0) ** 0.5
 
@@ -209,8 +229,8 @@ def fit(labelled: DataFrame, max_documents: int = 8_000, least_documents: int =
     classify_with = sample.sparkSession.sparkContext.broadcast(Model(stems, np.zeros(4)))
 
     def describe(batch):
-        classify = _classes(classify_with)
-        rows = np.array([features(t.as_py(), classify) for t in batch["text"]]).reshape(-1, 4)
+        classes = _classes(classify_with)
+        rows = np.array([features(t.as_py(), classes) for t in batch["text"]]).reshape(-1, 4)
         return [pa.array(rows[:, i]) for i in range(4)]
 
     fields = [StructField(f"f{i}", DoubleType()) for i in range(4)]
@@ -227,8 +247,8 @@ def score(docs: DataFrame, model: Model, kept: list[str]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(batch):
-        classify = _classes(shared)
-        rows = np.array([features(t.as_py(), classify) for t in batch["text"]]).reshape(-1, 4)
+        classes = _classes(shared)
+        rows = np.array([features(t.as_py(), classes) for t in batch["text"]]).reshape(-1, 4)
         return [pa.array(1 / (1 + np.exp(-np.clip(rows @ shared.value.logit, -30, 30))))]
 
     columns = list(dict.fromkeys([*kept, "text"]))
@@ -241,8 +261,8 @@ _ready: dict[int, object] = {}
 def _classes(shared):
     """The word classes of a broadcast model, made once in each worker."""
     if shared.value is not _ready.get("model"):
-        _ready.update(model=shared.value, classify=WordClasses(shared.value.stems))
-    return _ready["classify"]
+        _ready.update(model=shared.value, classes=WordClasses(shared.value.stems))
+    return _ready["classes"]
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
