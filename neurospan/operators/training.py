@@ -485,7 +485,8 @@ def _train_in_tasks(data: DataFrame, candidates: list[Candidate], cfg: TrainConf
             mine += [i for t in batch.column("id").to_pylist() for i in per_task[t]]
         if not mine:
             return
-        local = list(pa.ipc.open_stream(rows_bc.value).read_all().to_batches())
+        # one batch, since every epoch pays for each batch again
+        local = pa.ipc.open_stream(rows_bc.value).read_all().combine_chunks().to_batches()
         pool = cands_bc.value
         results = _train_loop(_local_scan(local), [pool[i] for i in mine], cfg, scalers)
         yield pa.RecordBatch.from_arrays(
