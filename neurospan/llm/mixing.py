@@ -20,6 +20,7 @@ from neurospan.llm.common import broadcast_if_small, materialize
 
 #: Short blocks, so that the smallest sources come near their targets too.
 BLOCK_WORDS = 16
+SHARD_WORDS = 2_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -98,34 +99,34 @@ def award_blocks(sources: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def mix_sources(
-    sized: DataFrame,
-    targets: DataFrame,
-    seed: int = 0,
-    max_repeats: int = 3,
-    block_words: int = BLOCK_WORDS,
-    shard_words: int = 2_000_000,
-) -> DataFrame:
-    """Take each source's target from its documents.
-
-    ``sized`` has ``doc_id``, ``source`` and ``size``; ``targets`` has ``source``,
-    ``source_size`` and ``target``. Adds those and ``taken``, the words that the mix takes
-    from the document with repeats counted, never more than ``max_repeats`` times its size.
-    The result depends on the rows and the seed only. Documents without words give none.
-    """
-    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # a key that is never null
-    awards = materialize(
+def _awards(targets: DataFrame, block_words: int, shard_words: int) -> DataFrame:
+    """Blocks and number of shards of each source, under a key that is never null."""
+    return materialize(
         award_blocks(targets, block_words).select(
-            name.alias("_name"), "source_size", "target", "blocks",
+            _source_key().alias("_name"), "source_size", "target", "blocks",
             F.greatest(F.lit(1), F.ceil(F.col("source_size") / shard_words)).alias("_shards"),
         )
     )
+
+
+def _source_key() -> Column:
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+
+
+def _sharded(docs: DataFrame, awards: DataFrame, seed: int) -> DataFrame:
+    """Add each document's shard and its seeded place in it, with the columns of ``awards``."""
     draw = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    docs = (
-        sized.select("*", name.alias("_name"), draw.alias("_draw"))
+    return (
+        docs.select("*", _source_key().alias("_name"), draw.alias("_draw"))
         .join(broadcast_if_small(awards), "_name")
         .withColumn("_shard", F.pmod(F.xxhash64("_draw"), F.col("_shards")))
     )
+
+
+def _placed(sized: DataFrame, awards: DataFrame, seed: int, max_repeats: int, block_words: int) -> DataFrame:
+    """Sized documents with what the mix takes: ``_rounds`` times the whole document, and
+    ``_part`` of its words in the last round."""
+    docs = _sharded(sized, awards, seed)
     before = Window.partitionBy("_name").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
 
     def blocks_of_first(words: Column) -> Column:
@@ -149,13 +150,31 @@ def mix_sources(
         Window.partitionBy("_name", "_shard").orderBy("_draw", "doc_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    placed = docs.withColumn("_end", F.sum("size").over(in_order)).join(
-        quotas, ["_name", "_shard"], "left"
-    )
     rest = F.expr("_words % _shard_size - (_end - size)")
-    taken = F.expr("_words div _shard_size") * F.col("size") + F.greatest(
-        F.lit(0), F.least(F.col("size"), rest)
+    return (
+        docs.withColumn("_end", F.sum("size").over(in_order)).join(quotas, ["_name", "_shard"], "left")
+        .withColumn("_rounds", F.expr("_words div _shard_size"))
+        .withColumn("_part", F.greatest(F.lit(0), F.least(F.col("size"), rest)))
     )
+
+
+def mix_sources(
+    sized: DataFrame,
+    targets: DataFrame,
+    seed: int = 0,
+    max_repeats: int = 3,
+    block_words: int = BLOCK_WORDS,
+    shard_words: int = SHARD_WORDS,
+) -> DataFrame:
+    """Take each source's target from its documents.
+
+    ``sized`` has ``doc_id``, ``source`` and ``size``; ``targets`` has ``source``,
+    ``source_size`` and ``target``. Adds those and ``taken``, the words that the mix takes
+    from the document with repeats counted, never more than ``max_repeats`` times its size.
+    The result depends on the rows and the seed only. Documents without words give none.
+    """
+    placed = _placed(sized, _awards(targets, block_words, shard_words), seed, max_repeats, block_words)
+    taken = F.col("_rounds") * F.col("size") + F.col("_part")
     return placed.select(
         *sized.columns, "source_size", "target",
         F.coalesce(taken, F.lit(0)).cast("long").alias("taken"),
@@ -185,17 +204,29 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
-def mix_corpus(docs: DataFrame) -> DataFrame:
+def mix_corpus(docs: DataFrame, seed: int = 0, max_repeats: int = 3) -> DataFrame:
     """The training mix of a table of documents: every row with the number of ``copies``
     that its source's target asks for, rows that the mix doesn't take left out.
 
     Adds ``taken`` (words used, repeats counted) and ``copies`` (times the document is read,
-    the last time perhaps in part).
+    the last time perhaps in part). Texts stay where they are: each shard's last round ends at
+    one document, so a row for each shard tells what every document gives.
     """
     columns = [c for c in docs.columns if c not in ("taken", "copies")]
     sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    mixed = mix_sources(sized, rotating_targets(sized, 3), max_repeats=3).where("taken > 0")
-    chosen = mixed.select(
-        "doc_id", "taken", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("copies")
+    awards = _awards(rotating_targets(sized, max_repeats), BLOCK_WORDS, SHARD_WORDS)
+    last = F.struct("_draw", "doc_id", "_part")
+    ends = materialize(
+        _placed(sized, awards, seed, max_repeats, BLOCK_WORDS).where("size > 0").groupBy("_name", "_shard")
+        .agg(F.first("_rounds").alias("_rounds"), F.min(F.when(F.col("_part") < F.col("size"), last)).alias("_last"))
+    )
+    place, end = F.struct("_draw", "doc_id"), F.struct("_last._draw", "_last.doc_id")
+    size = F.col("_size")
+    part = F.when(place < end, size).when(place == end, F.col("_last._part")).otherwise(0)
+    return (
+        _sharded(docs.select(*columns, word_count(F.col("text")).alias("_size")), awards.select("_name", "_shards"), seed)
+        .join(broadcast_if_small(ends), ["_name", "_shard"])
+        .withColumn("taken", (F.col("_rounds") * size + part).cast("long"))
+        .where("_size > 0 and taken > 0")
+        .select(*columns, "taken", F.ceil(F.col("taken") / size).cast("int").alias("copies"))
     )
-    return docs.select(*columns).join(chosen, "doc_id")

@@ -195,3 +195,15 @@ def test_repeats_equal_brute_force(spark):
         spans = sum(1 for p in gone if p - 1 not in gone)
         assert (left[i].n_bytes, left[i].n_removed, left[i].n_spans) == (len(raw), len(gone), spans)
         assert hashlib.sha256(bytes(left[i].kept)).digest() == hashlib.sha256(kept).digest()
+
+
+def test_mixed_corpus_takes_what_the_mix_of_sizes_says(spark):
+    # made-up texts: sources of unequal size, one without a name, and texts without words
+    rows = [(i, " ".join(["w"] * (i % 7)) if i % 11 else None, ("a", "b", None)[min(i % 5, 2)], "x") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, target string")
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    wanted = {r.doc_id: r.taken for r in mixing.mix_sources(sized, mixing.rotating_targets(sized, 3)).collect() if r.taken}
+    got = mixing.mix_corpus(docs)
+    assert got.columns == ["doc_id", "text", "source", "target", "taken", "copies"]
+    assert {r.doc_id: r.taken for r in got.collect()} == wanted
+    assert mixing.mix_corpus(docs.limit(0)).count() == 0
