@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from neurospan.context import read_table
-from neurospan.llm.common import map_batches, materialize, mix, shingle_hashes, word_hashes
+from neurospan.llm.common import broadcast_if_small, map_batches, materialize, mix, shingle_hashes, word_hashes
 
 SHINGLE, SIMILARITY = 5, 0.8
 TREES, DEPTH, RECALL = 24, 10, 0.999
+#: Tables of two or three numbers a document are broadcast to the texts up to this many rows, so
+#: that only the sets of candidates are shuffled. Longer ones meet the texts in a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def prefix_length(trees: int, depth: int, similarity: float, recall: float) -> int:
@@ -181,9 +184,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     shared = paths.groupBy("prefix").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
     pools = connected(paths.join(shared, "prefix").select("a", "b"))
     sizes = pools.groupBy("least").agg(F.count("*").alias("pool_size"))
-    candidates = docs.select("doc_id", "text").join(
-        pools.join(sizes, "least").select(F.col("id").alias("doc_id"), F.col("least").alias("pool"), "pool_size"), "doc_id"
-    )
+    pooled = materialize(pools.join(sizes, "least").select(F.col("id").alias("doc_id"), F.col("least").alias("pool"), "pool_size"))
+    candidates = docs.select("doc_id", "text").join(broadcast_if_small(pooled, BROADCAST_ROWS), "doc_id")
     links = materialize(verified(candidates, similarity))
     groups = connected(links.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
     linked = links.groupBy("doc_id").agg(F.sum("links").alias("n_links")).join(
@@ -196,9 +198,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, the one with the least ``doc_id``;
-    columns stay as they are."""
-    kept = near_duplicate_groups(docs.select("doc_id", "text")).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    columns stay as they are. Rows without a ``doc_id`` are left out."""
+    dropped = materialize(near_duplicate_groups(docs.select("doc_id", "text")).where("doc_id <> class_id").select("doc_id"))
+    return docs.where("doc_id is not null").join(broadcast_if_small(dropped, BROADCAST_ROWS), "doc_id", "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
