@@ -1,21 +1,21 @@
 """Feature preparation: examples, hold-out splits, scalers and standardization.
 
 Row order only exists through an explicit key. ``holdout_split`` numbers rows
-within each group by that key without a window over a whole group: keys are cut
-into buckets of bounded size, bucket counts are summed cumulatively (a small
-table), and rows are numbered inside their bucket. A group that holds a large
-share of the data is therefore numbered by many tasks.
+within each group by that key without a window over a whole group: all rows are
+range partitioned by group and key, so tasks get about equal numbers of rows however
+large a group is and however its keys are spread.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from neurospan.operators.ordering import global_rank
+
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
-BUCKET_ROWS = 1 << 16
 
 
 def assemble_examples(curated: DataFrame) -> DataFrame:
@@ -42,44 +42,19 @@ def bounded_broadcast(small: DataFrame, max_rows: int = GROUP_BROADCAST_MAX_ROWS
     return F.broadcast(small.sparkSession.createDataFrame(rows, small.schema))
 
 
-def positional_rank(
-    df: DataFrame, group_cols: Sequence[str], order_col: str, bucket_rows: int = BUCKET_ROWS
-) -> DataFrame:
+def positional_rank(df: DataFrame, group_cols: Sequence[str], order_col: str) -> DataFrame:
     """Add ``rank`` (0-based position of the row by ``order_col`` in its group) and ``n``.
 
-    ``order_col`` must be unique within a group. Buckets are ranges of the key whose
-    width is chosen per group so that a bucket holds about ``bucket_rows`` rows.
+    ``order_col`` must be unique within a group. The numbered rows are checkpointed, so
+    whatever reads them afterwards doesn't compute ``df`` again.
     """
     g = list(group_cols)
-    stats = df.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(order_col).alias("_lo"),
-        F.max(order_col).alias("_hi"),
-    )
-    width = F.greatest(
-        F.lit(1.0),
-        F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") * F.lit(float(bucket_rows))
-               / F.col("n")),
-    )
-    stats = bounded_broadcast(stats.withColumn("_width", width.cast("long")))
-    keyed = df.join(stats, g).withColumn(
-        "_bucket", F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width")).cast("long")
-    )
-    counts = keyed.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_bn").over(
-                Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_bn")
-    in_bucket = Window.partitionBy(*g, "_bucket").orderBy(order_col)
+    numbered = global_rank(df, [*g, order_col], "_at")
+    groups = numbered.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), F.min("_at").alias("_first"))
     return (
-        keyed.join(offsets, [*g, "_bucket"])
-        .withColumn("rank", (F.col("_offset") + F.row_number().over(in_bucket) - 1).cast("long"))
-        .drop("_lo", "_hi", "_width", "_bucket", "_offset")
+        numbered.join(bounded_broadcast(groups), g)
+        .withColumn("rank", F.col("_at") - F.col("_first"))
+        .drop("_at", "_first")
     )
 
 

@@ -173,7 +173,7 @@ def assemble_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train / validation / test by row order within each dataset (50/25/25)."""
-    return split_rows(spark, data_dir).select("dataset", "datanumber", "split")
+    return feat.holdout_split(curated_rows(spark, data_dir).select("dataset", "datanumber"))
 
 
 def training_scaler(split_df: DataFrame) -> DataFrame:
@@ -214,7 +214,8 @@ def destandardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit sets: 'fit' (train + validation) and 'all' (every row)."""
-    return feat.union_splits(split_rows(spark, data_dir)).select("set", "dataset", "datanumber")
+    keys = curated_rows(spark, data_dir).select("dataset", "datanumber")
+    return feat.union_splits(feat.holdout_split(keys)).select("set", "dataset", "datanumber")
 
 
 def compare_inputs(known: DataFrame, new: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from neurospan.operators import search
+from neurospan.operators import features, search
 from neurospan.operators.arrow import list_column_to_matrix
 from neurospan.operators.network import Network
 from neurospan.plans import concepts, curation, logs, runs
@@ -130,3 +130,37 @@ def test_lines_are_scored_by_the_classifier_of_their_concept(spark):
     model = Network(1, (1,), ("Id",), [np.array([[0.25, 0.5]])], model_id=9)
     rows = concepts.score_with_classifiers(lines, {1: (model, [(1, 2)])}).orderBy("line_id").collect()
     assert [(r.model_id, r.score, r.predicted, r.target) for r in rows] == [(9, 0.75, 1, 1), (9, 0.25, 0, 0), (None, None, None, 0)]
+
+
+def test_holdout_split_follows_positions_not_key_distances(spark):
+    rows = [("far", k) for k in (*range(7), 10**15)] + [("one", 5)]
+    split = features.holdout_split(spark.createDataFrame(rows, "dataset string, datanumber long").repartition(5))
+    got = {(r.dataset, r.datanumber): r.split for r in split.collect()}
+    assert [got["far", k] for k in (*range(7), 10**15)] == ["train"] * 4 + ["validation"] * 2 + ["test"] * 2
+    assert got["one", 5] == "test"
+
+
+def test_scaler_and_standardized_values_by_hand(spark):
+    rows = [("d", [1.0, 7.0], [0.0]), ("d", [3.0, 7.0], [4.0])]
+    examples = spark.createDataFrame(rows, "dataset string, features array<double>, target array<double>")
+    scaler = features.fit_scaler(examples, ["dataset"], 2, 1)
+    row = scaler.first()
+    assert (row.n, row.x_mean, row.x_std, row.y_mean) == (2, [2.0, 7.0], [pytest.approx(2**0.5), 1.0], [2.0])
+    scaled = features.standardize(examples, scaler, ["dataset"])
+    assert sorted(r.features for r in scaled.collect()) == [[pytest.approx(-(0.5**0.5)), 0.0], [pytest.approx(0.5**0.5), 0.0]]
+
+
+def test_one_hot_positions_and_levels_without_training_lines(spark):
+    line = lambda i, kind, text: (i, 1, kind, text)
+    lines = spark.createDataFrame([
+        line(1, "train", " 1 1 1 1 1 1 1 data_1"), line(2, "train", "0\t2 1 1 1 1 1  data_2\r"), line(3, "train", "# note"),
+        line(4, "test", " 0 3 1 1 1 1 2 data_3"), line(5, "test", " 0 4 1 1 1 1 2 data_4"),
+    ], "line_id long, concept int, file_kind string, line string")
+    parsed = concepts.concepts.parse_lines(lines)
+    encoded = concepts.concepts.one_hot_encode(parsed, concepts.concepts.fit_vocabulary(parsed))
+    assert {r.line_id: (r.indicators, r.label) for r in encoded.collect()} == {
+        1: ([1.0, 0.0, 1.0, 1.0, 1.0, 1.0, 1.0], 1.0), 2: ([0.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0], 0.0),
+        4: ([0.0, 0.0, 1.0, 1.0, 1.0, 1.0, 0.0], 0.0),
+    }
+    reasons = {r.line_id: r.reason for r in concepts.concepts.line_rejects(lines).collect()}
+    assert reasons == {3: "comment", 5: "out_of_range"}
