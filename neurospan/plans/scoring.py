@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,6 +176,33 @@ def mean_euclidean_error(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     return _errors(spark, data_dir, seed, tag).select("dataset", "n", "mee")
 
 
+def importance_of_features(examples: DataFrame, net: Network) -> DataFrame:
+    """How much a network's error rises when a feature always has its mean.
+
+    Each row is scored as it is (k = 0) and once for each feature k; the copies are summed
+    up per dataset in the same task, so only errors are shuffled.
+    """
+    means = F.array(*[F.lit(float(v)) for v in net.scaler.x_mean])
+    copies = examples.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(net.n_inputs))))
+    without = F.transform("features", lambda v, i: F.when(i == F.col("k") - 1, F.get(means, i)).otherwise(v))
+    errors = metrics.regression_errors(
+        predict_column(copies.withColumn("features", without), net), ["dataset", "k"])
+    whole = F.max(F.when(F.col("k") == 0, F.col("mee"))).over(Window.partitionBy("dataset"))
+    return errors.select("dataset", "k", "n", whole.alias("mee"), F.col("mee").alias("mee_without")).filter(
+        "k > 0").withColumn("importance", F.col("mee_without") - F.col("mee"))
+
+
+def feature_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                       tag: str = DEFAULT_TAG) -> DataFrame:
+    """Per dataset and feature, how much the stored model relies on that feature."""
+    net = stored_network(spark, data_dir, seed, tag)
+    if net is None:
+        return spark.createDataFrame([], "dataset string, k int, n bigint, mee double, "
+                                         "mee_without double, importance double")
+    return importance_of_features(
+        curated_rows(spark, data_dir).select("dataset", "features", "target"), net)
+
+
 def prediction_vs_target(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                          tag: str = DEFAULT_TAG) -> DataFrame:
     """Each prediction beside its target, per row and output."""

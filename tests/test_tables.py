@@ -9,8 +9,8 @@ import pytest
 
 from neurospan.operators import features, search
 from neurospan.operators.arrow import list_column_to_matrix
-from neurospan.operators.network import Network
-from neurospan.plans import concepts, curation, logs, runs
+from neurospan.operators.network import Network, Scaler
+from neurospan.plans import concepts, curation, logs, runs, scoring
 from neurospan.sources import logs as log_source
 from neurospan.sources.registry import read_registry, save_models
 
@@ -164,3 +164,13 @@ def test_one_hot_positions_and_levels_without_training_lines(spark):
     }
     reasons = {r.line_id: r.reason for r in concepts.concepts.line_rejects(lines).collect()}
     assert reasons == {3: "comment", 5: "out_of_range"}
+
+
+def test_importance_is_the_error_added_without_a_feature(spark):
+    one = np.array([1.0])
+    scaler = Scaler(np.array([2.0, 5.0]), np.array([1.0, 1.0]), one * 0, one)
+    net = Network(2, (1,), ("Id",), [np.array([[0.0, 3.0, 0.0]])], scaler)
+    rows = [("d", [1.0, 9.0], [-3.0]), ("d", [4.0, 8.0], [6.0])]
+    examples = spark.createDataFrame(rows, "dataset string, features array<double>, target array<double>")
+    got = {r.k: tuple(r)[2:] for r in scoring.importance_of_features(examples, net).collect()}
+    assert got == {1: (2, 0.0, 4.5, 4.5), 2: (2, 0.0, 0.0, 0.0)}
