@@ -9,8 +9,8 @@ recall. Candidates are then verified exactly on their sets.
 Work stays linear where documents repeat. Documents with the same set are one class and enter
 as one. Tries give links from each member to the least member of its prefix, not all pairs.
 Candidates linked that way are brought together once, in blocks of bounded size, and the
-verified pairs are counted inside the tasks: each block gives a count and one link to a smaller
-neighbour for each document.
+verified pairs are counted inside the tasks: each pair of blocks gives a count for each document
+and one link to the least document that its verified pairs connect it to, so chains stay whole.
 """
 
 from __future__ import annotations
@@ -119,13 +119,31 @@ def _neighbours(left: list[np.ndarray], right: list[np.ndarray], similarity: flo
     return common >= similarity * together - 1e-9
 
 
+def _least_connected(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least id that each row (ids ``left``) and each column (ids ``right``) is connected to
+    by the true cells of ``near``."""
+    least_left, least_right = left.copy(), right.copy()
+    waiting = near.any(axis=1)
+    while waiting.any():
+        rows, columns = np.zeros(len(left), bool), np.zeros(len(right), bool)
+        new = np.array([np.argmax(waiting)])
+        while len(new):
+            rows[new] = True
+            reached = np.flatnonzero(near[new].any(axis=0) & ~columns)
+            columns[reached] = True
+            new = np.flatnonzero(near[:, reached].any(axis=1) & ~rows)
+        least_left[rows] = least_right[columns] = min(left[rows].min(), right[columns].min())
+        waiting &= ~rows
+    return least_left, least_right
+
+
 def verified(candidates: DataFrame, similarity: float, block_rows: int = 512) -> DataFrame:
     """Compare all texts of each ``pool``, exactly.
 
     ``candidates`` has ``doc_id``, ``text``, ``pool`` and ``pool_size``. A pool is cut into
     blocks of about ``block_rows``, and each pair of blocks is one task's work. Returns, for
     each document and pair of blocks in which it has links, ``doc_id``, ``links`` and ``least``,
-    the smallest linked document.
+    the smallest document that the links of these blocks connect it to.
     """
 
     def shingled(batch):
@@ -150,11 +168,12 @@ def verified(candidates: DataFrame, similarity: float, block_rows: int = 512) ->
         none = np.zeros(0, np.int64)
         if not len(a) or not len(b):
             return pa.table({"doc_id": none, "links": none, "least": none})
-        near = _neighbours([runs[x] for x in a], [runs[x] for x in b], similarity) & (ids[a][:, None] != ids[b][None, :])
-        big = np.iinfo(np.int64).max
-        parts = [(ids[a], near.sum(axis=1), np.where(near, ids[b][None, :], big).min(axis=1))]
+        same = ids[a][:, None] == ids[b][None, :]
+        near = _neighbours([runs[x] for x in a], [runs[x] for x in b], similarity) & ~same
+        least_a, least_b = _least_connected(near | same, ids[a], ids[b])
+        parts = [(ids[a], near.sum(axis=1), least_a)]
         if i != j:
-            parts.append((ids[b], near.sum(axis=0), np.where(near, ids[a][:, None], big).min(axis=0)))
+            parts.append((ids[b], near.sum(axis=0), least_b))
         own, links, least = (np.concatenate(x) for x in zip(*parts))
         return pa.table({"doc_id": own[links > 0], "links": links[links > 0], "least": least[links > 0]})
 

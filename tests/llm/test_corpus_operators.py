@@ -168,6 +168,18 @@ def test_near_duplicates_equal_brute_force(spark):
         assert found[i].class_id == min(group)
 
 
+def test_a_chain_of_edited_versions_is_one_group(spark):
+    # made-up text; each version changes one more word, so only versions next to each other are similar
+    words, rows = _prose(60, 60).split(), []
+    for edit, doc_id in enumerate([1, 3, 4, 2]):
+        words[12 * edit + 6] = "changed"
+        rows.append((doc_id, " ".join(words), "en", "s", 0))
+    docs = spark.createDataFrame(rows, DOCS)
+    found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert found == {1: (1, 1), 3: (1, 2), 4: (1, 2), 2: (1, 1)}
+    assert [r.doc_id for r in near_duplicates.without_near_duplicates(docs).collect()] == [1]
+
+
 def test_leaks_with_replaced_words(spark):
     item = _prose(50, 30)
     changed = item.split()
