@@ -7,6 +7,9 @@ length when the profile lacks it. The language with the smallest sum wins.
 
 Profiles are learned from a bounded sample of labelled rows of each language
 (``documents_per_language``); every text is then ranked whole.
+
+The closest language need not be the right one: a text may be in none of them. Scores of the
+labelled texts tell how close a text of that language and length has to be.
 """
 
 from __future__ import annotations
@@ -18,13 +21,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 
 from neurospan.context import read_table
 from neurospan.llm.common import map_batches
 
 UNDETERMINED = "und"
 _BOUNDARY = 1
+#: A text may score this many standard deviations below the labelled texts of its language; the
+#: deviation counts as ``LEAST_DEVIATION`` at least, as a few texts can't show how much they vary.
+DEVIATIONS, LEAST_DEVIATION = 6, 0.03
 _letters: list[np.ndarray] = []
 
 
@@ -68,6 +74,20 @@ def ranked_ngrams(text: str | None, size: int) -> np.ndarray:
     return grams[np.argsort(-counts, kind="stable")[:size]]
 
 
+def _labelled_sample(labelled: DataFrame, documents_per_language: int, max_languages: int) -> DataFrame | None:
+    rows = labelled.where("lang is not null and text is not null")
+    sizes = rows.groupBy("lang").count().limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
+        raise ValueError(f"more than {max_languages} language labels")
+    if not sizes:
+        return None
+    share = F.create_map(
+        *[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, documents_per_language / r["count"]))]
+    )
+    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("profile")), F.lit(1_000_003)) / 1_000_003
+    return rows.where(draw < share[F.col("lang")]).select("lang", "text")
+
+
 def fit_profiles(
     labelled: DataFrame,
     size: int = 300,
@@ -81,17 +101,9 @@ def fit_profiles(
     ``doc_id``. More than ``max_languages`` labels raise an error, as such a column can't hold
     languages. Without labelled rows the result has no languages.
     """
-    rows = labelled.where("lang is not null and text is not null")
-    sizes = rows.groupBy("lang").count().limit(max_languages + 1).collect()
-    if len(sizes) > max_languages:
-        raise ValueError(f"more than {max_languages} language labels")
-    if not sizes:
+    sample = _labelled_sample(labelled, documents_per_language, max_languages)
+    if sample is None:
         return Profiles([], np.zeros(0, np.int64), np.zeros((0, 0), np.int64), size)
-    share = F.create_map(
-        *[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, documents_per_language / r["count"]))]
-    )
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("profile")), F.lit(1_000_003)) / 1_000_003
-    sample = rows.where(draw < share[F.col("lang")]).select("lang", "text")
 
     def count(batches):
         for batch in batches:
@@ -158,6 +170,56 @@ def identify(
     return map_batches(docs.select(*columns), kept, fields, compute)
 
 
+def _length_class(text: str) -> int:
+    """The number of letters in a text, as its power of two."""
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
+    return int(_is_letter()[points].sum()).bit_length()
+
+
+def fit_limits(
+    labelled: DataFrame, profiles: Profiles, documents_per_language: int = 2000, max_languages: int = 2000
+) -> dict[tuple[str, int], float]:
+    """The least score of a text in each language, by language and length class.
+
+    Short texts score differently from long ones, so the beginnings of each labelled text count
+    too. Texts that are closer to another language than to their label are left out.
+    """
+    sample = _labelled_sample(labelled, documents_per_language, max_languages)
+    if sample is None:
+        return {}
+    shared = labelled.sparkSession.sparkContext.broadcast(profiles)
+
+    def score(batches):
+        for batch in batches:
+            rows = []
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+                ends = [4 << i for i in range(len(text).bit_length()) if 4 << i < len(text)]
+                for part in (text, *[text[:end] for end in ends]):
+                    closest, closeness = closest_language(part, shared.value)
+                    if closest == lang:
+                        rows.append((lang, _length_class(part), closeness))
+            columns = list(zip(*rows)) or [(), (), ()]
+            types = (pa.string(), pa.int32(), pa.float64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "length", "score"])
+
+    deviation = F.greatest(F.stddev_pop("score"), F.lit(LEAST_DEVIATION))
+    limits = (
+        sample.mapInArrow(score, "lang string, length int, score double")
+        .groupBy("lang", "length").agg((F.avg("score") - DEVIATIONS * deviation).alias("least"))
+    )
+    return {(r["lang"], r["length"]): r["least"] for r in limits.collect()}
+
+
+def is_known(text: str | None, profiles: Profiles, limits: dict[tuple[str, int], float]) -> bool:
+    """Whether a text is as close to its closest language as texts of that language are. Lengths
+    that no labelled text has take the limit of the next shorter one."""
+    language, closeness = closest_language(text, profiles)
+    if closeness <= 0:
+        return False
+    lengths = range(_length_class(text), 0, -1)
+    return closeness >= next((limits[language, n] for n in lengths if (language, n) in limits), 0.0)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of the labelled rows.
 
@@ -174,12 +236,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The documents written in one of the languages that the corpus itself labels.
 
-    Rejects texts that are null, have no letter, or share no frequent n-gram with any
-    language. All columns stay as they are; when no row has a language label, only texts
-    without letters are rejected.
+    Rejects texts that are null, have no letter, or are further from their closest language
+    than its labelled texts (:func:`fit_limits`). All columns stay as they are; when no row has a
+    language label, only texts without letters are rejected.
     """
     profiles = fit_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs, profiles, docs.columns, ("_language", "_closeness"))
-    return found.where("_closeness > 0").select(*docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast((profiles, fit_limits(docs, profiles)))
+
+    def compute(batch):
+        return [pa.array([is_known(t.as_py(), *shared.value) for t in batch["text"]], pa.bool_())]
+
+    found = map_batches(docs, docs.columns, [StructField("_known", BooleanType())], compute)
+    return found.where("_known").select(*docs.columns)

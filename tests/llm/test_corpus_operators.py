@@ -44,6 +44,22 @@ def test_languages_by_rank_order(spark):
     assert languages.in_known_language(docs.limit(0)).count() == 0
 
 
+def test_texts_in_other_languages_are_left_out(spark):
+    # made-up sentences; only English and German ones have labels
+    english = ["the weather in the north was cold and the wind that came with the night was stronger than before",
+               "she had not thought of the old house for many years when the letter about it came in the morning",
+               "most of the people who live near the river know that the water will be high again this spring"]
+    german = ["das wetter im norden war kalt und der wind der mit der nacht kam war noch stärker als am tag zuvor",
+              "sie hatte viele jahre nicht an das alte haus gedacht als am morgen der brief darüber kam",
+              "die meisten leute die am fluss wohnen wissen dass das wasser in diesem frühling wieder steigen wird"]
+    rows = [(3 * i + k, f"{t[k]} {t[(k + i) % 3]}", lang, "s", 0) for i, (t, lang) in enumerate([(english, "en"), (german, "de")] * 6) for k in range(3)]
+    italian = "gli abitanti del paese non sapevano che la vecchia casa sulla collina apparteneva ancora alla famiglia del medico"
+    new = [(100, "the people in the house had not thought that the wind would be cold in the morning", None, "s", 0),
+           (101, italian, None, "s", 0), (102, "xqe zzke qwxe pkvje wqzxe kkjqe vvxze qqpwe zxkve jjqxe wwzke pqxze", None, "s", 0)]
+    kept = {r.doc_id for r in languages.in_known_language(spark.createDataFrame(rows + new, DOCS)).collect()}
+    assert kept == {r[0] for r in rows} | {100}
+
+
 def test_wrappers_find_the_article(spark):
     page = ("<html><head><title>x</title><script>var a='<p>';</script></head><body><nav><a href=/>Home</a></nav>"
             "<article><h1>T &amp; U</h1><p>one <b>t</b>wo<br>three<p>four</p><aside>see also</aside>"
