@@ -3,8 +3,9 @@
 The patterns for e-mail addresses, IP addresses, card numbers and phone numbers always count.
 High-recall generators propose further spans, such as ``name (at) host dot com`` or numbers
 with other separators. Boosted trees judge a candidate by its form and context. They learn
-from the corpus itself: a candidate that a checked pattern confirms is a positive example. A
-threshold for each kind, calibrated for precision, selects candidates.
+from the corpus itself: a candidate is a positive example if it is valid once it is written
+plainly, whatever way it was written in, and if its context fits where digits alone prove little.
+A threshold for each kind, calibrated for precision, selects candidates.
 
 A candidate is described by a short code of binned properties. There are few distinct codes, so
 all candidates are counted by code, the trees are fitted on the weighted codes, and the selected
@@ -52,7 +53,7 @@ GENERATORS = (
     Pattern(
         "email",
         r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?(?:@|[\[({]\x20?at\x20?[\])}])\x20?[A-Za-z0-9-]{1,63}+"
-        r"(?:\x20?(?:\.|[\[({]\x20?dot\x20?[\])}]|\x20dot\x20)\x20?[A-Za-z0-9-]{1,63}+){1,8}+",
+        r"(?:\x20?(?:\.(?!\x20[A-Z])|[\[({]\x20?dot\x20?[\])}]|\x20dot\x20)\x20?[A-Za-z0-9-]{1,63}+){1,8}+",
         r"@|[\[({]\x20?at\x20?[\])}]",
     ),
     Pattern("ip", r"(?<![0-9])[0-9]{1,3}+(?:\x20?[\[(]?[.,][\])]?\x20?[0-9]{1,3}+){3}+(?![0-9])", r"[0-9]\x20?[\[(]?[.,][\])]?\x20?[0-9]"),
@@ -142,16 +143,31 @@ def _code(kind: str, text: Column, span: Column) -> Column:
     )
 
 
+def _confirmed(kind: str, found: Column, code: Column) -> Column:
+    """Whether a candidate is valid once its separators are replaced by the usual ones."""
+    digits, cue = F.length(_digits(found)), code[7]
+    if kind == "email":
+        plain = F.regexp_replace(found, r"\x20?[\[({]\x20?at\x20?[\])}]\x20?", "@")
+        plain = F.regexp_replace(plain, r"\x20?[\[({]\x20?dot\x20?[\])}]\x20?|\x20+dot\x20+", ".")
+        return F.regexp_replace(plain, r"\x20", "").rlike(r"^[^@]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}$")
+    if kind == "ip":  # four numbers in a list are no address
+        plain = F.regexp_replace(found, "[^0-9]+", ".")
+        return _valid(kind, F.regexp_replace(plain, r"\.$", "")) & (~found.rlike(r"[\x20,]") | found.rlike(r"[\[(]") | (cue == 4))
+    if kind == "card":
+        return F.when(digits.between(16, 19) | (digits.between(13, 15) & (cue == 3)), _passes_luhn(_digits(found))).otherwise(F.lit(False))
+    date = found.rlike(r"^(?:[0-9]{4}[./-][0-9]{2}[./-][0-9]{2}|[0-9]{2}[./-][0-9]{2}[./-][0-9]{4})(?![0-9])")
+    grouped = found.rlike(r"^\(?[0-9]{3}\)?[\x20./-]{1,2}[0-9]{3}[\x20./-][0-9]{4}$")
+    return _valid(kind, found) & ~date & (found.rlike(r"^(?:\+|00)") | grouped | (cue == 2))
+
+
 def _candidates(text: Column, generator: Pattern) -> Column:
-    """Candidates with their codes and whether the kind's pattern confirms them."""
-    strict = next(p for p in PATTERNS if p.kind == generator.kind)
-    wanted = F.lit("^(?:" + strict.regex + ")$")
+    """Candidates with their codes and whether they are valid when written plainly."""
     return F.transform(
         _spans(text, generator),
         lambda s: F.struct(
             F.lit(generator.kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
             _code(generator.kind, text, s).alias("code"),
-            (F.rlike(s["found"], wanted) & _valid(generator.kind, s["found"])).alias("confirmed"),
+            _confirmed(generator.kind, s["found"], _code(generator.kind, text, s)).alias("confirmed"),
         ),
     )
 

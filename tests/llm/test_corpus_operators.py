@@ -92,6 +92,14 @@ def test_personal_data_and_redaction(spark):
     assert clean[4].text is None and clean[5].text == "" and len(clean) == len(texts)
 
 
+def test_personal_data_written_in_other_ways(spark):
+    # invented addresses and numbers; a third of each kind is not in the usual form
+    address = lambda i: f"name{i} (at) host{i} dot com" if i % 3 == 0 else f"name{i}@host{i}.com"
+    number = lambda i: f"{'' if i % 3 == 0 else '+1 '}555 010 {1000 + i}"
+    docs = _docs(spark, [f"write to {address(i)} or so, phone {number(i)} in May; sizes 10, 20, 30, 40 fit" for i in range(300)])
+    assert {r.text for r in personal.redact(docs).collect()} == {"write to [EMAIL] or so, phone [PHONE] in May; sizes 10, 20, 30, 40 fit"}
+
+
 def _highest_quotients(targets, seats):
     won = [0] * len(targets)
     for _ in range(seats):
