@@ -8,7 +8,7 @@ becomes a repeated group, and a text becomes a slot.
 
 The wrapper decides which of a host's text places hold the article: those inside its content
 elements, or, for templates that mark none, those that are neither boilerplate nor the same on
-all pages. Wrappers are first made within tasks and then merged by host, so every page takes
+several different pages. Wrappers are first made within tasks and then merged by host, so every page takes
 part and one busy host is no more work than many small ones.
 """
 
@@ -33,6 +33,8 @@ HIDDEN = frozenset("head script style noscript template svg iframe object select
 #: Elements that hold something other than the article.
 ASIDE = frozenset("nav footer aside form menu dialog".split())
 CONTENT = frozenset("article main".split())
+#: Classes of ``article`` elements that each hold a reader's comment.
+COMMENT_WORDS = frozenset("comment comment-body reply".split())
 #: Elements that start and end a block of text.
 BLOCKS = frozenset(
     "html body div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr blockquote pre section "
@@ -60,10 +62,12 @@ def _label(tag: str, attributes: str) -> str:
     """The element's name, with ``!`` if it holds boilerplate and ``*`` if it holds content."""
     if tag in ASIDE:
         return tag + "!"
+    if tag in ("html", "body"):  # their classes describe the page's layout
+        return tag
+    words = " ".join(x for m in _NAMED.findall(attributes) for x in m).lower().split() if "=" in attributes else []
     if tag in CONTENT:
-        return tag + "*"
-    if "=" in attributes:
-        words = " ".join(x for m in _NAMED.findall(attributes) for x in m).lower().split()
+        return tag + ("*" if COMMENT_WORDS.isdisjoint(words) else "!")
+    if words:
         if any(w in CONTENT_WORDS for w in words) or ("main" in words and tag == "div"):
             return tag + "*"
         if any(w in ASIDE_WORDS or not ASIDE_WORDS.isdisjoint(re.split(r"[-_]", w)) for w in words):
@@ -130,11 +134,15 @@ def page_blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
 
 
 # A wrapper node is a list [label, text, optional, repeated, children]. ``text`` is None, a
-# checksum of the text that all pages have there, or "*" for a slot. A group has the label "".
+# checksum of the text that all pages have there, or "*" for a slot. As long as only one page and
+# its copies have shown the text, ":" and the page's checksum follow. A group has the label "".
 
 
 def _merged_text(a: str | None, b: str | None) -> str | None:
-    return a if a == b else "*"
+    if a == b:
+        return a
+    shown = (a or "").partition(":")[0]
+    return shown if shown and b and shown == b.partition(":")[0] != "*" else "*"
 
 
 def _same(a: list, b: list) -> bool:
@@ -192,7 +200,10 @@ def page_wrapper(page: str | None) -> list:
     """A page as the wrapper that matches only its own sequence of elements and texts."""
     root: list = ["#", None, False, False, []]
     open_: list[tuple[str, list]] = []
-    for path, text in page_blocks(page):
+    blocks = list(page_blocks(page))
+    checksum = lambda shown: format(zlib.crc32(shown.encode("utf-8", "replace")), "x")
+    own = checksum("\n".join(text for _, text in blocks))
+    for path, text in blocks:
         depth = 0
         while depth < min(len(path), len(open_)) and open_[depth][0] == path[depth]:
             depth += 1
@@ -204,7 +215,7 @@ def page_wrapper(page: str | None) -> list:
             (open_[-1][1] if open_ else root)[4].append(node)
             open_.append((label, node))
         place = open_[-1][1] if open_ else root
-        place[1] = format(zlib.crc32(text.encode("utf-8", "replace")), "x") if place[1] is None else "*"
+        place[1] = f"{checksum(text)}:{own}" if place[1] is None else "*"
     return _folded(root)
 
 
@@ -213,25 +224,29 @@ def _folded(node: list) -> list:
 
 
 def text_places(wrapper: list) -> dict[str, list[str]]:
-    """The places of a wrapper that hold text: those of the article (``content``) and those that
-    may, where a page has none of them (``other``)."""
-    content, other = set(), set()
+    """The places of a wrapper that hold text: those of the article (``content``), those of an
+    article in an element that looks like boilerplate (``wrapped``), and those that may hold it
+    where a page has none of them (``other``)."""
+    content, wrapped, other = set(), set(), set()
 
-    def visit(node, path, inside, aside):
+    def visit(node, path, inside, aside, around):
+        """``around``: the boilerplate is a form or known by its class, and outside the article."""
         if node[0]:
             path = f"{path}/{node[0]}"
+            if node[0].endswith("!") or (node[0] == "header" and not inside):
+                around = (around or not aside) and not inside and (node[0] == "form!" or node[0][:-1] not in ASIDE)
+                aside = True
             inside = inside or node[0].endswith("*")
-            aside = aside or node[0].endswith("!") or (node[0] == "header" and not inside)
-        if node[1] is not None and not aside:
-            if inside:
-                content.add(path)
-            elif node[1] == "*":
+        if node[1] is not None:
+            if inside and (around or not aside):
+                (wrapped if aside else content).add(path)
+            elif not aside and (node[1] == "*" or ":" in node[1]):
                 other.add(path)
         for child in node[4]:
-            visit(child, path, inside, aside)
+            visit(child, path, inside, aside, around)
 
-    visit(wrapper, "", False, False)
-    return {"content": sorted(content), "other": sorted(other)}
+    visit(wrapper, "", False, False, False)
+    return {"content": sorted(content), "wrapped": sorted(wrapped), "other": sorted(other)}
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -260,9 +275,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 def main_text(page: str | None, places: dict[str, frozenset[str]]) -> str:
     """The page's article: its blocks in the content places, joined by empty lines. A page with
-    no text there gives its other places, or all text outside boilerplate if it has none."""
+    no text there gives its wrapped or else its other places, or all text outside boilerplate if it has none."""
     blocks = [("/#/" + "/".join(path) if path else "/#", text) for path, text in page_blocks(page)]
-    for kind in ("content", "other"):
+    for kind in ("content", "wrapped", "other"):
         if chosen := [text for path, text in blocks if path in places[kind]]:
             return "\n\n".join(chosen)
     return "\n\n".join(text for path, text in blocks if "!" not in path and "/header" not in path)

@@ -73,6 +73,20 @@ def test_wrappers_find_the_article(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("no tags < here", 14), 4: ("4\n\ntext 4", 9), 5: ("5\n\ntext 5", 9)}
 
 
+def test_layout_classes_and_lone_pages_keep_their_text(spark):
+    lone = "<body><div><h1>Title</h1><p>one</p><p>two</p></div></body>"
+    menu = "<body><div><h2>Site</h2><p>text {0}</p></div></body>"
+    rows = [(1, "http://a.example/1", "<body class='has-sidebar'><article><p>one</p></article></body>"),
+            (2, "http://b.example/1", "<div class='with-sidebar'><article><p>two</p><div class=share>x</div></article><aside>y</aside></div>"),
+            (3, "http://c.example/1", lone), (4, "http://d.example/1", lone), (5, "http://d.example/2", lone),
+            *[(i, "http://e.example/x", menu.format(i)) for i in (6, 7)],
+            (8, "http://f.example/1", "<div><p>post</p></div><div id=comments><article class=comment-body><p>first!</p></article></div>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in wrappers.extract(pages, ["page_id", "url"]).collect()}
+    title = "Title\n\none\n\ntwo"
+    assert found == {1: "one", 2: "two", 3: title, 4: title, 5: title, 6: "text 6", 7: "text 7", 8: "post"}
+
+
 def test_wrapper_has_repeated_and_optional_parts():
     a = wrappers.page_wrapper("<div><h2>a</h2><p>b</p><h2>c</h2><p>d</p></div>")
     b = wrappers.page_wrapper("<div><h2>a</h2><p>b</p></div><ul><li>x</li></ul>")
