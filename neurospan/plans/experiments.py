@@ -321,7 +321,7 @@ def evaluate_grid(spark: SparkSession, data_dir: str, dataset: str = DEFAULT_DAT
     space = _space(spark, data_dir, space_id)
     cands = _candidates(_grid_rows(spark, data_dir, space_id), seed, dataset, space, "grid")
     split = split_examples(spark, data_dir, dataset)
-    results = train(search_rows(split, dataset), cands, regression_config(), spread="candidates")
+    results = train(search_rows(split, dataset), cands, regression_config(), spread="rows")
     frame = results_frame(spark, results).cache()
     per_arch, _ = stage_winners(frame)
     append_winners(spark, data_dir, per_arch, dataset, space_id)
@@ -355,13 +355,13 @@ def search_stages(spark, data_dir, seeds, dataset, space_id, split=None):
     prepared = search_rows(split, dataset)
     grid = _grid_rows(spark, data_dir, space_id)
     coarse = [c for s in seeds for c in _candidates(grid, s, dataset, space, "coarse")]
-    coarse_res = results_frame(spark, train(prepared, coarse, regression_config(), spread="candidates")).cache()
+    coarse_res = results_frame(spark, train(prepared, coarse, regression_config(), spread="rows")).cache()
     per_arch, overall = stage_winners(coarse_res)
     append_winners(spark, data_dir, per_arch, dataset, space_id)
     refined_grid = _refined_grid(spark, overall)
     refined = [c for s, rows in refined_grid.items()
                for c in _candidates(rows, s, dataset, space, "refined")]
-    refined_res = results_frame(spark, train(prepared, refined, regression_config(), spread="candidates")).cache()
+    refined_res = results_frame(spark, train(prepared, refined, regression_config(), spread="rows")).cache()
     per_arch_r, overall_r = stage_winners(refined_res)
     append_winners(spark, data_dir, per_arch_r, dataset, space_id)
     winners = {int(r["seed"]): r for r in overall_r.collect()}
@@ -481,7 +481,7 @@ def run_trials(spark: SparkSession, data_dir: str, seeds, dataset: str = DEFAULT
             cands += refit_candidates(s, dataset, tuple(w["widths"]), tuple(w["activations"]),
                                       w["eta"], w["decay"], w["momentum"], 2 * space.max_epochs,
                                       space.tolerance, space.weight_range)
-        results = train(refit_rows(split), cands, regression_config(), spread="candidates") if cands else []
+        results = train(refit_rows(split), cands, regression_config(), spread="rows") if cands else []
     finally:
         split.unpersist()
     by_seed: dict[int, dict] = {}

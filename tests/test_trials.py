@@ -6,6 +6,7 @@ import math
 import tempfile
 
 from neurospan.context import WAREHOUSE_CONF, table_path
+from neurospan.operators import training
 from neurospan.plans import experiments
 from neurospan.plans.experiments import SEEDS_PER_WAVE_CONF
 
@@ -52,3 +53,13 @@ def test_waves_store_results_and_a_rerun_retrains_nothing(spark, small_dir):
         assert spark.read.parquet(stored).count() == n_stored
     finally:
         _restore(spark, old)
+
+
+def test_searches_need_no_room_for_all_rows_in_a_task(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(training, "BROADCAST_MAX_BYTES", 0)
+    old = _with_conf(spark, {WAREHOUSE_CONF: tempfile.mkdtemp(prefix="grid-")})
+    try:
+        rows = experiments.evaluate_grid(spark, small_dir).collect()
+        assert rows and all(r["training_error"] is not None for r in rows if r["status"] == "ok")
+    finally:
+        _restore(spark, old)
