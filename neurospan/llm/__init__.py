@@ -13,4 +13,7 @@ toxicity         weighted finite-state pattern grammar over clauses
 near_duplicates  n-gram Jaccard join by a MinHash LSH forest
 contamination    benchmark passages found by spaced seeds
 repeats          repeated byte strings removed by suffix arrays
+manifest         Merkle tree of a dataset, with a proof for every row
+passages         repeated word passages removed by difference-cover anchors
+hard_negatives   hard negatives for contrastive training by summaries of vector segments
 """
