@@ -10,7 +10,7 @@ cover positions in both documents: an anchor. Only anchors are compared first, o
 words. Then the windows around anchors that several documents have are compared themselves.
 
 A task asks about an anchor or a window once for all of its documents that have it. So one that
-very many documents share doesn't gather in one place. Windows are compared by 128-bit hashes.
+very many documents share doesn't gather in one place. Windows are compared by 96-bit hashes.
 """
 
 from __future__ import annotations
@@ -93,8 +93,9 @@ def _asked(docs: np.ndarray, keys: np.ndarray, earlier: bool) -> Iterator[pa.Rec
         most = docs[np.append(first[1:], len(docs)) - 1] if len(first) else docs
         known = np.repeat(most, sizes) > least
     signed = keys.view(np.int64)
+    more = signed[first, 1] if keys.shape[1] > 1 else np.zeros(len(first))
     yield pa.record_batch({
-        "key": signed[first, 0], "more": signed[first, -1], "doc_id": docs[first],
+        "key": signed[first, 0], "more": more.astype(np.int32), "doc_id": docs[first],
         "known": pa.nulls(len(first), pa.list_(pa.int64())),
     })
     order = np.argsort(docs[known], kind="stable")
@@ -102,7 +103,7 @@ def _asked(docs: np.ndarray, keys: np.ndarray, earlier: bool) -> Iterator[pa.Rec
     names, starts = np.unique(owners, return_index=True)
     ends = np.append(starts, len(found)).astype(np.int32)
     yield pa.record_batch({
-        "key": names, "more": np.zeros(len(names), np.int64), "doc_id": names, "known": pa.ListArray.from_arrays(ends, found),
+        "key": names, "more": np.zeros(len(names), np.int32), "doc_id": names, "known": pa.ListArray.from_arrays(ends, found),
     })
 
 
@@ -121,12 +122,14 @@ def _found_elsewhere(docs: DataFrame, keys_of: Callable[[dict], np.ndarray], ear
             if ids:
                 yield from _asked(np.concatenate(ids), np.concatenate(keys), earlier)
 
-    rows = docs.mapInArrow(ask, "key long, more long, doc_id long, known array<long>")
-    same = Window.partitionBy("key", "more", F.col("known").isNull())
-    other = F.col("doc_id") > F.col("least") if earlier else F.col("most") > F.col("least")
+    rows = docs.mapInArrow(ask, "key long, more int, doc_id long, known array<long>").withColumn("asked", F.isnull("known"))
+    same = Window.partitionBy("key", "more", "asked")
+    other = F.col("doc_id") != F.col("least")
+    if not earlier:
+        other = other | (F.col("most") != F.col("least"))
     return (
-        rows.withColumn("least", F.min("doc_id").over(same)).withColumn("most", F.max("doc_id").over(same))
-        .where(F.col("known").isNotNull() | other)
+        rows.select("*", F.min("doc_id").over(same).alias("least"), F.max("doc_id").over(same).alias("most"))
+        .where(~F.col("asked") | other)
         .groupBy("doc_id").agg(F.flatten(F.collect_list(F.coalesce("known", F.array("key")))).alias("found"))
     )
 
