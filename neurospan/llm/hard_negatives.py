@@ -47,21 +47,35 @@ class Shard:
         self.norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
         self.summaries = [summarize(vectors.astype(np.float64), s) for s in SEGMENTS]
 
-    def best_between(self, anchor: "Shard", k: int, low: float, high: float, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of the ``k`` vectors ``among`` the given rows with the highest inner
-        product with ``anchor`` from ``low`` to ``high``, best first, ties to the smaller id."""
+    def best_between(
+        self, anchor: "Shard", k: int, limits: list[tuple[float, float]], among: np.ndarray
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each pair of limits, rows and scores of the ``k`` vectors ``among`` the given rows with
+        the highest inner product with ``anchor`` within them, best first, ties to the smaller id."""
         for (means, spreads), (mean, spread) in zip(self.summaries, anchor.summaries):
-            middle = means[among] @ mean[0]
-            reach = spreads[among] @ spread[0] + 1e-9 * (1 + self.norms[among] * anchor.norms[0])
+            middle = _products(means, mean[0], among)
+            reach = _products(spreads, spread[0], among) + 1e-9 * (1 + self.norms[among] * anchor.norms[0])
             upper, lower = middle + reach, middle - reach
-            sure = lower[(lower >= low) & (upper <= high)]
-            floor = np.partition(sure, -k)[-k] if len(sure) >= k else low
-            among = among[(upper >= floor) & (lower <= high)]
-        scores = self.vectors[among] @ anchor.vectors[0]
-        fits = (scores >= low) & (scores <= high)
-        among, scores = among[fits], scores[fits]
-        order = np.lexsort((self.ids[among], -scores))[:k]
-        return among[order], scores[order]
+            open_ = np.zeros(len(among), dtype=bool)
+            for low, high in limits:
+                sure = lower[(lower >= low) & (upper <= high)]
+                floor = np.partition(sure, -k)[-k] if len(sure) >= k else low
+                open_ |= (upper >= floor) & (lower <= high)
+            among = among[open_]
+        scores = _products(self.vectors, anchor.vectors[0], among)
+        found = []
+        for low, high in limits:
+            fits = np.flatnonzero((scores >= low) & (scores <= high))
+            if len(fits) > k:  # ties with the last one stay, for their ids to decide
+                fits = fits[scores[fits] >= np.partition(scores[fits], -k)[-k]]
+            fits = fits[np.lexsort((self.ids[among[fits]], -scores[fits]))[:k]]
+            found.append((among[fits], scores[fits]))
+        return found
+
+
+def _products(matrix: np.ndarray, vector: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Inner products of the given rows; copying most rows would take longer than using all."""
+    return matrix[rows] @ vector if 4 * len(rows) < len(matrix) else (matrix @ vector)[rows]
 
 
 def _matrix(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -105,11 +119,10 @@ def _best(
                 anchor = Shard(np.array([own]), np.array([label]), vector[None])
                 alike = shard.labels == label
                 among = np.flatnonzero(alike & (shard.ids != own) if same_label else ~alike)
-                for positive in positives:
-                    low, high = -np.inf, np.inf
-                    if not same_label:
-                        low, high = -(-shares[0] * positive["score"] // 100), shares[1] * positive["score"] // 100
-                    at, scores = shard.best_between(anchor, k, low, high, among)
+                limits = [(-np.inf, np.inf)] if same_label else [
+                    (-(-shares[0] * p["score"] // 100), shares[1] * p["score"] // 100) for p in positives
+                ]
+                for positive, (at, scores) in zip(positives, shard.best_between(anchor, k, limits, among)):
                     found += [(own, positive["vec_id"], positive["score"], int(shard.ids[i]), int(s)) for i, s in zip(at, scores)]
         return pa.table([pa.array(c, pa.int64()) for c in list(zip(*found)) or [[]] * 5], names=names)
 
