@@ -8,31 +8,14 @@ rate x decay x momentum x row group) on one prepared table with columns
     fit   boolean  whether the row is in the gradient (and in the scaler fit)
     x, y  array<double>
 
-One epoch is one Spark job: a ``mapInArrow`` scan of the persisted rows in which
-each task standardizes its Arrow batches with the group's scaler, runs the
-forward pass of every live candidate at its weights W (metrics in target units)
-and at its look-ahead point W + momentum * V (gradient), and emits one
-parameter-sized partial sum per candidate bucket. Candidates with the same group
-and architecture form a bucket and are evaluated together as stacked tensors, so
-the number of jobs follows the epoch count, not epochs x candidates. Partial sums
-are chunked; when the scan has many partitions they are summed by a shuffle keyed
-by ``(bucket, chunk)`` before the driver sees them, so the driver only ever
-receives one vector per bucket. Rows never leave their partition.
-
-One epoch, for every live candidate:
-
-1. record MSE, MEE and accuracy per role at W, in target units;
-2. from the second record on, stop if the relative change of the fit-row MSE is
-   below the tolerance (percent, 0 = off, a previous MSE of 0 never stops), or
-   if the MSE exceeds the divergence limit or is not finite; stop after recording
-   the last epoch;
-3. otherwise D = decay * W; W' = W + momentum * V; G = sum over fit rows of the
-   descent direction of half the squared error at W', in standardized units;
-   S = eta * G (divided by the number of fit rows for the mean gradient);
-   W = W' + S - D; V = momentum * V + S.
-
-V starts at zero. Only a stopped candidate's weights are final; stopped candidates
-leave the scan.
+If a group's rows fit in one task, its candidates are dealt out to tasks, each task gets the rows
+of its candidates, and there it trains them to the end (``operators.fitting``). So one Spark job
+trains all of them, whatever the number of epochs, and a lost task is simply run again.
+
+For larger groups, each epoch is a Spark job of its own over the persisted rows, for all
+candidates at once: each task sums up its rows' parts of the gradients, a shuffle adds these up
+if there are many tasks, and the driver makes the step. An epoch over so many rows takes far
+longer than starting a job. Both ways give the same results up to summation order.
 """
 
 from __future__ import annotations
@@ -41,7 +24,6 @@ import math
 import pickle
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -53,18 +35,21 @@ from pyspark.sql import types as T
 
 from neurospan.context import checkpoint_dir
 from neurospan.functions import activations as acts
-from neurospan.functions.weights import initial_layers, n_params
+from neurospan.functions.weights import n_params
 from neurospan.operators.arrow import list_column_to_matrix
-from neurospan.operators.features import fit_scaler, valid_vector
-from neurospan.operators.network import Network, Scaler
+from neurospan.operators.features import bounded_broadcast, fit_scaler, valid_vector
+from neurospan.operators.fitting import (
+    Candidate, FitResult, History, TrainConfig, TrainingRows, fit_network, stop_reason,
+)
+from neurospan.operators.network import Scaler
 
 CHUNK_VALUES = 1 << 17          # values per partial-sum chunk (1 MiB)
 DIRECT_REDUCE_PARTITIONS = 64    # above this many scan tasks, sum partials with a shuffle
 TENSOR_BUDGET = 4_000_000        # elements per candidates x rows x units intermediate
 WORK_PER_TASK = 2e7              # multiply-adds per task and epoch when sizing the scan
 ROWS_PER_TASK = 1_000_000        # rows per task for large tables
-SPREADS = ("rows", "candidates")
-BROADCAST_MAX_BYTES = 64 << 20   # largest training set that can be sent to every task
+SPREADS = ("candidates", "epochs")
+TASK_ROWS = 1 << 21              # rows of a group that one task can train on alone
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -75,55 +60,6 @@ PARTIAL_SCHEMA = T.StructType(
 )
 
 
-@dataclass
-class Candidate:
-    model_id: str
-    group: str
-    seed: int
-    widths: tuple[int, ...]
-    activations: tuple[str, ...]
-    eta: float
-    decay: float
-    momentum: float
-    max_epochs: int
-    tolerance: float = 0.0
-    weight_range: float = 0.7
-    init: list[np.ndarray] | None = None
-    meta: dict = field(default_factory=dict)
-
-
-@dataclass
-class TrainConfig:
-    n_inputs: int
-    n_outputs: int
-    roles: tuple[str, ...]
-    standardize: bool = True
-    mean_gradient: bool = True
-    divergence_limit: float = 1e4
-    threshold: float = 0.5
-
-
-@dataclass
-class FitResult:
-    candidate: Candidate
-    initial: list[np.ndarray]
-    layers: list[np.ndarray]
-    scaler: Scaler | None
-    epochs: int
-    status: str
-    # history[e][role] = (n, mse, mee, accuracy); role "fit" covers all fit rows
-    history: list[dict[str, tuple[float, float, float, float]]]
-    velocity: list[np.ndarray] | None = None
-
-    def network(self) -> Network:
-        c = self.candidate
-        return Network(len(self.layers[0][0]) - 1, tuple(c.widths), tuple(c.activations),
-                       self.layers, self.scaler, c.model_id)
-
-    def last(self, role: str) -> tuple[float, float, float, float]:
-        return self.history[-1][role]
-
-
 # ------------------------------------------------------------------ NumPy kernel
 
 
@@ -346,58 +282,66 @@ def train(
     candidates: Sequence[Candidate],
     cfg: TrainConfig,
     scalers: dict[str, Scaler] | None = None,
-    spread: str = "rows",
+    spread: str | None = None,
 ) -> list[FitResult]:
     """Train all candidates on ``prepared``; returns one result per candidate, in order.
 
-    ``spread`` says what the tasks share out. With ``"rows"``, each epoch is one pass over the
-    distributed rows for all candidates, at any size. With ``"candidates"``, the rows are sent
-    to every task and each task trains whole candidates, which suits searches over many
-    candidates; it is an error if the rows take more than ``BROADCAST_MAX_BYTES``.
+    ``spread`` says whether each of ``"candidates"`` is trained in one task, or each of the
+    ``"epochs"`` is a job that shares out the rows. By default, the number of rows of a group
+    decides. Results are the same up to summation order.
     """
-    if spread not in SPREADS:
+    if spread not in (None, *SPREADS):
         raise ValueError(f"spread must be one of {SPREADS}")
     if not candidates:
         return []
-    spark = prepared.sparkSession
-    # counts, scaler and the training path all read the prepared rows: keep them
+    # counts, scaler and training all read the prepared rows: keep them
     # (memory, then local disk) so the work that prepares them runs once
     data = prepared.select("group", "role", "fit", "x", "y").persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        return _train_prepared(spark, data, candidates, cfg, scalers, spread)
+        return _train_prepared(data, candidates, cfg, scalers, spread)
     finally:
         data.unpersist()
 
 
-def _train_prepared(spark, data, candidates, cfg, scalers, spread):
+def _train_prepared(data, candidates, cfg, scalers, spread):
     """Counts, scaler and training over persisted rows."""
-    counts = {
-        (r["group"], r["fit"]): r["n"]
-        for r in data.groupBy("group", "fit").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
+    counts, fit_groups = defaultdict(int), set()
+    for r in data.groupBy("group", "fit").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts[r["group"]] += r["n"]
+        if r["fit"]:
+            fit_groups.add(r["group"])
     for c in candidates:
-        if counts.get((c.group, True), 0) == 0:
+        if c.group not in fit_groups:
             raise ValueError(f"candidate {c.model_id}: group {c.group!r} has no fit rows")
-    if cfg.standardize and scalers is None:
-        scalers = {
-            r["group"]: Scaler.from_row(r)
-            for r in fit_scaler(_trainable(data, cfg), ["group"], cfg.n_inputs,
-                                cfg.n_outputs, "x", "y").collect()
-        }
     if not cfg.standardize:
         scalers = {}
+    elif scalers is None:
+        scalers = _fitted_scalers(data, cfg)
+    ways = defaultdict(list)
+    for i, c in enumerate(candidates):
+        ways[spread or ("candidates" if counts[c.group] <= TASK_ROWS else "epochs")].append(i)
+    results = {}
+    for way, chosen in ways.items():
+        fit = _train_in_tasks if way == "candidates" else _train_by_epochs
+        results.update(zip(chosen, fit(data, [candidates[i] for i in chosen], cfg, scalers, counts)))
+    return [results[i] for i in range(len(candidates))]
+
+
+def _fitted_scalers(data: DataFrame, cfg: TrainConfig) -> dict[str, Scaler]:
+    """A scaler for each group, from the rows it trains on."""
+    fitted = fit_scaler(_trainable(data, cfg), ["group"], cfg.n_inputs, cfg.n_outputs, "x", "y")
+    return {r["group"]: Scaler.from_row(r) for r in fitted.collect()}
+
+
+def _train_by_epochs(data, candidates, cfg, scalers, counts) -> list[FitResult]:
+    """One Spark job for each epoch."""
     rows = sum(counts.values())
-    if spread == "candidates":
-        size = rows * (cfg.n_inputs + cfg.n_outputs + 4) * 8
-        if size > BROADCAST_MAX_BYTES:
-            raise ValueError(f"{rows} rows are too many to send to every task; use spread='rows'")
-        return _train_in_tasks(data, list(candidates), cfg, scalers)
     work = rows * sum(3 * n_params(cfg.n_inputs, c.widths) for c in candidates)
-    parts = _scan_partitions(rows, work, spark.sparkContext.defaultParallelism)
+    parts = _scan_partitions(rows, work, data.sparkSession.sparkContext.defaultParallelism)
     cached = materialize(data, parts)
     try:
-        return _train_loop(_distributed_scan(cached, parts), list(candidates), cfg, scalers)
+        return _train_loop(_distributed_scan(cached, parts), candidates, cfg, scalers)
     finally:
         cached.unpersist()
 
@@ -431,78 +375,68 @@ def _distributed_scan(cached: DataFrame, parts: int):
     return scan
 
 
-def _local_scan(batches):
-    """Scan of rows held by the task itself (the in-task path)."""
+RESULT_SCHEMA = "idx int, result binary"
 
-    def scan(payload):
-        sums = {}
-        for out in _epoch_kernel(payload)(iter(batches)):
-            _sum_rows(zip(out.column(0).to_pylist(), out.column(1).to_pylist(),
-                          out.column(2).to_pylist()), sums)
-        return sums
-
-    return scan
 
-
-RESULT_BLOB_SCHEMA = T.StructType([
-    T.StructField("idx", T.IntegerType(), False),
-    T.StructField("result", T.BinaryType(), False),
-])
+def _dealt_candidates(candidates: Sequence[Candidate], cfg: TrainConfig, counts: dict[str, int],
+                      parallelism: int) -> list[list[int]]:
+    """Indexes of the candidates of each task: runs of about equal work, so that few tasks need
+    the same rows."""
+    order = sorted(range(len(candidates)), key=lambda i: (candidates[i].group, candidates[i].widths))
+    work = np.cumsum([
+        (counts[candidates[i].group] + 100) * n_params(cfg.n_inputs, candidates[i].widths)
+        * (candidates[i].max_epochs + 1.0) for i in order
+    ])
+    n_tasks = min(len(candidates), parallelism * 4)
+    cuts = np.searchsorted(work, work[-1] * np.arange(1, n_tasks) / n_tasks, side="right")
+    return [[order[i] for i in run] for run in np.split(np.arange(len(order)), cuts) if len(run)]
 
 
 def _train_in_tasks(data: DataFrame, candidates: list[Candidate], cfg: TrainConfig,
-                    scalers) -> list[FitResult]:
-    """Broadcast the rows and train each candidate's epochs in one task.
-
-    The caller has checked that the prepared rows fit in ``BROADCAST_MAX_BYTES``, so
-    the broadcast has a known bound. Candidates are spread over tasks in contiguous
-    runs of the same architecture (so that they still stack), and each task runs the
-    whole epoch loop locally: one Spark job for the training instead of one per epoch.
-    Results equal those of the data-parallel path up to summation order. A lost task
-    is retried by Spark from the broadcast; nothing depends on executor state.
-    """
+                    scalers: dict[str, Scaler], counts: dict[str, int]) -> list[FitResult]:
+    """One Spark job, in which each task trains its own candidates on all of their rows."""
     spark = data.sparkSession
-    sink = pa.BufferOutputStream()
-    table = data.toArrow()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    rows_bc = spark.sparkContext.broadcast(sink.getvalue().to_pybytes())
-    order = sorted(range(len(candidates)),
-                   key=lambda i: (candidates[i].group, candidates[i].widths,
-                                  candidates[i].activations))
-    n_tasks = max(1, min(len(candidates), spark.sparkContext.defaultParallelism * 4))
-    # contiguous runs of about equal work (parameters x epochs), not equal counts
-    work = np.cumsum([n_params(cfg.n_inputs, candidates[i].widths)
-                      * max(1, candidates[i].max_epochs) for i in order], dtype=np.float64)
-    cuts = np.searchsorted(work, work[-1] * np.arange(1, n_tasks) / n_tasks, side="right")
-    bounds = [0, *[int(c) for c in cuts], len(order)]
-    per_task = [order[bounds[t]:bounds[t + 1]] for t in range(n_tasks)]
-    cands_bc = spark.sparkContext.broadcast(candidates)
+    dealt = _dealt_candidates(candidates, cfg, counts, spark.sparkContext.defaultParallelism)
+    places = {(candidates[i].group, task) for task, run in enumerate(dealt) for i in run}
+    needed = spark.createDataFrame(sorted(places), "group string, task int")
+    custom = acts.custom_pairs({n for c in candidates for n in c.activations})
+    role_index = {role: i for i, role in enumerate(cfg.roles)}
+    pool = spark.sparkContext.broadcast(candidates)
 
     def kernel(batches):
-        mine = []
+        for name, pair in custom.items():
+            acts._CUSTOM.setdefault(name, pair)
+        held, mine = defaultdict(list), []
         for batch in batches:
-            mine += [i for t in batch.column("id").to_pylist() for i in per_task[t]]
-        if not mine:
-            return
-        # one batch, since every epoch pays for each batch again
-        local = pa.ipc.open_stream(rows_bc.value).read_all().combine_chunks().to_batches()
-        pool = cands_bc.value
-        results = _train_loop(_local_scan(local), [pool[i] for i in mine], cfg, scalers)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(mine, pa.int32()),
-             pa.array([pickle.dumps(r) for r in results], pa.binary())],
-            names=["idx", "result"],
-        )
+            if not batch.num_rows:
+                continue
+            mine = dealt[batch["task"][0].as_py()]
+            x, valid_x = list_column_to_matrix(batch["x"], cfg.n_inputs)
+            y, valid_y = list_column_to_matrix(batch["y"], cfg.n_outputs)
+            roles = np.array([role_index.get(r, -1) for r in batch["role"].to_pylist()])
+            fit = batch["fit"].to_numpy(zero_copy_only=False).astype(bool)
+            groups = batch["group"].to_numpy(zero_copy_only=False)
+            for group in set(groups):
+                own = (groups == group) & valid_x & valid_y
+                held[group].append((x[own], y[own], roles[own], fit[own]))
+        prepared = {}
+        for i in mine:
+            candidate = pool.value[i]
+            group = candidate.group
+            if group not in prepared:
+                parts = [np.concatenate(p) for p in zip(*held.pop(group))]
+                prepared = {group: TrainingRows(*parts, scalers.get(group), cfg)}
+            result = pickle.dumps(fit_network(candidate, prepared[group]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([i], pa.int32()), pa.array([result], pa.binary())], names=["idx", "result"])
 
     try:
-        out = (spark.range(n_tasks, numPartitions=n_tasks)
-               .mapInArrow(kernel, RESULT_BLOB_SCHEMA).collect())
+        rows = data.join(bounded_broadcast(needed), "group").repartitionById(len(dealt), "task")
+        out = rows.mapInArrow(kernel, RESULT_SCHEMA).collect()
     finally:
-        rows_bc.unpersist()
-        cands_bc.unpersist()
-    by_idx = {r["idx"]: pickle.loads(r["result"]) for r in out}
-    return [by_idx[i] for i in range(len(candidates))]
+        pool.unpersist()
+    by_index = {r["idx"]: pickle.loads(r["result"]) for r in out}
+    return [by_index[i] for i in range(len(candidates))]
 
 
 def _train_loop(scan, candidates, cfg, scalers):
@@ -515,9 +449,7 @@ def _train_loop(scan, candidates, cfg, scalers):
     buckets = {}
     for b_id, ((group, widths, names), members) in enumerate(keyed.items()):
         inits = [
-            m.init if m.init is not None
-            else initial_layers(m.seed, widths, cfg.n_inputs, m.weight_range)
-            for m in members
+            m.initial(cfg.n_inputs) for m in members
         ]
         buckets[b_id] = _Bucket(b_id, group, widths, names, members, inits)
     sc_payload = {
@@ -574,21 +506,16 @@ def _train_loop(scan, candidates, cfg, scalers):
                     else:
                         rec[rname] = (0.0, float("nan"), float("nan"), float("nan"))
                 b.history[k].append(rec)
-                cur = rec["fit"][1]
-                if epoch >= 1:
-                    prev = b.history[k][-2]["fit"][1]
-                    if not math.isfinite(cur) or cur > cfg.divergence_limit:
-                        statuses[k] = "diverged"
-                    elif (m.tolerance > 0 and prev != 0 and math.isfinite(prev)
-                          and abs((prev - cur) / prev) * 100.0 < m.tolerance):
-                        statuses[k] = "converged"
-                if statuses[k] is None and epoch >= m.max_epochs:
-                    statuses[k] = "finished"
+                previous = b.history[k][-2]["fit"][1] if epoch else None
+                statuses[k] = stop_reason(epoch, previous, rec["fit"][1], m, cfg)
                 if statuses[k] is not None:
                     keep[k] = False
                     results[m.model_id] = FitResult(
                         m, b.inits[k], [w[k].copy() for w in b.w], scalers.get(m.group),
-                        epoch, statuses[k], b.history[k], [v[k].copy() for v in b.v],
+                        epoch, statuses[k],
+                        History(cfg.roles, np.array([
+                            list(r.values()) for r in b.history[k][0 if cfg.keep_curves else -1:]])),
+                        [v[k].copy() for v in b.v],
                     )
             if keep.any() and grads:
                 n_fit = n_by_role[-1]
@@ -619,7 +546,7 @@ def curves_frame(spark, results: Sequence[FitResult], roles: Sequence[str]) -> D
     """Long table ``model_id, epoch, split, n, mse, mee, accuracy`` of all histories."""
     rows = []
     for res in results:
-        for e, rec in enumerate(res.history):
+        for e, rec in enumerate(map(res.history.__getitem__, range(len(res.history)))):
             for role in roles:
                 n, mse, mee, accu = rec[role]
                 rows.append((res.candidate.model_id, e, role, int(n), _f(mse), _f(mee), _f(accu)))
@@ -676,18 +603,13 @@ def summed_gradients(prepared: DataFrame, candidates: Sequence[Candidate], cfg:
 
 def _summed_gradients_of(data, candidates, cfg, scalers):
     if cfg.standardize and scalers is None:
-        scalers = {
-            r["group"]: Scaler.from_row(r)
-            for r in fit_scaler(_trainable(data, cfg), ["group"], cfg.n_inputs,
-                                cfg.n_outputs, "x", "y").collect()
-        }
+        scalers = _fitted_scalers(data, cfg)
     scalers = scalers if cfg.standardize else {}
     roles = {r: i for i, r in enumerate(cfg.roles)}
     n_roles = len(roles) + 1
     payload_buckets, inits = {}, {}
     for b_id, c in enumerate(candidates):
-        init = c.init if c.init is not None else initial_layers(
-            c.seed, c.widths, cfg.n_inputs, c.weight_range)
+        init = c.initial(cfg.n_inputs)
         inits[b_id] = init
         payload_buckets[b_id] = {"group": c.group, "acts": tuple(c.activations),
                                  "w": [w[None] for w in init], "w_look": None, "grad": True}

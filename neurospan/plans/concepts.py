@@ -134,7 +134,7 @@ def classification_trial(spark: SparkSession, data_dir: str, seed: int = 1,
         cfg = TrainConfig(n_inputs, 1, ("train", "test"), standardize=False,
                           mean_gradient=True, divergence_limit=float("inf"))
         results.extend(train(prepared.filter(F.col("group").isin(*[str(c) for c in group])),
-                             cands, cfg, spread="rows"))
+                             cands, cfg))
     save_models(
         spark,
         table_path(spark, data_dir, "registry"),

@@ -1,9 +1,8 @@
 """Training jobs: gradients, single fits, grids, coarse-to-fine searches and trials.
 
 Rows come from the curated labelled rows of one dataset, split 50/25/25 by row
-order. Every job trains through ``operators.training.train``, where one Spark job
-per epoch serves every candidate at once: a whole search stage, or the same stage
-for many seeds, shares each scan of the rows.
+order. Every job trains through ``operators.training.train``, where one call serves
+all candidates at once: a whole search stage, or the same stage for many seeds.
 """
 
 from __future__ import annotations
@@ -59,9 +58,9 @@ def search_rows(split_df: DataFrame, group: str) -> DataFrame:
     return prepared_rows(split_df.filter(F.col("split") != feat.TEST), group)
 
 
-def regression_config(standardize: bool = True, limit: float = 1e4) -> TrainConfig:
+def regression_config(limit: float = 1e4, keep_curves: bool = True) -> TrainConfig:
     return TrainConfig(N_FEATURES, N_TARGETS, ("train", "validation", "test"),
-                       standardize=standardize, divergence_limit=limit)
+                       divergence_limit=limit, keep_curves=keep_curves)
 
 
 def _registry_dir(spark, data_dir):
@@ -321,7 +320,7 @@ def evaluate_grid(spark: SparkSession, data_dir: str, dataset: str = DEFAULT_DAT
     space = _space(spark, data_dir, space_id)
     cands = _candidates(_grid_rows(spark, data_dir, space_id), seed, dataset, space, "grid")
     split = split_examples(spark, data_dir, dataset)
-    results = train(search_rows(split, dataset), cands, regression_config(), spread="rows")
+    results = train(search_rows(split, dataset), cands, regression_config(keep_curves=False))
     frame = results_frame(spark, results).cache()
     per_arch, _ = stage_winners(frame)
     append_winners(spark, data_dir, per_arch, dataset, space_id)
@@ -355,13 +354,13 @@ def search_stages(spark, data_dir, seeds, dataset, space_id, split=None):
     prepared = search_rows(split, dataset)
     grid = _grid_rows(spark, data_dir, space_id)
     coarse = [c for s in seeds for c in _candidates(grid, s, dataset, space, "coarse")]
-    coarse_res = results_frame(spark, train(prepared, coarse, regression_config(), spread="rows")).cache()
+    coarse_res = results_frame(spark, train(prepared, coarse, regression_config(keep_curves=False))).cache()
     per_arch, overall = stage_winners(coarse_res)
     append_winners(spark, data_dir, per_arch, dataset, space_id)
     refined_grid = _refined_grid(spark, overall)
     refined = [c for s, rows in refined_grid.items()
                for c in _candidates(rows, s, dataset, space, "refined")]
-    refined_res = results_frame(spark, train(prepared, refined, regression_config(), spread="rows")).cache()
+    refined_res = results_frame(spark, train(prepared, refined, regression_config(keep_curves=False))).cache()
     per_arch_r, overall_r = stage_winners(refined_res)
     append_winners(spark, data_dir, per_arch_r, dataset, space_id)
     winners = {int(r["seed"]): r for r in overall_r.collect()}
@@ -481,7 +480,7 @@ def run_trials(spark: SparkSession, data_dir: str, seeds, dataset: str = DEFAULT
             cands += refit_candidates(s, dataset, tuple(w["widths"]), tuple(w["activations"]),
                                       w["eta"], w["decay"], w["momentum"], 2 * space.max_epochs,
                                       space.tolerance, space.weight_range)
-        results = train(refit_rows(split), cands, regression_config(), spread="rows") if cands else []
+        results = train(refit_rows(split), cands, regression_config(keep_curves=False)) if cands else []
     finally:
         split.unpersist()
     by_seed: dict[int, dict] = {}
@@ -531,14 +530,13 @@ def seeds_per_wave(spark: SparkSession) -> int:
     """Seeds trained together in one wave of ``multi_seed_trials``.
 
     A wave must offer enough candidates to keep every core busy, yet stay small
-    enough that a stop loses little finished work: by default half a seed per
-    core of the cluster, so a wave of a 27-combination, 3-architecture space has
-    about 40 candidates per core.
+    enough that a stop loses little finished work: by default one seed per core of the
+    cluster, so a wave of a 27-combination, 3-architecture space has 81 candidates per core.
     """
     conf = spark.conf.get(SEEDS_PER_WAVE_CONF, "")
     if conf:
         return max(1, int(conf))
-    return max(1, spark.sparkContext.defaultParallelism // 2)
+    return spark.sparkContext.defaultParallelism
 
 
 def _run_wave(spark, data_dir, wave, dataset, space_id):

@@ -82,17 +82,17 @@ def _candidates(epochs=6):
     return out
 
 
-def test_in_task_and_data_parallel_paths_agree(spark, prepared):
+def test_training_in_tasks_equals_a_job_for_each_epoch(spark, prepared):
     in_task = train(prepared, _candidates(), _config(), spread="candidates")
-    parallel = train(prepared, _candidates(), _config(), spread="rows")
-    for a, b in zip(in_task, parallel):
+    by_epoch = train(prepared, _candidates(), _config(), spread="epochs")
+    for a, b in zip(in_task, by_epoch):
         assert a.candidate.model_id == b.candidate.model_id
         assert a.epochs == b.epochs and a.status == b.status
         for wa, wb in zip(a.layers, b.layers):
             np.testing.assert_allclose(wa, wb, rtol=1e-9, atol=1e-12)
-        for ra, rb in zip(a.history, b.history):
-            for role in ("train", "validation", "fit"):
-                np.testing.assert_allclose(ra[role], rb[role], rtol=1e-9)
+        assert len(a.history) == len(b.history) == a.epochs + 1
+        for ra, rb in zip(a.history.values, b.history.values):
+            np.testing.assert_allclose(ra, rb, rtol=1e-9)
 
 
 def test_one_update_by_hand(spark, prepared):
