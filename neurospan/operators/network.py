@@ -47,6 +47,12 @@ class Scaler:
     def unscale_y(self, y: np.ndarray) -> np.ndarray:
         return y * self.y_std + self.y_mean
 
+    @staticmethod
+    def fitted(x: np.ndarray, y: np.ndarray) -> Scaler:
+        """Means and sample deviations of the rows; a deviation that is 0 or undefined becomes 1."""
+        deviations = [Scaler.safe(v.std(axis=0, ddof=1) if len(v) > 1 else np.ones(v.shape[1])) for v in (x, y)]
+        return Scaler(x.mean(axis=0), deviations[0], y.mean(axis=0), deviations[1])
+
     @staticmethod
     def from_row(row) -> Scaler:
         return Scaler(

@@ -49,7 +49,7 @@ TENSOR_BUDGET = 4_000_000        # elements per candidates x rows x units interm
 WORK_PER_TASK = 2e7              # multiply-adds per task and epoch when sizing the scan
 ROWS_PER_TASK = 1_000_000        # rows per task for large tables
 SPREADS = ("candidates", "epochs")
-TASK_ROWS = 1 << 21              # rows of a group that one task can train on alone
+TASK_ROWS = 1 << 20              # rows of a group that one task can train on alone
 
 PARTIAL_SCHEMA = T.StructType(
     [

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from neurospan.operators.network import Network, layers_from_rows, predict_keyed
 from neurospan.operators.training import Candidate, TrainConfig, train
 from neurospan.sources import concepts
 from neurospan.sources.registry import save_models
-from neurospan.sources.sinks import overwrite_partitions, with_markers, without_markers
+from neurospan.sources.sinks import append_new, overwrite_partitions, with_markers, without_markers
 
 CLASSIFIER_WIDTHS = (4, 1)
 CLASSIFIER_ACTIVATIONS = ("Relu", "Sigmoid")
@@ -151,6 +154,85 @@ def classification_trial(spark: SparkSession, data_dir: str, seed: int = 1,
     )
 
 
+#: Candidates of a classifier search, in order of preference.
+HIDDEN_WIDTHS, ETAS, DECAYS, MOMENTUMS = (4, 8), (0.1, 0.3, 0.5), (0.0, 0.0001, 0.001), (0.5, 0.7, 0.9)
+
+
+def _train_by_inputs(rows: DataFrame, candidates: list[Candidate], sizes: dict[int, int]) -> list:
+    """Train candidates of several concepts. Concepts whose lines miss a level have fewer inputs,
+    and one call of the trainer takes one number of inputs."""
+    results = []
+    for n_inputs in sorted({sizes[c.meta["concept"]] for c in candidates}):
+        own = [c for c in candidates if sizes[c.meta["concept"]] == n_inputs]
+        cfg = TrainConfig(n_inputs, 1, ("train", "validation", "test"), standardize=False, keep_curves=False)
+        results += train(rows.filter(F.col("group").isin(*{c.group for c in own})), own, cfg)
+    return results
+
+
+def search_classifiers(encoded: DataFrame, seed: int = 1, epochs: int = 500) -> tuple[list, list]:
+    """For each concept, the network that labels held-out training lines best, trained again on all
+    of its training lines.
+
+    ``encoded`` has ``line_id``, ``concept``, ``file_kind``, ``indicators`` and ``label``. The first
+    three quarters of a concept's training lines train, the rest validate. The highest validation
+    accuracy wins, ties go to the earlier candidate. Returns the best fit of each concept and hidden
+    width, and the refits; a concept without training or validation lines has none.
+    """
+    lines = feat.holdout_split(encoded.filter("file_kind = 'train'"), 0.75, 0.25, ["concept"], "line_id")
+    role = F.when(F.col("split") == feat.TRAIN, F.lit("train")).otherwise(F.lit("validation"))
+    group, y = F.col("concept").cast("string").alias("group"), F.array("label").alias("y")
+    rows = lines.select(group, role.alias("role"), (role == "train").alias("fit"), F.col("indicators").alias("x"), y)
+    found = lines.groupBy("concept").agg(
+        F.max(F.size("indicators")).alias("n"), F.countDistinct(role).alias("roles")).filter("roles = 2").collect()
+    sizes = {r["concept"]: r["n"] for r in found}
+    grid = list(itertools.product(HIDDEN_WIDTHS, ETAS, DECAYS, MOMENTUMS))
+    results = _train_by_inputs(rows, [
+        Candidate(f"search-c{c}-{i}", str(c), seed, (hidden, 1), CLASSIFIER_ACTIVATIONS, eta, decay, momentum, epochs,
+                  0.0, CLASSIFIER_RANGE, meta={"concept": c, "comb": i})
+        for c in sorted(sizes) for i, (hidden, eta, decay, momentum) in enumerate(grid)
+    ], sizes)
+    best: dict = {}
+    for r in sorted(results, key=lambda r: (-r.last("validation")[3], r.candidate.meta["comb"])):
+        best.setdefault((r.candidate.meta["concept"], r.candidate.widths[0]), r)
+    winners: dict = {}
+    for (concept, _), r in best.items():
+        winners.setdefault(concept, r)
+    refit = encoded.select(group, F.col("file_kind").alias("role"), (F.col("file_kind") == "train").alias("fit"),
+                           F.col("indicators").alias("x"), y)
+    refits = _train_by_inputs(refit, [
+        replace(r.candidate, model_id=f"refit-c{concept}",
+                meta={**r.candidate.meta, "validation_accuracy": r.last("validation")[3]})
+        for concept, r in sorted(winners.items())
+    ], sizes)
+    return list(best.values()), refits
+
+
+def classifier_search(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """For each concept, search network size, learning rate, decay and momentum for the highest
+    validation accuracy, then refit the winner and test it.
+
+    The best fit of each hidden width is appended to the search log, with the share of wrong labels
+    as its error.
+    """
+    best, refits = search_classifiers(encoded_lines(spark, data_dir), seed)
+    logged = [
+        (f"jobs/concept{c.meta['concept']}/seed{seed}/classifier", c.widths[0], "classifier", c.meta["comb"], c.eta,
+         c.decay, c.momentum, 1 - r.last("validation")[3], 1 - r.last("train")[3], seed, list(c.widths), list(c.activations))
+        for r in best for c in [r.candidate]
+    ]
+    log = spark.createDataFrame(
+        logged, "log_file string, line_no int, stage string, comb int, eta double, decay double, momentum double, "
+                "validation_error double, training_error double, seed long, widths array<int>, activations array<string>")
+    append_new(spark, log, table_path(spark, data_dir, "search_winners"), ["log_file", "line_no"], ["stage"])
+    rows = []
+    for r in refits:
+        c, (n_test, _, _, right) = r.candidate, r.last("test")
+        rows.append((c.meta["concept"], c.widths[0], c.eta, c.decay, c.momentum, c.meta["validation_accuracy"],
+                     right if n_test else None))
+    return spark.createDataFrame(rows, "concept int, hidden_width int, eta double, decay double, momentum double, "
+                                       "validation_accuracy double, test_accuracy double")
+
+
 def current_classifiers(models: DataFrame, layers: DataFrame) -> dict[int, tuple[Network, list]]:
     """Each concept's latest stored classifier, with the (feature, level) of its inputs.
 

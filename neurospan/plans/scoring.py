@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,14 +12,14 @@ from pyspark.sql import types as T
 
 from neurospan.context import read_table, table_path
 from neurospan.functions import activations as acts
-from neurospan.functions.columns import all_finite
+from neurospan.functions.columns import all_finite, is_finite, squared_distance
 from neurospan.operators import features as feat
 from neurospan.operators import metrics
-from neurospan.operators.network import Network, affine_expr, layer_outputs, predict_column
+from neurospan.operators.network import Network, affine_expr, layer_outputs, predict_column, predict_keyed
 from neurospan.operators.ordering import global_rank
-from neurospan.plans.curation import curated_rows
+from neurospan.plans.curation import curated_rows, split_rows
 from neurospan.sources import registry
-from neurospan.sources.labelled import FEATURES
+from neurospan.sources.labelled import FEATURES, TARGETS
 
 DEFAULT_SEED = 6
 DEFAULT_TAG = "retrained"
@@ -97,6 +99,61 @@ def score_unlabelled(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
                          F.lit(net.model_id).alias("model_id"), "pred")
 
 
+def error_of_each(examples: DataFrame, nets: list[Network]) -> DataFrame:
+    """``dataset`` and ``mee``: each network's mean Euclidean error on the dataset's examples.
+
+    All networks score a row while it is read, so the rows are passed over once.
+    """
+    scored = examples.select("dataset", "features", "target")
+    for i, net in enumerate(nets):
+        scored = predict_column(scored, net, out_col=f"p{i}")
+    errors = [F.avg(F.sqrt(squared_distance(F.col(f"p{i}"), F.col("target")))) for i in range(len(nets))]
+    return scored.groupBy("dataset").agg(F.array(*errors).alias("mee"))
+
+
+def score_by_best_seed(examples: DataFrame, rows: DataFrame, tested: dict[int, Network],
+                       final: dict[int, Network]) -> DataFrame:
+    """Score each dataset's ``rows`` with the final network of the seed whose tested network has the
+    lowest finite error on the dataset's ``examples``; ties go to the smaller seed.
+
+    Returns ``row_id``, ``dataset``, ``seed``, ``test_mee``, ``model_id`` and ``pred``. All but the
+    first two are null for datasets without a finite error.
+    """
+    seeds = sorted(tested.keys() & final.keys())
+    none = F.lit(None)
+    if not seeds:
+        return rows.select("row_id", "dataset", none.cast("long").alias("seed"), none.cast("double").alias("test_mee"),
+                           none.cast("string").alias("model_id"), none.cast("array<double>").alias("pred"))
+    errors = error_of_each(examples, [tested[s] for s in seeds])
+    order = [F.struct(F.get("mee", F.lit(i)).alias("test_mee"), F.lit(s).cast("long").alias("seed"),
+                      F.lit(final[s].model_id).alias("model_id")) for i, s in enumerate(seeds)]
+    best = F.array_min(F.filter(F.array(*order), lambda e: is_finite(e["test_mee"])))
+    winners = feat.bounded_broadcast(errors.select("dataset", best.alias("best")))
+    chosen = rows.join(winners, "dataset", "left").select(
+        "row_id", "dataset", "best.seed", "best.test_mee", "best.model_id", "features",
+        F.coalesce(F.col("best.seed").cast("string"), F.lit("")).alias("key"))
+    scored = predict_keyed(chosen, "key", {str(s): final[s] for s in seeds})
+    return scored.select("row_id", "dataset", "seed", "test_mee", "model_id", "pred")
+
+
+def score_with_best_seed(spark: SparkSession, data_dir: str, seeds: Sequence[int] = range(1, 7)) -> DataFrame:
+    """Test the stored models of several seeds on every dataset's test rows, and score its
+    unlabelled rows with the best seed's final model.
+
+    A seed takes part if its current models with and without the test rows in their training
+    (tags ``retrained`` and the empty one) are both valid and fit the tables' features and targets.
+    """
+    found = registry.load_networks(read_table(spark, data_dir, "model_registry"),
+                                   read_table(spark, data_dir, "model_layers"), seeds, ("", DEFAULT_TAG))
+    tested, final = (
+        {seed: net for (seed, of), net in found.items()
+         if of == tag and (net.n_inputs, net.n_outputs) == (len(FEATURES), len(TARGETS))}
+        for tag in ("", DEFAULT_TAG)
+    )
+    test = split_rows(spark, data_dir).where(F.col("split") == feat.TEST)
+    return score_by_best_seed(test, blind_examples(spark, data_dir), tested, final)
+
+
 def write_predictions(spark: SparkSession, data_dir: str, dataset: str = DEFAULT_DATASET,
                       seed: int = DEFAULT_SEED, tag: str = DEFAULT_TAG,
                       comments=("predictions of the stored model",),

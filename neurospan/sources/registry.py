@@ -174,6 +174,25 @@ def load_network(models: DataFrame, layers: DataFrame, seed: int | None = None,
     )
 
 
+def load_networks(models: DataFrame, layers: DataFrame, seeds, tags) -> dict[tuple[int, str], Network]:
+    """The current valid models of the given seeds and tags, by seed and tag.
+
+    Only these models' parameter-sized rows are collected.
+    """
+    asked = models.filter(F.col("seed").isin(list(seeds)) & F.col("tag").isin(list(tags)))
+    own = layers.join(F.broadcast(asked.select("model_id").distinct()), "model_id", "left_semi")
+    rows = current_valid_models(asked, own).filter("valid").collect()
+    weights: dict = {r["model_id"]: [] for r in rows}
+    for row in own.filter(F.col("model_id").isin(list(weights))).dropDuplicates(["model_id", "layer"]).collect():
+        weights[row["model_id"]].append(row)
+    return {
+        (r["seed"], r["tag"]): Network(
+            r["n_inputs"], tuple(r["widths"]), tuple(r["activations"]), layers_from_rows(weights[r["model_id"]]),
+            Scaler.from_row(r), r["model_id"], {"seed": r["seed"], "tag": r["tag"]})
+        for r in rows
+    }
+
+
 def model_rows(spark: SparkSession, entries) -> tuple[DataFrame, DataFrame]:
     """Registry rows for trained networks.
 
@@ -217,3 +236,18 @@ def with_tag_key(df: DataFrame) -> DataFrame:
 def read_registry(spark: SparkSession, registry_dir: str):
     """Stored models and layers, or None for a table that nothing was saved to."""
     return tuple(read_table_or_none(spark, f"{registry_dir}/{t}") for t in ("models", "layers"))
+
+
+def save_dataset_models(spark: SparkSession, registry_dir: str, models: DataFrame) -> None:
+    """Append one network per dataset, straight from the tasks that trained them.
+
+    ``models`` has ``dataset`` and any columns that describe its network. Each save is a version of
+    its own; the latest one of a dataset is current.
+    """
+    models.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(f"{registry_dir}/dataset_models")
+
+
+def current_dataset_models(spark: SparkSession, registry_dir: str) -> DataFrame:
+    """The current network of each dataset."""
+    stored = spark.read.parquet(f"{registry_dir}/dataset_models")
+    return stored.groupBy("dataset").agg(F.max_by(F.struct("*"), "saved_at").alias("m")).select("m.*")
