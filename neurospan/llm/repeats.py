@@ -263,8 +263,9 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, part_bytes: int = 4_000_
     total = texts.agg(F.sum("size")).first()[0] or 0
     parts = -(-total // part_bytes) or 1
     firsts = texts.groupBy("same", "size").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = texts.where(F.col("size") >= width).join(firsts, ["same", "size"]).where("doc_id > first").select("doc_id")
-    shared = shared_anchors(docs, width, parts).join(copies, "doc_id", "left_anti")
+    copies = texts.where(F.col("size") >= width).join(firsts, ["same", "size"]).where("doc_id > first").select("doc_id").distinct()
+    # a copy has the strings of its first one, so only first ones are compared with others
+    shared = shared_anchors(docs.join(copies, "doc_id", "left_anti"), width, parts)
     looked_at = docs.join(shared.groupBy("doc_id").agg(F.collect_list("v0").alias("shared")), "doc_id")
     removed = (
         repeated_strings(looked_at, width, parts).groupBy("doc_id")
