@@ -134,7 +134,7 @@ def _by_document(docs: np.ndarray, *values: np.ndarray) -> pa.Table:
 
 
 def shared_anchors(docs: DataFrame, width: int, parts: int) -> DataFrame:
-    """``doc_id`` and ``v0``, packed low halves of the anchors of the document that other documents have too.
+    """``doc_id`` and ``anchor``, the low half of an anchor of the document that other documents have too.
 
     Within a batch of documents, each anchor is asked about once. If several documents of the
     batch have it, the answer is known, and only passes through.
@@ -170,21 +170,40 @@ def shared_anchors(docs: DataFrame, width: int, parts: int) -> DataFrame:
         docs_, hashes = docs_[order], hashes[order]
         same = hashes[1:] == hashes[:-1]
         several = np.append(same, False)[: len(hashes)] | np.concatenate(([False], same))[: len(hashes)]
-        return _by_document(
-            np.concatenate((docs_[several], _joined(table["known_docs"]))),
-            np.concatenate((hashes[several], _joined(table["known"], np.uint32))),
-        )
+        owners = np.concatenate((docs_[several], _joined(table["known_docs"])))
+        found = np.concatenate((hashes[several], _joined(table["known"], np.uint32)))
+        return pa.table({"doc_id": owners, "anchor": found.view(np.int32)})
 
     asked = docs.select("doc_id", "text").mapInArrow(
         ask, "part long, asked_docs binary, asked binary, known_docs binary, known binary"
     )
-    return asked.groupBy("part").applyInArrow(answer, "doc_id long, v0 binary")
+    return asked.groupBy("part").applyInArrow(answer, "doc_id long, anchor int")
+
+
+def _first_pieces(places: np.ndarray, data: bytes) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Segments without those that an earlier document has as a whole, which need no ranking.
+
+    ``places`` has document, start and size of each segment in ``data``. Returns the places and
+    bytes of the others, and document, start and end of those left out.
+    """
+    ends = np.cumsum(places[:, 2])
+    owner: dict[bytes, int] = {}
+    kept, pieces, again = [], [], []
+    for i in np.argsort(places[:, 0], kind="stable").tolist():
+        doc, start, size = places[i].tolist()
+        piece = data[ends[i] - size : ends[i]]
+        if owner.setdefault(piece, doc) < doc:
+            again.append((doc, start, start + size))
+        else:
+            kept.append(i)
+            pieces.append(piece)
+    return places[kept], pieces, np.array(again, np.int64).reshape(-1, 3)
 
 
 def repeated_strings(docs: DataFrame, width: int, parts: int) -> DataFrame:
     """Removed stretches of documents: ``doc_id``, ``v0`` and ``v1`` (packed starts and ends).
 
-    ``docs`` has ``doc_id``, ``text`` and ``shared``, the packed anchors to look at.
+    ``docs`` has ``doc_id``, ``text`` and ``shared``, the anchors to look at.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +215,7 @@ def repeated_strings(docs: DataFrame, width: int, parts: int) -> DataFrame:
             for row in sorted(range(len(ids)), key=ids.__getitem__):
                 raw = (batch["text"][row].as_py() or "").encode()
                 hashes, starts = anchors(np.frombuffer(raw, np.uint8), width)
-                known = np.unique(np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in batch["shared"][row].values]))
+                known = np.unique(batch["shared"][row].values.to_numpy().view(np.uint32))
                 low = _low(hashes)
                 at = np.minimum(np.searchsorted(known, low), len(known) - 1)
                 new: set[bytes] = set()
@@ -224,8 +243,9 @@ def repeated_strings(docs: DataFrame, width: int, parts: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         places, gone = _joined(table["places"]).reshape(-1, 3), _joined(table["gone"]).reshape(-1, 3)
-        data = _joined(table["bytes"], np.uint8)
-        docs_, starts, ends = gone.T
+        places, pieces, again = _first_pieces(places, b"".join(table["bytes"].to_pylist()))
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        docs_, starts, ends = np.concatenate((gone, again)).T
         if len(data):
             sizes = places[:, 2]
             counts = sizes - width + 1  # strings in each segment
@@ -266,7 +286,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, part_bytes: int = 4_000_
     copies = texts.where(F.col("size") >= width).join(firsts, ["same", "size"]).where("doc_id > first").select("doc_id").distinct()
     # a copy has the strings of its first one, so only first ones are compared with others
     shared = shared_anchors(docs.join(copies, "doc_id", "left_anti"), width, parts)
-    looked_at = docs.join(shared.groupBy("doc_id").agg(F.collect_list("v0").alias("shared")), "doc_id")
+    looked_at = docs.join(shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")), "doc_id")
     removed = (
         repeated_strings(looked_at, width, parts).groupBy("doc_id")
         .agg(F.collect_list("v0").alias("starts"), F.collect_list("v1").alias("ends"), F.lit(False).alias("whole"))
