@@ -9,14 +9,19 @@ Every activation exists twice, with the same meaning:
 
 Built-in names are the ones stored with models: ``Id``, ``Relu``, ``Sigmoid`` and
 ``Tanh``. ``Tanh`` is the half-slope hyperbolic tangent ``tanh(a*x/2)``, so at the
-default slope it is ``tanh(x/2)``, not ``tanh(x)``. User pairs are added with
-``register_activation``.
+default slope it is ``tanh(x/2)``, not ``tanh(x)``.
+
+Users' own pairs are ``NumpyActivation`` objects. One that a module defines is used by its
+import name, ``package.module:NAME``. That name is stored with a network, so loading the network
+restores its activation (and imports the module: load only networks that you trust). Others are
+added with ``register_activation``, for this session only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from importlib import import_module
 
 import numpy as np
 from pyspark.sql import Column
@@ -98,6 +103,9 @@ _NUMPY_BUILDERS: dict[str, Callable[[float], NumpyActivation]] = {
 
 _CUSTOM: dict[str, NumpyActivation] = {}
 
+#: z / (1 + |z|), an example of an activation used by its import name.
+SOFTSIGN = NumpyActivation(f"{__name__}:SOFTSIGN", lambda z: z / (1 + np.abs(z)), lambda z: (1 + np.abs(z)) ** -2.0)
+
 
 def register_activation(
     name: str,
@@ -126,6 +134,12 @@ def numpy_pair(name: str, slope: float = 1.0) -> NumpyActivation:
         return _NUMPY_BUILDERS[name](slope)
     if name in _CUSTOM:
         return _CUSTOM[name]
+    if ":" in name:
+        module, attribute = name.split(":", 1)
+        found = getattr(import_module(module), attribute)
+        if not isinstance(found, NumpyActivation):
+            raise TypeError(f"{name} is not an activation")
+        return found
     raise KeyError(f"unknown activation {name!r}")
 
 

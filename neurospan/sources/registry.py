@@ -24,6 +24,9 @@ from neurospan.functions.columns import is_finite
 from neurospan.operators.network import Network, Scaler, layers_from_rows
 from neurospan.sources.sinks import append_new, read_table_or_none
 
+#: Activations that a module defines are stored as ``package.module:NAME``.
+IMPORT_NAME = "^[A-Za-z_][A-Za-z0-9_.]*:[A-Za-z_][A-Za-z0-9_]*$"
+
 MODEL_SCHEMA = T.StructType(
     [
         T.StructField("model_id", T.StringType()),
@@ -76,7 +79,7 @@ def validate(models: DataFrame, layers: DataFrame) -> DataFrame:
     L = F.size("widths")
     out_w = F.get(F.col("widths"), L - 1)
     acts_ok = (F.size("activations") == L) & F.forall(
-        "activations", lambda a: F.coalesce(a.isin(*BUILTIN_ACTIVATIONS), F.lit(False))
+        "activations", lambda a: F.coalesce(a.isin(*BUILTIN_ACTIVATIONS) | a.rlike(IMPORT_NAME), F.lit(False))
     )
     scaler_ok = (
         (F.size("x_mean") == F.col("n_inputs")) & (F.size("x_std") == F.col("n_inputs"))
