@@ -134,18 +134,21 @@ def fit_scaler(
 
 
 def scale_array(arr: Column, mean: Column, std: Column) -> Column:
-    """Element-wise ``(v - mean) / std``; a 0 deviation counts as 1."""
-    return F.transform(arr, lambda v, i: (v - F.get(mean, i)) / _std_or_one(F.get(std, i)))
+    """Element-wise ``(v - mean) / std``; a deviation of 0 counts as 1, and no scaler changes nothing."""
+    return F.transform(arr, lambda v, i: (v - F.coalesce(F.get(mean, i), F.lit(0.0))) / _std_or_one(F.get(std, i)))
 
 
 def unscale_array(arr: Column, mean: Column, std: Column) -> Column:
-    """Element-wise ``v * std + mean``."""
-    return F.transform(arr, lambda v, i: v * F.get(std, i) + F.get(mean, i))
+    """Element-wise ``v * std + mean``; no scaler changes nothing."""
+    return F.transform(arr, lambda v, i: v * F.coalesce(F.get(std, i), F.lit(1.0)) + F.coalesce(F.get(mean, i), F.lit(0.0)))
 
 
 def standardize(examples: DataFrame, scaler: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Standardize ``features`` and ``target`` with the scaler of each row's group."""
-    joined = examples.join(bounded_broadcast(scaler.drop("n")), list(group_cols))
+    """Standardize ``features`` and ``target`` with the scaler of each row's group.
+
+    Rows of a group without a scaler (it has no training rows) keep their values.
+    """
+    joined = examples.join(bounded_broadcast(scaler.drop("n")), list(group_cols), "left")
     return joined.withColumn(
         "features", scale_array(F.col("features"), F.col("x_mean"), F.col("x_std"))
     ).withColumn("target", scale_array(F.col("target"), F.col("y_mean"), F.col("y_std")))
@@ -153,7 +156,7 @@ def standardize(examples: DataFrame, scaler: DataFrame, group_cols: Sequence[str
 
 def destandardize(standardized: DataFrame, scaler: DataFrame, group_cols: Sequence[str],
                   col: str = "target") -> DataFrame:
-    joined = standardized.join(bounded_broadcast(scaler.drop("n")), list(group_cols))
+    joined = standardized.join(bounded_broadcast(scaler.drop("n")), list(group_cols), "left")
     return joined.withColumn(col, unscale_array(F.col(col), F.col("y_mean"), F.col("y_std")))
 
 

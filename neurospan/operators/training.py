@@ -45,6 +45,7 @@ from neurospan.operators.network import Scaler
 
 CHUNK_VALUES = 1 << 17          # values per partial-sum chunk (1 MiB)
 DIRECT_REDUCE_PARTITIONS = 64    # above this many scan tasks, sum partials with a shuffle
+REDUCE_TASKS = 8                 # tasks that sum partials when the number of scan tasks is unknown
 TENSOR_BUDGET = 4_000_000        # elements per candidates x rows x units intermediate
 WORK_PER_TASK = 2e7              # multiply-adds per task and epoch when sizing the scan
 ROWS_PER_TASK = 1_000_000        # rows per task for large tables
@@ -341,7 +342,8 @@ def _train_by_epochs(data, candidates, cfg, scalers, counts) -> list[FitResult]:
     parts = _scan_partitions(rows, work, data.sparkSession.sparkContext.defaultParallelism)
     cached = materialize(data, parts)
     try:
-        return _train_loop(_distributed_scan(cached, parts), candidates, cfg, scalers)
+        reducers = parts // 16 if parts > DIRECT_REDUCE_PARTITIONS else 0
+        return _train_loop(_distributed_scan(cached, reducers), candidates, cfg, scalers)
     finally:
         cached.unpersist()
 
@@ -360,13 +362,13 @@ def _sum_rows(rows, sums):
     return sums
 
 
-def _distributed_scan(cached: DataFrame, parts: int):
-    """One Spark job per epoch: every task sums its rows' partials, the driver adds them."""
+def _distributed_scan(cached: DataFrame, reducers: int):
+    """One Spark job per epoch: every task sums its rows' partials, ``reducers`` tasks add these up
+    if there are any, and the driver adds what is left."""
 
     def scan(payload):
         partials = cached.mapInArrow(_epoch_kernel(payload), PARTIAL_SCHEMA)
-        if parts > DIRECT_REDUCE_PARTITIONS:
-            reducers = max(1, parts // 16)
+        if reducers:
             partials = partials.repartition(reducers, "bucket", "chunk").mapInArrow(
                 _sum_partials_kernel, PARTIAL_SCHEMA
             )
@@ -621,11 +623,7 @@ def _summed_gradients_of(data, candidates, cfg, scalers):
         "threshold": cfg.threshold,
         "custom": acts.custom_pairs({n for c in candidates for n in c.activations}),
     }
-    sums = {}
-    for row in data.mapInArrow(_epoch_kernel(payload), PARTIAL_SCHEMA).collect():
-        v = np.frombuffer(row["data"], dtype=np.float64)
-        key = (row["bucket"], row["chunk"])
-        sums[key] = sums[key] + v if key in sums else v.copy()
+    sums = _distributed_scan(data, REDUCE_TASKS)(payload)
     out = []
     for b_id, c in enumerate(candidates):
         chunks = sorted(k[1] for k in sums if k[0] == b_id)

@@ -15,7 +15,7 @@ from neurospan.context import read_table, table_path
 from neurospan.functions.columns import all_finite
 from neurospan.operators import features as feat
 from neurospan.sources import labelled
-from neurospan.sources.sinks import overwrite_partitions, with_markers, without_markers
+from neurospan.sources.sinks import overwrite_partitions, spread_for_write, with_markers, without_markers
 
 N_FEATURES = 12
 N_TARGETS = 3
@@ -122,8 +122,7 @@ def ingest_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         for rows, path in ((curated, curated_path),
                            (labelled.invalid_rows(current), quarantine_path)):
             marked = with_markers(rows, current, ["dataset"])
-            overwrite_partitions(marked.repartitionByRange("dataset", "datanumber"), path,
-                                 ["dataset"])
+            overwrite_partitions(spread_for_write(marked, "dataset", "datanumber"), path, ["dataset"])
     finally:
         current.unpersist()
     # the datasets of this input, broadcast: a semi join on the partition column then
@@ -159,7 +158,7 @@ def ingest_blind_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         all_finite([F.col(c) for c in labelled.FEATURES]).alias("valid"),
     )
     path = table_path(spark, data_dir, "scoring_input")
-    overwrite_partitions(out, path, ["dataset"])
+    overwrite_partitions(spread_for_write(out, "dataset", "datanumber"), path, ["dataset"])
     datasets = feat.bounded_broadcast(blind.select("dataset").distinct())
     return spark.read.schema(out.schema).parquet(path).join(datasets, "dataset", "left_semi").select(
         "row_id", "dataset", "datanumber", "features", "valid"
@@ -190,7 +189,10 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every curated example standardized with its dataset's training scaler."""
+    """Every curated example standardized with its dataset's training scaler.
+
+    A dataset with a single row has no training rows; its row keeps its values.
+    """
     split = split_rows(spark, data_dir)
     scaler = training_scaler(split)
     return feat.standardize(split, scaler, ["dataset"]).select(

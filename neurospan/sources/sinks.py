@@ -60,6 +60,16 @@ def without_markers(df: DataFrame, key_col: str) -> DataFrame:
     return df.filter(df[key_col].isNotNull())
 
 
+def spread_for_write(df: DataFrame, *order_cols: str) -> DataFrame:
+    """Rows in ranges of ``order_cols``, in enough tasks to write many folders at the same time.
+
+    Each task then writes a few folders, and a folder with many rows is shared by several tasks.
+    """
+    spark = df.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    return df.repartitionByRange(tasks, *order_cols)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     (
         df.write.mode("overwrite")

@@ -20,7 +20,7 @@ HALF_TANH = NumpyActivation("half", lambda z: np.tanh(z / 2), lambda z: (1 - np.
 
 
 def test_a_pipeline_is_saved_and_loaded(spark, tmp_path):
-    rows = [(c, s, float((c == "b") != (s == "x"))) for c in "abc" for s in "xyz" for _ in range(4)]
+    rows = [(c, s, float(c == "b" or s == "x")) for c in "abc" for s in "xyz" for _ in range(4)]
     table = spark.createDataFrame(rows, "color string, shape string, label double")
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=["color", "shape"], outputCols=["c", "s"]),
