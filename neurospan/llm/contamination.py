@@ -5,7 +5,8 @@ single words were replaced still agrees with its original under some mask. All m
 the benchmark are hashed and looked up at every position of every document. Around each hit,
 the two texts are compared word by word along the same alignment: a document holds a passage if
 at least ``share`` of the words agree in a stretch of ``stretch`` words (or in the whole item,
-if that is shorter).
+if that is shorter). Such short items are also looked up by their shortest run of words that stays
+whole wherever the permitted replacements fall, so none of them is missed.
 
 The benchmark is read in blocks of bounded size, each sent to all tasks; a larger benchmark
 takes more passes over the documents.
@@ -14,6 +15,7 @@ takes more passes over the documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 from neurospan.context import read_table
 from neurospan.llm.common import MULTIPLIER, map_batches, mix, word_hashes
 
-#: Positions that count (1) and that may differ (0). The last mask serves short items too.
+#: Positions that count (1) and that may differ (0).
 MASKS = ("11101001011", "1101100110011", "111001110001", "111111")
 _FILTER_BITS = 22
 
@@ -34,6 +36,7 @@ class Seeds(NamedTuple):
     """Masked runs of a mask, by hash, with the item and position of each, and a table that
     tells by the lowest bits of a hash whether it can be among them."""
 
+    mask: str
     hashes: np.ndarray
     items: np.ndarray
     places: np.ndarray
@@ -59,26 +62,35 @@ def masked_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
+def whole_run(n_words: int, share: float) -> int:
+    """Of ``n_words`` words, how many in a row agree at least if ``share`` of all of them do."""
+    return n_words // (n_words - ceil(share * n_words - 1e-9) + 1)
+
+
 def build_index(items: list[tuple[int, np.ndarray]], stretch: int, share: float) -> Index:
     words = [w for _, w in items]
+    masks = dict.fromkeys(MASKS, range(len(words)))
+    for i, own in enumerate(words):
+        if len(own) < stretch:
+            masks.setdefault("1" * whole_run(len(own), share), []).append(i)
     seeds = []
-    for mask in MASKS:
-        hashes = [masked_hashes(w, mask) for w in words]
+    for mask, members in masks.items():
+        hashes = [masked_hashes(words[i], mask) for i in members]
         every = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
         order = np.argsort(every, kind="stable")
-        of = np.repeat(np.arange(len(words)), [len(h) for h in hashes])
+        of = np.repeat(np.array(members, np.int64), [len(h) for h in hashes])
         at = np.concatenate([np.arange(len(h)) for h in hashes]) if hashes else of
         maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
         maybe[(every & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)] = True
-        seeds.append(Seeds(every[order], of[order], at[order], maybe))
+        seeds.append(Seeds(mask, every[order], of[order], at[order], maybe))
     return Index([i for i, _ in items], words, seeds, stretch, share)
 
 
 def _alignments(words: np.ndarray, index: Index) -> np.ndarray:
     """Distinct (item, shift) pairs for which some masked run agrees."""
     found = []
-    for mask, seeds in zip(MASKS, index.seeds):
-        hashes = masked_hashes(words, mask)
+    for seeds in index.seeds:
+        hashes = masked_hashes(words, seeds.mask)
         hits = np.flatnonzero(seeds.maybe[(hashes & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)])
         if len(hits):
             first = np.searchsorted(seeds.hashes, hashes[hits])

@@ -172,14 +172,14 @@ def _candidates(text: Column, generator: Pattern) -> Column:
     )
 
 
-def select_codes(docs: DataFrame, precision: float = 0.9, max_codes: int = 20_000) -> list[list[int]]:
+def select_codes(docs: DataFrame, precision: float = 0.9) -> list[list[int]]:
     """The codes of candidates that are personal data with at least this precision.
 
     All candidates of all texts count. Half of them, by a hash of the text, fit the trees; the
     other half calibrates each kind's threshold: the lowest score from which confirmed
     candidates make up ``precision`` of all above it, with three more misses added so that a
-    few examples are no proof. Codes are bins, so their number has
-    a bound that doesn't depend on the data; ``max_codes`` guards it.
+    few examples are no proof. Codes are bins, so their number has a bound that doesn't depend on
+    the data.
     """
     text = F.col("text")
     counted = materialize(
@@ -214,7 +214,7 @@ def select_codes(docs: DataFrame, precision: float = 0.9, max_codes: int = 20_00
     scored = (
         trees.transform(wide(totals))
         .select("code", "n", "good", F.round(vector_to_array("probability")[1], 6).alias("chance"))
-        .orderBy(F.desc("chance"), "code").limit(max_codes).collect()
+        .orderBy(F.desc("chance"), "code").collect()
     )
     selected: list[list[int]] = []
     for kind in range(len(KINDS)):

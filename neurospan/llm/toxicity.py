@@ -187,8 +187,8 @@ def fit(labelled: DataFrame, max_documents: int = 8_000, least_documents: int =
 
     At most about ``max_documents`` rows are used, picked by a hash of ``doc_id``. Two thirds
     give the stems: beginnings of 4 to 9 letters, of words that toxic texts use
-    ``least_documents`` times or more (once a text) and far more often than others. The rest calibrates the score. Without labels
-    the general word lists alone decide.
+    ``least_documents`` times or more (once a text) and far more often than others. The rest
+    calibrates the score. Without labels the general word lists alone decide.
     """
     rows = labelled.where("toxic is not null")
     share = min(1.0, max_documents / max(1, rows.count()))
@@ -223,7 +223,7 @@ def fit(labelled: DataFrame, max_documents: int = 8_000, least_documents: int =
         lift = F.log((F.col("bad") + 0.1) / all_docs["bad"]) - F.log((F.col("good") + 0.5) / all_docs["good"])
         kept = (
             counts.where((F.col("stem") != "") & (F.col("bad") >= least_documents)).select("stem", "bad", lift.alias("lift"))
-            .where("lift > 2.3").orderBy(F.desc(F.col("lift") * F.col("bad")), "stem").limit(2000).collect()
+            .where("lift > 2.3").collect()
         )
         stems = {r["stem"]: float(r["lift"]) for r in kept}
     classify_with = sample.sparkSession.sparkContext.broadcast(Model(stems, np.zeros(4)))
