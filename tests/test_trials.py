@@ -56,10 +56,13 @@ def test_waves_store_results_and_a_rerun_retrains_nothing(spark, small_dir):
 
 
 def test_searches_need_no_room_for_all_rows_in_a_task(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(training, "BROADCAST_MAX_BYTES", 0)
     old = _with_conf(spark, {WAREHOUSE_CONF: tempfile.mkdtemp(prefix="grid-")})
     try:
+        in_tasks = experiments.evaluate_grid(spark, small_dir).collect()
+        monkeypatch.setattr(training, "TASK_ROWS", 0)
         rows = experiments.evaluate_grid(spark, small_dir).collect()
         assert rows and all(r["training_error"] is not None for r in rows if r["status"] == "ok")
+        for a, b in zip(in_tasks, rows, strict=True):
+            assert a["status"] == b["status"] and math.isclose(a["training_error"], b["training_error"], rel_tol=1e-9)
     finally:
         _restore(spark, old)
