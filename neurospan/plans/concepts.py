@@ -76,6 +76,38 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded_lines(spark, data_dir)
 
 
+def audit_labels(parsed: DataFrame) -> DataFrame:
+    """Per concept and file kind, how far equal inputs have equal labels.
+
+    Lines of a concept have the same input if their features are equal. Returns the number of
+    ``lines``, of different ``inputs`` and of ``conflicting`` ones (with both labels), the
+    ``best_accuracy`` that any classifier can reach on the lines, and the share of them whose input is
+    ``seen`` in the other kind of files too. Lines are counted per input first, so hot inputs and
+    large concepts are only summed up.
+    """
+    kinds = {"train": "test", "test": "train"}
+    counts = [F.count_if((F.col("file_kind") == kind) & (F.col("target") == target)).alias(f"{kind}{target}")
+              for kind in kinds for target in (0, 1)]
+    per_input = parsed.groupBy("concept", *concepts.FEATURE_COLUMNS).agg(*counts)
+
+    def of(kind: str):
+        zeros, ones = F.col(f"{kind}0"), F.col(f"{kind}1")
+        other = F.col(f"{kinds[kind]}0") + F.col(f"{kinds[kind]}1")
+        return F.struct(F.lit(kind).alias("file_kind"), (zeros + ones).alias("n"), F.greatest(zeros, ones).alias("most"),
+                        F.least(zeros, ones).alias("least"), F.when(other > 0, zeros + ones).otherwise(0).alias("again"))
+
+    each = per_input.select("concept", F.explode(F.array(*map(of, kinds))).alias("i")).select("concept", "i.*").where("n > 0")
+    return each.groupBy("concept", "file_kind").agg(
+        F.sum("n").alias("lines"), F.count("*").alias("inputs"), F.count_if(F.col("least") > 0).alias("conflicting"),
+        (F.sum("most") / F.sum("n")).alias("best_accuracy"), (F.sum("again") / F.sum("n")).alias("seen"))
+
+
+def concept_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many inputs are labelled both ways, and how many lines repeat inputs of the other file
+    kind, to judge what a classifier's accuracy is worth."""
+    return audit_labels(concepts.parse_lines(_lines(spark, data_dir)))
+
+
 def _vocab_sizes(spark, data_dir) -> dict[int, int]:
     vocab = concepts.fit_vocabulary(concepts.parse_lines(_lines(spark, data_dir)))
     return {r["concept"]: r["n"] for r in

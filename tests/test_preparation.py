@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from neurospan.operators import features as feat
 from neurospan.operators import metrics
-from neurospan.plans import curation
+from neurospan.plans import concepts, curation
 
 
 def test_rows_of_groups_without_a_scaler_are_kept(spark):
@@ -46,3 +46,15 @@ def test_labels_and_errors(spark):
     pairs = spark.createDataFrame([("g", [3.0, 4.0], [0.0, 0.0]), ("g", [0.0, 0.0], [0.0, 1.0])], "k string, pred array<double>, target array<double>")
     error, = metrics.regression_errors(pairs, ["k"]).collect()
     assert (error["n"], error["mse"], error["mee"]) == (2, 13.0, 3.0)
+
+
+def test_label_audit(spark):
+    def line(concept, kind, value, target):
+        return (concept, kind, target, *[value] * 6)
+
+    lines = [line(1, "train", 1, 0)] * 3 + [line(1, "train", 1, 1), line(1, "train", 2, 1), line(1, "test", 2, 0), line(1, "test", 3, 1),
+                                            line(2, "test", 1, 1)]
+    columns = ", ".join(f"feature{i} int" for i in range(1, 7))
+    found = concepts.audit_labels(spark.createDataFrame(lines, f"concept int, file_kind string, target int, {columns}"))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, "test", 2, 2, 0, 1.0, 0.5), (1, "train", 5, 2, 1, 0.8, 0.2), (2, "test", 1, 1, 0, 1.0, 0.0)]
