@@ -13,7 +13,6 @@ import numpy as np
 import pytest
 
 from neurospan.functions.weights import initial_layers
-from neurospan.operators import training
 from neurospan.operators.training import Candidate, TrainConfig, _forward, _gradient, train
 
 N_X, N_Y = 3, 2
