@@ -3,6 +3,7 @@ texts, and word hashes computed over whole batches of text at once."""
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -40,6 +41,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 50_000) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def keeping_columns(*used: str):
+    """Decorate a function of a table that returns its columns, so that all but ``used`` may have any
+    name: inside, they have names that the function's own columns can't clash with."""
+
+    def decorate(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(work)
+        def run(docs: DataFrame, *args, **options) -> DataFrame:
+            aside = {c: f"kept column {i}" for i, c in enumerate(docs.columns) if c not in used}
+            done = work(docs.withColumnsRenamed(aside), *args, **options)
+            return done.withColumnsRenamed({new: old for old, new in aside.items()})
+
+        return run
+
+    return decorate
+
+
 def extended(schema: StructType, fields: list[StructField]) -> StructType:
     """``schema`` with ``fields`` appended; columns of the same name are replaced."""
     new = {f.name.lower() for f in fields}

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from neurospan.context import read_table
-from neurospan.llm.common import MULTIPLIER, map_batches, mix, word_hashes
+from neurospan.llm.common import MULTIPLIER, keeping_columns, map_batches, mix, word_hashes
 
 #: Positions that count (1) and that may differ (0).
 MASKS = ("11101001011", "1101100110011", "111001110001", "111111")
@@ -176,6 +176,7 @@ def find_leaks(
     return result
 
 
+@keeping_columns("text")
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage; columns stay as they are."""
     columns = docs.columns

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 
 from neurospan.context import read_table
-from neurospan.llm.common import map_batches
+from neurospan.llm.common import keeping_columns, map_batches
 
 UNDETERMINED = "und"
 _BOUNDARY = 1
@@ -233,6 +233,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+@keeping_columns("doc_id", "text", "lang")
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The documents written in one of the languages that the corpus itself labels.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from neurospan.context import read_table
-from neurospan.llm.common import broadcast_if_small, materialize
+from neurospan.llm.common import broadcast_if_small, keeping_columns, materialize
 
 #: Short blocks, so that the smallest sources come near their targets too.
 BLOCK_WORDS = 16
@@ -204,6 +204,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
+@keeping_columns("doc_id", "text", "source", "taken", "copies")
 def mix_corpus(docs: DataFrame, seed: int = 0, max_repeats: int = 3) -> DataFrame:
     """The training mix of a table of documents: every row with the number of ``copies``
     that its source's target asks for, rows that the mix doesn't take left out.

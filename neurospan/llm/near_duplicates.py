@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from neurospan.context import read_table
-from neurospan.llm.common import broadcast_if_small, map_batches, materialize, mix, shingle_hashes, word_hashes
+from neurospan.llm.common import broadcast_if_small, keeping_columns, map_batches, materialize, mix, shingle_hashes, word_hashes
 
 SHINGLE, SIMILARITY = 5, 0.8
 TREES, DEPTH, RECALL = 24, 10, 0.999
@@ -215,11 +215,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     )
 
 
+@keeping_columns("doc_id", "text")
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, the one with the least ``doc_id``;
-    columns stay as they are. Rows without a ``doc_id`` are left out."""
+    columns stay as they are. Rows without a ``doc_id`` are not compared and stay; rows that share one
+    are one document, which stays or goes as a whole."""
     dropped = materialize(near_duplicate_groups(docs.select("doc_id", "text")).where("doc_id <> class_id").select("doc_id"))
-    return docs.where("doc_id is not null").join(broadcast_if_small(dropped, BROADCAST_ROWS), "doc_id", "left_anti")
+    return docs.join(broadcast_if_small(dropped, BROADCAST_ROWS), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neurospan.context import read_table
-from neurospan.llm.common import materialize
+from neurospan.llm.common import keeping_columns, materialize
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -298,6 +298,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(_listed("_base"), 256).alias("base_sha256"), _listed("_all").alias("spans"))
 
 
+@keeping_columns("text", "n_chars")
 def redact(docs: DataFrame) -> DataFrame:
     """Replace personal data in ``text`` by its kind in brackets, such as ``[EMAIL]``.
 

@@ -8,8 +8,9 @@ becomes a repeated group, and a text becomes a slot.
 
 The wrapper decides which of a host's text places hold the article: those inside its content
 elements, or, for templates that mark none, those that are neither boilerplate nor the same on
-several different pages. Wrappers are first made within tasks and then merged by host, so every page takes
-part and one busy host is no more work than many small ones.
+several different pages; headings and paragraphs between varying ones stay. Wrappers are first made
+within tasks and then merged by host, so every page takes part and one busy host is no more work than
+many small ones. Their size is bounded by the kinds of elements, whatever the length and depth of pages.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import html
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -50,6 +52,13 @@ ASIDE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("articlebody article-body post-body entry-content post-content article-content story-body".split())
 
+#: Paths of this many labels only grow by labels that they don't have yet.
+DEEPEST = 40
+#: More children than this, after folding, become one repeated group in any order.
+MOST_CHILDREN = 200
+#: Elements that hold one heading, paragraph or item.
+_LINES = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd th td blockquote pre figcaption".split())
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>?"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>?",
@@ -75,6 +84,12 @@ def _label(tag: str, attributes: str) -> str:
     return tag
 
 
+def _inside(path: tuple[str, ...], label: str) -> tuple[str, ...]:
+    """The path of an element in the one at ``path``. Far down, a label that the path already has is
+    left out, so paths are short however deep a page is nested."""
+    return path if len(path) >= DEEPEST and label in path else (*path, label)
+
+
 def page_blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
     """The blocks of text of a page in order, each with the labels of the elements around it.
 
@@ -82,16 +97,33 @@ def page_blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
     ends where the next one starts.
     """
     page = page or ""
-    stack: list[tuple[str, str]] = []
+    stack: list[tuple[str, tuple[str, ...]]] = []  # open elements: name and path
+    names: Counter[str] = Counter()  # how many of each name are open
     parts: list[str] = []
-    hidden = 0
+    hidden = at = 0  # open elements that are never shown; end of the last tag
 
     def finished():
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         return text
 
-    at = 0
+    def path():
+        return stack[-1][1] if stack else ()
+
+    def open_(tag, label):
+        nonlocal hidden
+        stack.append((tag, _inside(path(), label)))
+        names[tag] += 1
+        hidden += tag in HIDDEN
+
+    def close(tag):
+        nonlocal hidden
+        last = None
+        while names[tag] and last != tag:
+            last = stack.pop()[0]
+            names[last] -= 1
+            hidden -= last in HIDDEN
+
     for token in _TOKEN.finditer(page):
         if not hidden and token.start() > at:
             parts.append(page[at : token.start()])
@@ -103,34 +135,29 @@ def page_blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
         if tag == "br":
             parts.append(" ")
         elif tag in HIDDEN:
-            names = [t for t, _ in stack]
-            if not closing and not attributes.endswith("/"):
-                stack.append((tag, tag))
-                hidden += 1
-            elif closing and tag in names:
-                cut = len(names) - 1 - names[::-1].index(tag)
-                hidden -= sum(t in HIDDEN for t in names[cut:])
-                del stack[cut:]
+            if closing:
+                close(tag)
+            elif not attributes.endswith("/"):
+                open_(tag, tag)
         elif tag in BLOCKS:
             if not hidden and parts and (text := finished()):
-                yield tuple(x for _, x in stack), text
-            names = [t for t, _ in stack]
+                yield path(), text
             if closing:
-                if tag in names:
-                    cut = len(names) - 1 - names[::-1].index(tag)
-                    hidden -= sum(t in HIDDEN for t in names[cut:])
-                    del stack[cut:]
+                close(tag)
                 continue
+            last = stack[-1][0] if stack else ""
             if tag == "body" and hidden:  # a head that was left open
-                stack, hidden = [], 0
-            elif names and (names[-1] == "p" or (names[-1] == tag and tag in ("li", "dt", "dd", "tr"))):
-                stack.pop()
+                stack.clear()
+                names.clear()
+                hidden = 0
+            elif last == "p" or (last == tag and tag in ("li", "dt", "dd", "tr")):
+                close(last)
             if tag not in _VOID:
-                stack.append((tag, _label(tag, attributes)))
+                open_(tag, _label(tag, attributes))
     if not hidden and at < len(page):
         parts.append(page[at:])
     if parts and (text := finished()):
-        yield tuple(x for _, x in stack), text
+        yield path(), text
 
 
 # A wrapper node is a list [label, text, optional, repeated, children]. ``text`` is None, a
@@ -193,7 +220,16 @@ def fold(children: list) -> list:
                 group = out[-size - 1]
                 out[-size - 1 :] = [["", None, group[2], True, [align(x, y) for x, y in zip(group[4], out[-size:])]]]
         children = out
-    return children
+    return children if len(children) <= MOST_CHILDREN else [_in_any_order(children)]
+
+
+def _in_any_order(children: list) -> list:
+    """A repeated group in which each label of ``children`` is one optional element."""
+    members: dict[str, list] = {}
+    for child in children:
+        for one in [child] if child[0] else child[4]:
+            members[one[0]] = align(members[one[0]], one) if one[0] in members else one
+    return ["", None, False, True, [[m[0], m[1], True, m[3], m[4]] for _, m in sorted(members.items())]]
 
 
 def page_wrapper(page: str | None) -> list:
@@ -223,6 +259,24 @@ def _folded(node: list) -> list:
     return [*node[:4], fold([_folded(c) for c in node[4]])]
 
 
+def _boilerplate(label: str) -> bool:
+    return label.endswith("!") or label == "header"
+
+
+def _varies(node: list) -> bool:
+    """Whether a node holds text, outside boilerplate, that is not the same on several pages."""
+    own = node[1] is not None and (node[1] == "*" or ":" in node[1])
+    return not _boilerplate(node[0]) and (own or any(map(_varies, node[4])))
+
+
+def _fixed_lines(children: list) -> set[str]:
+    """Labels of lines between varying siblings: a heading such as "Ingredients" belongs to the
+    article though every page has it."""
+    varying = [i for i, child in enumerate(children) if _varies(child)]
+    between = children[varying[0] : varying[-1]] if varying else []
+    return {c[0] for c in between if c[0] in _LINES and c[1] is not None}
+
+
 def text_places(wrapper: list) -> dict[str, list[str]]:
     """The places of a wrapper that hold text: those of the article (``content``), those of an
     article in an element that looks like boilerplate (``wrapped``), and those that may hold it
@@ -242,6 +296,8 @@ def text_places(wrapper: list) -> dict[str, list[str]]:
                 (wrapped if aside else content).add(path)
             elif not aside and (node[1] == "*" or ":" in node[1]):
                 other.add(path)
+        if not aside:
+            other.update(f"{path}/{label}" for label in _fixed_lines(node[4]))
         for child in node[4]:
             visit(child, path, inside, aside, around)
 
