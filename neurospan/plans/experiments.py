@@ -329,7 +329,9 @@ def evaluate_grid(spark: SparkSession, data_dir: str, dataset: str = DEFAULT_DAT
         F.when(F.col("status") == "finished", F.lit("ok")).otherwise(F.col("status"))
         .alias("status"),
     )
-    return spark.createDataFrame(out.collect(), out.schema)
+    rows = out.collect()  # one for each candidate
+    frame.unpersist()
+    return spark.createDataFrame(rows, out.schema)
 
 
 def _refined_grid(spark, winners: DataFrame) -> dict:
