@@ -1,13 +1,13 @@
-"""N-gram Jaccard join by a MinHash LSH forest.
+"""N-gram Jaccard join by MinHash prefixes of one length, verified exactly.
 
-Each document is the set of its five-word runs. Its MinHash signature is cut into one path for
-each of a number of trees (prefix tries). Two documents are candidates if their paths in some
-tree share a prefix. A longer prefix gives fewer false candidates but misses more pairs, so it
-is shortened from the full path until pairs at the wanted similarity are found with the target
-recall. Candidates are then verified exactly on their sets.
+Each document is the set of its five-word runs. Its MinHash signature is cut into a number of
+paths. Two documents are candidates if some path of theirs has the same prefix. A longer prefix
+gives fewer false candidates but misses more pairs, so its length is computed beforehand: the
+longest that finds pairs at the wanted similarity with the target recall. Prefixes are compared by
+their hashes (banding); no tries are built. Candidates are then verified exactly on their sets.
 
 Work stays linear where documents repeat. Documents with the same set are one class and enter
-as one. Tries give links from each member to the least member of its prefix, not all pairs.
+as one. Each member of a prefix is linked to its least member, not to all others.
 Candidates linked that way are brought together once, in blocks of bounded size, and the
 verified pairs are counted inside the tasks: each pair of blocks gives a count for each document
 and one link to the least document that its verified pairs connect it to, so chains stay whole.
