@@ -2,10 +2,12 @@
 
 Vectors are dealt into shards, and each shard is an M-tree: pages of vectors around a routing
 vector, pages of such pages, and so on. A page stores its covering radius and every entry's
-distance to the page's routing vector. A search keeps the most promising pages in a queue.
-By the triangle inequality, the stored distances bound an entry's inner product with the query
-before it is computed, so most entries of far pages are passed over. The bounds are exact: the
-result is that of comparing every pair.
+distance to the page's routing vector. By the triangle inequality, the stored distances bound an
+entry's inner product with a query before it is computed, so most entries of far pages are passed
+over. The bounds are exact: the result is that of comparing every pair.
+
+Many queries go through a tree together, each to its most promising page first. A page's entries are
+compared with all queries that they may matter to in one matrix product.
 
 Queries meet every shard in blocks; each pair of a block and a shard gives at most k rows for
 each query, and the best k of those are kept.
@@ -13,8 +15,6 @@ each query, and the best k of those are kept.
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from neurospan.context import read_table
 
 PAGE = 256
+#: Queries that go through a tree together.
+TOGETHER = 512
+#: Less than any inner product.
+NONE = -(1 << 62)
 
 
 class Page:
@@ -43,7 +47,7 @@ def _grouped(vectors: np.ndarray, size: int) -> list[np.ndarray]:
     """Rows split into groups of at most ``size`` around evenly spaced members."""
     if len(vectors) <= size:
         return [np.arange(len(vectors))]
-    seeds = vectors[:: max(1, len(vectors) * 2 // size)][:64].astype(np.float64)
+    seeds = vectors[:: max(1, size // 2, -(-len(vectors) // 64))].astype(np.float64)
     apart = (seeds**2).sum(axis=1) - 2 * (vectors.astype(np.float64) @ seeds.T)
     nearest = apart.argmin(axis=1)
     groups = []
@@ -68,39 +72,67 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> Page:
     return pages[0]
 
 
-def search(tree: Page, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and inner products of the ``k`` best vectors other than ``query_id``, best first,
-    ties to the smaller id."""
-    norm2 = float(query.astype(np.float64) @ query)
-    norm = norm2**0.5
-    best_ids, best = np.zeros(0, np.int64), np.zeros(0, query.dtype)
-    worst = -np.inf
-    queue = [(-np.inf, 0, tree, float(query @ tree.center))]
-    count = 0
-    while queue:
-        bound, _, page, at_center = heapq.heappop(queue)
-        if -bound < worst:
-            break
+class Search:
+    """The ``k`` best vectors of a tree for each of several queries, which go through it together.
+
+    ``scores`` and ``found`` hold inner products and ids, best first, ties to the smaller id. A
+    vector with a query's own id is left out. Places that stay empty have the score ``NONE``.
+    """
+
+    def __init__(self, tree: Page, ids: np.ndarray, queries: np.ndarray, k: int):
+        self.ids, self.queries, self.k = ids, queries, k
+        self.norm2 = np.einsum("ij,ij->i", queries, queries).astype(np.float64)
+        self.norm = np.sqrt(self.norm2)
+        self.scores = np.full((len(ids), k), NONE, queries.dtype)
+        self.found = np.full((len(ids), k), -1, np.int64)
+        self._visit(tree, np.arange(len(ids)), queries @ tree.center)
+
+    def _visit(self, page: Page, rows: np.ndarray, at_center: np.ndarray) -> None:
+        """Look through a page for the queries ``rows``, whose products with its routing vector are known."""
         center2 = float(page.center.astype(np.float64) @ page.center)
-        to_center = max(0.0, norm2 + center2 - 2 * at_center) ** 0.5
+        norm2 = self.norm2[rows]
+        to_center = np.sqrt(np.maximum(0.0, norm2 + center2 - 2.0 * at_center))
         slack = 1e-9 * (norm2 + center2 + float(page.norms.max()) + 1)
-        highest = (norm2 + page.norms - (to_center - page.near) ** 2) / 2 + norm * page.radii + slack
-        open_ = np.flatnonzero(highest >= worst)
-        scores = page.vectors[open_] @ query
+        highest = to_center[:, None] - page.near
+        highest *= highest
+        np.subtract(page.norms, highest, out=highest)
+        highest /= 2
+        highest += (norm2 / 2 + slack)[:, None]
+        if page.below is not None:
+            highest += self.norm[rows, None] * page.radii
+        open_ = np.flatnonzero((highest >= self.scores[rows, -1:]).any(axis=0))
+        if not len(open_):
+            return
+        products = self.queries[rows] @ page.vectors[open_].T
         if page.below is None:
-            good = (scores >= worst) & (page.ids[open_] != query_id)
-            best_ids = np.concatenate((best_ids, page.ids[open_][good]))
-            best = np.concatenate((best, scores[good]))
-            order = np.lexsort((best_ids, -best))[:k]
-            best_ids, best = best_ids[order], best[order]
-            worst = best[-1] if len(best) == k else -np.inf
-        else:
-            limits = scores + norm * page.radii[open_] + slack
-            for i, score, limit in zip(open_, scores, limits):
-                if limit >= worst:
-                    count += 1
-                    heapq.heappush(queue, (-limit, count, page.below[i], float(score)))
-    return best_ids, best
+            self._keep(rows, page.ids[open_], products)
+            return
+        limits = products + self.norm[rows, None] * page.radii[open_] + slack[:, None]
+        nearest = limits.argmax(axis=1)  # each query sees its most promising page first
+        for first in (True, False):
+            for i, below in enumerate(open_):
+                own = (nearest == i) == first
+                own = np.flatnonzero(own & (limits[:, i] >= self.scores[rows, -1]))
+                if len(own):
+                    self._visit(page.below[below], rows[own], products[own, i])
+
+    def _keep(self, rows: np.ndarray, ids: np.ndarray, products: np.ndarray) -> None:
+        """Put the vectors of a leaf that are among the best of a query into its places."""
+        k = self.k
+        good = (products >= self.scores[rows, -1:]) & (ids != self.ids[rows, None])
+        many = np.flatnonzero(good.sum(axis=1) > k)
+        if len(many):
+            among = np.where(good[many], products[many], NONE)
+            good[many] &= among >= np.partition(among, -k, axis=1)[:, [-k]]
+        at, column = np.nonzero(good)
+        changed = np.unique(at)
+        own = rows[changed]
+        query = np.concatenate((at, np.repeat(changed, k)))
+        scores = np.concatenate((products[at, column], self.scores[own].ravel()))
+        found = np.concatenate((ids[column], self.found[own].ravel()))
+        order = np.lexsort((found, -scores, query))
+        best = order[np.searchsorted(query[order], changed)[:, None] + np.arange(k)]
+        self.scores[own], self.found[own] = scores[best], found[best]
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -146,9 +178,11 @@ def top_k(
             rows, wanted = _matrix(vectors["vector"]), _matrix(asked["vector"])
             kind = _exact(rows, wanted)
             tree = build_tree(vectors["vec_id"].to_numpy(), rows.astype(kind))
-            for own, query in zip(asked["vec_id"].to_numpy(), wanted.astype(kind)):
-                ids, scores = search(tree, own, query, k)
-                found.append((np.full(len(ids), own), ids, scores.astype(np.int64)))
+            own, wanted = asked["vec_id"].to_numpy(), wanted.astype(kind)
+            for at in range(0, len(own), TOGETHER):
+                best = Search(tree, own[at : at + TOGETHER], wanted[at : at + TOGETHER], k)
+                query, place = np.nonzero(best.scores != NONE)
+                found.append((best.ids[query], best.found[query, place], best.scores[query, place].astype(np.int64)))
         columns = [pa.array(np.concatenate(c)) for c in zip(*found)] or [pa.array([], pa.int64())] * 3
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 

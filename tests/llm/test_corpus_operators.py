@@ -158,6 +158,17 @@ def test_search_equals_comparing_all(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_pages_of_a_tree_are_well_filled():
+    vectors = np.random.default_rng(2).integers(-200, 200, (3000, 8)).astype(np.float64)
+    pages, leaves = [metric_search.build_tree(np.arange(3000), vectors)], []
+    while pages:
+        page = pages.pop()
+        pages += page.below or []
+        leaves += [page.ids] if page.below is None else []
+    assert sorted(np.concatenate(leaves)) == list(range(3000))
+    assert len(leaves) <= 8 * 3000 / metric_search.PAGE and max(map(len, leaves)) <= metric_search.PAGE
+
+
 def test_every_branch_of_a_reply_tree(spark):
     # A made-up thread: 1 <- 2 <- 4 and 1 <- 3; 8 and 9 answer each other.
     rows = [(1, 1, None, "user", "q </s>", 0.0), (1, 2, 1, "assistant", "a\\b", 1.0), (1, 3, 1, "assistant", None, 5.0),
