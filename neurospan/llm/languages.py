@@ -5,8 +5,7 @@ word boundaries included) in rank order. A document's own most frequent n-grams
 with every profile: each contributes the distance between its two ranks, or the full profile
 length when the profile lacks it. The language with the smallest sum wins.
 
-Profiles are learned from a bounded sample of labelled rows of each language
-(``documents_per_language``); every text is then ranked whole.
+Profiles are learned from every labelled row, and every text is ranked whole.
 
 The closest language need not be the right one: a text may be in none of them. Scores of the
 labelled texts tell how close a text of that language and length has to be.
@@ -15,6 +14,7 @@ labelled texts tell how close a text of that language and length has to be.
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,8 @@ _BOUNDARY = 1
 #: A text may score this many standard deviations below the labelled texts of its language; the
 #: deviation counts as ``LEAST_DEVIATION`` at least, as a few texts can't show how much they vary.
 DEVIATIONS, LEAST_DEVIATION = 6, 0.03
+#: N-grams of texts that a task holds before it adds up their counts.
+HELD_NGRAMS = 1 << 20
 _letters: list[np.ndarray] = []
 
 
@@ -74,49 +76,53 @@ def ranked_ngrams(text: str | None, size: int) -> np.ndarray:
     return grams[np.argsort(-counts, kind="stable")[:size]]
 
 
-def _labelled_sample(labelled: DataFrame, documents_per_language: int, max_languages: int) -> DataFrame | None:
-    rows = labelled.where("lang is not null and text is not null")
-    sizes = rows.groupBy("lang").count().limit(max_languages + 1).collect()
-    if len(sizes) > max_languages:
+def _labelled_texts(docs: DataFrame, max_languages: int) -> DataFrame | None:
+    rows = docs.where("lang is not null and text is not null").select("lang", "text")
+    languages = rows.select("lang").distinct().limit(max_languages + 1).count()
+    if languages > max_languages:
         raise ValueError(f"more than {max_languages} language labels")
-    if not sizes:
-        return None
-    share = F.create_map(
-        *[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, documents_per_language / r["count"]))]
-    )
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("profile")), F.lit(1_000_003)) / 1_000_003
-    return rows.where(draw < share[F.col("lang")]).select("lang", "text")
+    return rows if languages else None
+
+
+def _summed(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of several texts and their counts over all of them."""
+    grams, at = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
+    return grams, np.bincount(at, np.concatenate([n for _, n in found]), len(grams)).astype(np.int64)
 
 
 def fit_profiles(
     labelled: DataFrame,
     size: int = 300,
-    documents_per_language: int = 2000,
     max_languages: int = 2000,
 ) -> Profiles:
-    """Learn profiles from the columns ``doc_id``, ``text`` and ``lang``; rows without a
-    language or text are left out.
+    """Learn profiles from the columns ``text`` and ``lang`` of all rows; those without a language
+    or text are left out.
 
-    About ``documents_per_language`` rows of each language are used, picked by a hash of
-    ``doc_id``. More than ``max_languages`` labels raise an error, as such a column can't hold
+    More than ``max_languages`` labels raise an error, as such a column can't hold
     languages. Without labelled rows the result has no languages.
     """
-    sample = _labelled_sample(labelled, documents_per_language, max_languages)
-    if sample is None:
+    texts = _labelled_texts(labelled, max_languages)
+    if texts is None:
         return Profiles([], np.zeros(0, np.int64), np.zeros((0, 0), np.int64), size)
 
     def count(batches):
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                grams, counts = ngram_counts(text)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts)],
-                    ["lang", "gram", "n"],
-                )
+            found, held = defaultdict(list), 0
+            for row, (lang, text) in enumerate(zip(batch["lang"].to_pylist(), batch["text"]), 1):
+                found[lang].append(ngram_counts(text.as_py()))
+                held += len(found[lang][-1][0])
+                if held < HELD_NGRAMS and row < len(batch):
+                    continue
+                for name, (grams, counts) in zip(found, map(_summed, found.values())):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name] * len(grams), pa.string()), pa.array(grams), pa.array(counts)],
+                        ["lang", "gram", "n"],
+                    )
+                found, held = defaultdict(list), 0
 
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = (
-        sample.mapInArrow(count, "lang string, gram long, n long")
+        texts.mapInArrow(count, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
         .withColumn("rank", F.row_number().over(order) - 1)
@@ -176,16 +182,14 @@ def _length_class(text: str) -> int:
     return int(_is_letter()[points].sum()).bit_length()
 
 
-def fit_limits(
-    labelled: DataFrame, profiles: Profiles, documents_per_language: int = 2000, max_languages: int = 2000
-) -> dict[tuple[str, int], float]:
-    """The least score of a text in each language, by language and length class.
+def fit_limits(labelled: DataFrame, profiles: Profiles, max_languages: int = 2000) -> dict[tuple[str, int], float]:
+    """The least score of a text in each language, by language and length class, from all labelled texts.
 
     Short texts score differently from long ones, so the beginnings of each labelled text count
     too. Texts that are closer to another language than to their label are left out.
     """
-    sample = _labelled_sample(labelled, documents_per_language, max_languages)
-    if sample is None:
+    texts = _labelled_texts(labelled, max_languages)
+    if texts is None:
         return {}
     shared = labelled.sparkSession.sparkContext.broadcast(profiles)
 
@@ -204,7 +208,7 @@ def fit_limits(
 
     deviation = F.greatest(F.stddev_pop("score"), F.lit(LEAST_DEVIATION))
     limits = (
-        sample.mapInArrow(score, "lang string, length int, score double")
+        texts.mapInArrow(score, "lang string, length int, score double")
         .groupBy("lang", "length").agg((F.avg("score") - DEVIATIONS * deviation).alias("least"))
     )
     return {(r["lang"], r["length"]): r["least"] for r in limits.collect()}

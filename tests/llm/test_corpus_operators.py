@@ -60,6 +60,17 @@ def test_texts_in_other_languages_are_left_out(spark):
     assert kept == {r[0] for r in rows} | {100}
 
 
+def test_languages_are_learned_from_every_labelled_text(spark):
+    texts = [f"{WORDS[i % 7]} {WORDS[i % 11]} {chr(0x4E00 + i) if i % 100 == 0 else 'stone'}" for i in range(3000)]
+    docs = _docs(spark, texts)
+    profiles = languages.fit_profiles(docs, size=1000)
+    assert {ord(t[-1]) for t in texts[::100]} <= set(profiles.grams.tolist())
+    scores = [languages.closest_language(t[:8], profiles)[1] for t in texts if sum(map(str.isalpha, t[:8])) < 8]
+    scores += [languages.closest_language(t[:4], profiles)[1] for t in texts]
+    least = np.mean(scores) - languages.DEVIATIONS * max(np.std(scores), languages.LEAST_DEVIATION)
+    assert languages.fit_limits(docs, profiles)["en", 3] == pytest.approx(least, abs=1e-12)
+
+
 def test_wrappers_find_the_article(spark):
     page = ("<html><head><title>x</title><script>var a='<p>';</script></head><body><nav><a href=/>Home</a></nav>"
             "<article><h1>T &amp; U</h1><p>one <b>t</b>wo<br>three<p>four</p><aside>see also</aside>"
