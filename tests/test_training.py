@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from neurospan.functions.weights import initial_layers
-from neurospan.operators.training import Candidate, TrainConfig, _forward, _gradient, train
+from neurospan.operators.training import Candidate, TrainConfig, _forward, _gradient, chosen_spread, train
 
 N_X, N_Y = 3, 2
 
@@ -141,3 +141,8 @@ def test_refit_rows_monitor_test_rows_in_the_smaller_refit(spark):
         ("all", "test", True), ("all", "train", True), ("all", "validation", True),
         ("fit", "test", False), ("fit", "train", True), ("fit", "validation", True),
     ]
+
+
+def test_few_candidates_share_out_large_groups():
+    assert chosen_spread(520_000, 1, 8) == chosen_spread(2_000_000, 100, 8) == "epochs"
+    assert chosen_spread(520_000, 100, 8) == chosen_spread(5_000, 1, 8) == "candidates"
