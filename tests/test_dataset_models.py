@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from neurospan.operators import group_models
 from neurospan.operators.fitting import Candidate, TrainConfig
 from neurospan.operators.group_models import predict_groups, train_groups
 from neurospan.operators.network import Network, Scaler
@@ -44,6 +45,14 @@ def test_each_group_is_trained_on_its_own_rows(spark, task_rows):
         np.testing.assert_allclose(model["x_std"], Scaler.safe(alone.scaler.x_std), rtol=1e-12)
 
 
+def test_a_group_with_most_rows_is_shared_out(spark, monkeypatch):
+    shared = []
+    monkeypatch.setattr(group_models, "SHARED_ROWS", 20)
+    monkeypatch.setattr(group_models, "train", lambda rows, networks, cfg: shared.extend(c.group for c in networks) or train(rows, networks, cfg))
+    models = train_groups(_examples(spark, [("a", 300), ("b", 8)]), LIKE, CFG).collect()
+    assert shared == ["a"] and {m["group"]: m["n_train"] for m in models} == {"a": 300, "b": 8}
+
+
 def test_rows_are_scored_by_their_groups_network(spark):
     models = train_groups(_examples(spark, [("a", 30), ("b", 8)]), LIKE, CFG)
     rows = [(i, "abc"[i % 3], [i / 10, -1.0] if i % 7 else [None, 1.0]) for i in range(60)]
