@@ -15,6 +15,9 @@ Suffixes of equal rank at that depth have a common prefix of ``width`` bytes or
 
 Exact copies of a document are settled first. A task sends a segment that it has seen in several
 documents only once, so passages that very many documents share don't gather in one place.
+
+Texts, segments and ids are compressed before they are shuffled, so all shuffles together stay
+well below three times the size of the corpus as a compressed file.
 """
 
 from __future__ import annotations
@@ -35,6 +38,38 @@ _SHORT = 16
 _NONE = np.zeros(0, np.int64)
 
 
+def _shrunk(data: bytes) -> bytes:
+    """Compressed bytes, after their length."""
+    return len(data).to_bytes(4, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _restored(data: bytes | None) -> bytes:
+    """What ``_shrunk`` was given; nothing for null."""
+    if not data:
+        return b""
+    return pa.decompress(data[4:], int.from_bytes(data[:4], "little"), codec="zstd", asbytes=True)
+
+
+def shrunk_numbers(values: np.ndarray) -> bytes:
+    """Compressed integers. Bytes of the same weight stand together, since the high ones hardly change."""
+    return _shrunk(values.astype(np.int64).reshape(-1, 1).view(np.uint8).T.tobytes())
+
+
+def restored_numbers(column) -> np.ndarray:
+    """The integers of all values of a column, in order."""
+    parts = [np.frombuffer(_restored(v), np.uint8).reshape(8, -1).T for v in column.to_pylist()]
+    return np.concatenate([np.zeros((0, 8), np.uint8), *parts]).view(np.int64).ravel()
+
+
+def shrunk_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the compressed ``text``; a null text is empty."""
+
+    def shrink(batch: pa.RecordBatch) -> list:
+        return [pa.array([_shrunk((t.as_py() or "").encode()) for t in batch["text"]], pa.binary())]
+
+    return map_batches(docs, ["doc_id"], [StructField("text", BinaryType())], shrink)
+
+
 def _packed(data: np.ndarray) -> np.ndarray:
     """The eight bytes at each position as one number that sorts like them; the end is padded."""
     padded = np.concatenate((data, np.zeros(8 + -len(data) % 8, np.uint8)))
@@ -112,14 +147,13 @@ def _low(hashes: np.ndarray) -> np.ndarray:
     return hashes.astype(np.uint32)
 
 
-def _dealt(parts: np.ndarray, *values: np.ndarray) -> dict[int, tuple[bytes, ...]]:
-    """The values of each part, packed."""
-    order = np.argsort(parts, kind="stable")
-    parts = parts[order].astype(np.int64)
+def _dealt(parts: np.ndarray, docs: np.ndarray, hashes: np.ndarray) -> dict[int, tuple[bytes, bytes]]:
+    """The documents of each part in order, compressed, and their hashes."""
+    order = np.lexsort((docs, parts))
+    parts, docs, hashes = parts[order].astype(np.int64), docs[order], hashes[order]
     found, first = np.unique(parts, return_index=True)
     ends = np.append(first[1:], len(parts))
-    values = [v[order] for v in values]
-    return {int(p): tuple(v[a:b].tobytes() for v in values) for p, a, b in zip(found, first, ends)}
+    return {int(p): (shrunk_numbers(docs[a:b]), hashes[a:b].tobytes()) for p, a, b in zip(found, first, ends)}
 
 
 def _by_document(docs: np.ndarray, *values: np.ndarray) -> pa.Table:
@@ -133,8 +167,8 @@ def _by_document(docs: np.ndarray, *values: np.ndarray) -> pa.Table:
     return pa.table([pa.array(docs[first]), *(pa.array(p, pa.binary()) for p in packed)], names=names)
 
 
-def shared_anchors(docs: DataFrame, width: int, parts: int) -> DataFrame:
-    """``doc_id`` and ``anchor``, the low half of an anchor of the document that other documents have too.
+def asked_anchors(docs: DataFrame, width: int, parts: int) -> DataFrame:
+    """The anchors of compressed texts, dealt to the parts that know who else has them.
 
     Within a batch of documents, each anchor is asked about once. If several documents of the
     batch have it, the answer is known, and only passes through.
@@ -144,7 +178,7 @@ def shared_anchors(docs: DataFrame, width: int, parts: int) -> DataFrame:
         for batch in batches:
             ids, found = [], []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                own = np.unique(anchors(np.frombuffer((text.as_py() or "").encode(), np.uint8), width)[0])
+                own = np.unique(anchors(np.frombuffer(_restored(text.as_py()), np.uint8), width)[0])
                 found.append(own)
                 ids.append(np.full(len(own), doc, np.int64))
             if not ids:
@@ -164,20 +198,30 @@ def shared_anchors(docs: DataFrame, width: int, parts: int) -> DataFrame:
                 ["part", "asked_docs", "asked", "known_docs", "known"],
             )
 
+    return docs.select("doc_id", "text").mapInArrow(
+        ask, "part long, asked_docs binary, asked binary, known_docs binary, known binary"
+    )
+
+
+def shared_anchors(docs: DataFrame, width: int, parts: int) -> DataFrame:
+    """``doc_id`` and ``anchor``, the low half of an anchor of the document that other documents have too."""
+
     def answer(table: pa.Table) -> pa.Table:
-        docs_, hashes = _joined(table["asked_docs"]), _joined(table["asked"], np.uint32)
+        docs_, hashes = restored_numbers(table["asked_docs"]), _joined(table["asked"], np.uint32)
         order = np.argsort(hashes, kind="stable")
         docs_, hashes = docs_[order], hashes[order]
         same = hashes[1:] == hashes[:-1]
         several = np.append(same, False)[: len(hashes)] | np.concatenate(([False], same))[: len(hashes)]
-        owners = np.concatenate((docs_[several], _joined(table["known_docs"])))
+        owners = np.concatenate((docs_[several], restored_numbers(table["known_docs"])))
         found = np.concatenate((hashes[several], _joined(table["known"], np.uint32)))
         return pa.table({"doc_id": owners, "anchor": found.view(np.int32)})
 
-    asked = docs.select("doc_id", "text").mapInArrow(
-        ask, "part long, asked_docs binary, asked binary, known_docs binary, known binary"
-    )
-    return asked.groupBy("part").applyInArrow(answer, "doc_id long, anchor int")
+    return asked_anchors(docs, width, parts).groupBy("part").applyInArrow(answer, "doc_id long, anchor int")
+
+
+def _restored_places(column) -> np.ndarray:
+    """Rows of three numbers, which were compressed column by column."""
+    return np.concatenate([restored_numbers(column[i : i + 1]).reshape(3, -1).T for i in range(len(column))])
 
 
 def _first_pieces(places: np.ndarray, data: bytes) -> tuple[np.ndarray, list[bytes], np.ndarray]:
@@ -203,7 +247,7 @@ def _first_pieces(places: np.ndarray, data: bytes) -> tuple[np.ndarray, list[byt
 def repeated_strings(docs: DataFrame, width: int, parts: int) -> DataFrame:
     """Removed stretches of documents: ``doc_id``, ``v0`` and ``v1`` (packed starts and ends).
 
-    ``docs`` has ``doc_id``, ``text`` and ``shared``, the anchors to look at.
+    ``docs`` has ``doc_id``, the compressed ``text`` and ``shared``, the anchors to look at.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +257,7 @@ def repeated_strings(docs: DataFrame, width: int, parts: int) -> DataFrame:
             gone: dict[int, list] = {}
             ids = batch["doc_id"].to_pylist()
             for row in sorted(range(len(ids)), key=ids.__getitem__):
-                raw = (batch["text"][row].as_py() or "").encode()
+                raw = _restored(batch["text"][row].as_py())
                 hashes, starts = anchors(np.frombuffer(raw, np.uint8), width)
                 known = np.unique(batch["shared"][row].values.to_numpy().view(np.uint32))
                 low = _low(hashes)
@@ -232,8 +276,9 @@ def repeated_strings(docs: DataFrame, width: int, parts: int) -> DataFrame:
             for part in sorted(sent.keys() | gone.keys()):
                 pieces, done = sent.get(part, []), gone.get(part, [])
                 rows.append((
-                    part, np.array([(d, s, len(p)) for d, s, p in pieces], np.int64).tobytes(),
-                    b"".join(p for _, _, p in pieces), np.array(done, np.int64).tobytes(),
+                    part, shrunk_numbers(np.array([(d, s, len(p)) for d, s, p in pieces], np.int64).reshape(-1, 3).T),
+                    _shrunk(b"".join(p for _, _, p in pieces)),
+                    shrunk_numbers(np.array(done, np.int64).reshape(-1, 3).T),
                 ))
             if rows:
                 yield pa.RecordBatch.from_arrays(
@@ -242,8 +287,8 @@ def repeated_strings(docs: DataFrame, width: int, parts: int) -> DataFrame:
                 )
 
     def compare(table: pa.Table) -> pa.Table:
-        places, gone = _joined(table["places"]).reshape(-1, 3), _joined(table["gone"]).reshape(-1, 3)
-        places, pieces, again = _first_pieces(places, b"".join(table["bytes"].to_pylist()))
+        places, gone = _restored_places(table["places"]), _restored_places(table["gone"])
+        places, pieces, again = _first_pieces(places, b"".join(map(_restored, table["bytes"].to_pylist())))
         data = np.frombuffer(b"".join(pieces), np.uint8)
         docs_, starts, ends = np.concatenate((gone, again)).T
         if len(data):
@@ -284,6 +329,8 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, part_bytes: int = 4_000_
     parts = -(-total // part_bytes) or 1
     firsts = texts.groupBy("same", "size").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = texts.where(F.col("size") >= width).join(firsts, ["same", "size"]).where("doc_id > first").select("doc_id").distinct()
+    # with the condition stated, all three joins by doc_id read the same rows, which Spark shuffles only once
+    docs = shrunk_texts(docs).where("doc_id is not null")
     # a copy has the strings of its first one, so only first ones are compared with others
     shared = shared_anchors(docs.join(copies, "doc_id", "left_anti"), width, parts)
     looked_at = docs.join(shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")), "doc_id")
@@ -297,7 +344,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, part_bytes: int = 4_000_
     def compute(batch):
         rows = []
         for text, starts, ends, whole in zip(*(batch[c] for c in ("text", "starts", "ends", "whole"))):
-            raw = (text.as_py() or "").encode()
+            raw = _restored(text.as_py())
             if whole.as_py():
                 rows.append((len(raw), len(raw), 1, b""))
             elif starts.as_py() is None:

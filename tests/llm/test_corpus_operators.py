@@ -269,6 +269,15 @@ def test_repeats_equal_brute_force(spark):
         assert hashlib.sha256(bytes(left[i].kept)).digest() == hashlib.sha256(kept).digest()
 
 
+def test_repeats_shuffle_less_than_half_of_the_texts(spark):
+    docs = repeats.shrunk_texts(_docs(spark, [_prose(i, 300) for i in range(400)]).coalesce(1))
+    sizes = docs.select(F.octet_length("text").alias("size")).agg(F.sum("size")).first()[0]
+    asked = repeats.asked_anchors(docs, 50, 4)
+    sent = asked.agg(*(F.sum(F.octet_length(c)) for c in ("asked_docs", "asked", "known_docs", "known"))).first()
+    assert sizes < 0.5 * sum(len(_prose(i, 300)) for i in range(400))
+    assert sent[0] < sent[1] / 2 and sent[2] <= sent[3]  # documents take less room than the anchors' four bytes
+
+
 def test_mixed_corpus_takes_what_the_mix_of_sizes_says(spark):
     # made-up texts: sources of unequal size, one without a name, and texts without words
     rows = [(i, " ".join(["w"] * (i % 7)) if i % 11 else None, ("a", "b", None)[min(i % 5, 2)], "x") for i in range(200)]
