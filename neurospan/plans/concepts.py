@@ -67,7 +67,9 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = concepts.parse_lines(_lines(spark, data_dir))
+    # many lines fit in a small file, so they are dealt to all cores before they are parsed
+    lines = _lines(spark, data_dir).repartition(spark.sparkContext.defaultParallelism)
+    parsed = concepts.parse_lines(lines)
     return concepts.one_hot_encode(parsed, concepts.fit_vocabulary(parsed))
 
 
@@ -139,6 +141,15 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.accuracy(scored, ["concept", "file_kind"], "label", "score")
 
 
+def counted_inputs(rows: DataFrame) -> DataFrame:
+    """Each different training row once, with the number of ``times`` it occurs.
+
+    Lines have six features of two to four levels, so a concept has at most 432 inputs, however many
+    lines there are. Training on these gives the same sums as training on all lines.
+    """
+    return rows.groupBy("group", "role", "fit", "x", "y").agg(F.count("*").alias("times"))
+
+
 def classification_trial(spark: SparkSession, data_dir: str, seed: int = 1,
                          epochs: int = 500) -> DataFrame:
     """Train a 17-4-1 ReLU/sigmoid classifier per concept and report train and test errors.
@@ -168,8 +179,8 @@ def classification_trial(spark: SparkSession, data_dir: str, seed: int = 1,
         ]
         cfg = TrainConfig(n_inputs, 1, ("train", "test"), standardize=False,
                           mean_gradient=True, divergence_limit=float("inf"))
-        results.extend(train(prepared.filter(F.col("group").isin(*[str(c) for c in group])),
-                             cands, cfg))
+        own = prepared.filter(F.col("group").isin(*[str(c) for c in group]))
+        results.extend(train(counted_inputs(own), cands, cfg))
     save_models(
         spark,
         table_path(spark, data_dir, "registry"),
@@ -197,7 +208,7 @@ def _train_by_inputs(rows: DataFrame, candidates: list[Candidate], sizes: dict[i
     for n_inputs in sorted({sizes[c.meta["concept"]] for c in candidates}):
         own = [c for c in candidates if sizes[c.meta["concept"]] == n_inputs]
         cfg = TrainConfig(n_inputs, 1, ("train", "validation", "test"), standardize=False, keep_curves=False)
-        results += train(rows.filter(F.col("group").isin(*{c.group for c in own})), own, cfg)
+        results += train(counted_inputs(rows.filter(F.col("group").isin(*{c.group for c in own}))), own, cfg)
     return results
 
 

@@ -30,7 +30,8 @@ def _tokens(line: Column) -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Tokenize every line and attach ``reason`` (null when the line parses)."""
-    t = lines.withColumn("_tok", _tokens(F.col("line")))
+    # exploding the one list of tokens keeps Spark from splitting the line again for each use of a token
+    t = lines.withColumn("_tok", F.explode(F.array(_tokens(F.col("line")))))
     tok = F.col("_tok")
     fields = [F.get(tok, i) for i in range(7)]
     ints = [F.when(f.rlike(_INTEGER), f.try_cast("long")) for f in fields]

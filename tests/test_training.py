@@ -14,6 +14,7 @@ import pytest
 
 from neurospan.functions.weights import initial_layers
 from neurospan.operators.training import Candidate, TrainConfig, _forward, _gradient, chosen_spread, train
+from neurospan.plans.concepts import counted_inputs
 
 N_X, N_Y = 3, 2
 
@@ -146,3 +147,22 @@ def test_refit_rows_monitor_test_rows_in_the_smaller_refit(spark):
 def test_few_candidates_share_out_large_groups():
     assert chosen_spread(520_000, 1, 8) == chosen_spread(2_000_000, 100, 8) == "epochs"
     assert chosen_spread(520_000, 100, 8) == chosen_spread(5_000, 1, 8) == "candidates"
+
+
+def test_counted_inputs_train_like_all_lines(spark):
+    """Made-up lines with few different inputs: each is kept once, and the fit is the same."""
+    lines = [("c", "test" if i % 5 == 0 else "train", i % 5 != 0, [float(i % 2), float(i % 3 == 0)], [float(i % 7 < 3)])
+             for i in range(2000)]
+    rows = spark.createDataFrame(lines, "group string, role string, fit boolean, x array<double>, y array<double>")
+    counted = counted_inputs(rows)
+    assert counted.count() == len({str(line) for line in lines}) == 16
+    cfg = TrainConfig(2, 1, ("train", "test"), standardize=False)
+    net = Candidate("m", "c", 1, (3, 1), ("Relu", "Sigmoid"), 0.5, 0.001, 0.9, 40)
+    (want,), (got,) = train(rows, [net], cfg), train(counted, [net], cfg)
+    assert len(got.history) == 41
+    for role in ("train", "test", "fit"):
+        assert got.last(role) == pytest.approx(want.last(role), rel=1e-9)
+    for a, b in zip(got.layers, want.layers):
+        assert np.allclose(a, b, rtol=1e-9, atol=1e-12)
+    with pytest.raises(ValueError):
+        train(counted, [net], TrainConfig(2, 1, ("train", "test")))
