@@ -7,13 +7,17 @@ a few odd rows (a null feature, a NaN target, a short array) that must be ignore
 
 from __future__ import annotations
 
+import heapq
 import math
 
 import numpy as np
 import pytest
 
-from neurospan.functions.weights import initial_layers
-from neurospan.operators.training import Candidate, TrainConfig, _forward, _gradient, chosen_spread, train
+from neurospan.functions.activations import BUILTIN_ACTIVATIONS, numpy_pair
+from neurospan.functions.weights import initial_layers, n_params
+from neurospan.operators.training import (
+    Candidate, TrainConfig, _dealt_candidates, _forward, _gradient, chosen_spread, train,
+)
 from neurospan.plans.concepts import counted_inputs
 
 N_X, N_Y = 3, 2
@@ -149,6 +153,33 @@ def test_few_candidates_share_out_large_groups():
     assert chosen_spread(520_000, 100, 8) == chosen_spread(5_000, 1, 8) == "candidates"
 
 
+@pytest.mark.parametrize("cores", [8, 12])
+def test_a_search_keeps_all_cores_busy_to_its_end(cores):
+    nets = [Candidate(f"{width}/{k}", "d", 1, (width, width, 3), ("Tanh", "Tanh", "Id"), 0.1, 0.0, 0.5, 500)
+            for width in (45, 50, 55) for k in range(27)]
+    work = [n_params(12, net.widths) for net in nets]
+    tasks = _dealt_candidates(nets, TrainConfig(12, 3, ("train",)), {"d": 40_000}, cores)
+    assert sorted(i for task in tasks for i in task) == list(range(len(nets)))
+    assert len(tasks) <= 4 * cores, "each task reads all rows"
+    busy = [0] * cores
+    for task in tasks:  # the first idle core takes the next task
+        heapq.heappush(busy, heapq.heappop(busy) + sum(work[i] for i in task))
+    assert max(busy) <= 1.1 * sum(work) / cores
+
+
+@pytest.mark.parametrize("name", BUILTIN_ACTIVATIONS)
+def test_activations_in_place_give_the_same(name):
+    pair = numpy_pair(name)
+    sums = np.array([[-800.0, -3.0, -1e-9, 0.0], [1e-9, 0.7, 800.0, math.nan]])
+    if pair.in_place is not None:
+        values = sums.copy()
+        pair.in_place.value(values)
+        np.testing.assert_allclose(values, pair.value(sums), rtol=1e-12, atol=1e-15)
+        pair.in_place.derivative(values)
+        finite = ~np.isnan(sums)
+        np.testing.assert_allclose(values[finite], pair.derivative(sums)[finite], rtol=1e-12, atol=1e-15)
+
+
 def test_counted_inputs_train_like_all_lines(spark):
     """Made-up lines with few different inputs: each is kept once, and the fit is the same."""
     lines = [("c", "test" if i % 5 == 0 else "train", i % 5 != 0, [float(i % 2), float(i % 3 == 0)], [float(i % 7 < 3)])
