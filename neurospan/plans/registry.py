register_models: share out the writing of folders over tasks

Symptom: One task wrote the folders of all current models, while most tasks of the job took well under a second.
Evidence: The current models are few bytes, so Spark merged them into one partition, but each folder costs about 20 ms to write. Over 3,600 models on 6 cores that task took 68 s, and 49 s with a fifth of the models under one seed and tag. Each model's layers also went to several tasks, which wrote 8,971 files into 3,600 folders.
Fix: Models and layers are dealt to tasks in ranges of seed and tag before they are written. Layers are matched with the current models first, so this one shuffle also serves to drop repeated layers. Its ranges need a second read of the layers.
Effect: at 1 GB of input CPU 765 -> 489 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.15 GB, longest task 106 -> 2 s, peak JVM execution memory of a task 101 -> 34 MB; at 6 GB of input CPU 3099 -> 2037 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.90 GB, longest task 198 -> 7 s, peak JVM execution memory of a task 169 -> 35 MB; with hot keys, at 1 GB of input CPU 694 -> 592 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.15 GB, longest task 98 -> 2 s, peak JVM execution memory of a task 101 -> 34 MB.

@@ -10,7 +10,7 @@ from neurospan.operators.network import network_long_weights
 from neurospan.plans import logs as log_jobs
 from neurospan.sources import registry
 from neurospan.sources.seeds import well_formed_seeds
-from neurospan.sources.sinks import overwrite_partitions
+from neurospan.sources.sinks import overwrite_partitions, spread_for_write
 
 
 def _models(spark, data_dir):
@@ -26,15 +26,18 @@ def register_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The current models and their layers are upserted into the registry tables,
     partitioned by seed and tag: each (seed, tag) partition is replaced as a whole,
-    so a rerun gives the same tables.
+    so a rerun gives the same tables. Each folder takes time to write, however small it
+    is, so the folders are shared out over many tasks.
     """
     cur = registry.current_models(_models(spark, data_dir))
     reg_dir = table_path(spark, data_dir, "current_registry")
-    overwrite_partitions(registry.with_tag_key(cur), f"{reg_dir}/models", ["seed", "tag_key"])
-    layers = _layers(spark, data_dir).dropDuplicates(["model_id", "layer"]).join(
-        cur.select("model_id", "seed", "tag"), "model_id"
+    folder = ["seed", "tag_key"]
+    overwrite_partitions(spread_for_write(registry.with_tag_key(cur), *folder), f"{reg_dir}/models", folder)
+    layers = registry.with_tag_key(
+        _layers(spark, data_dir).join(cur.select("model_id", "seed", "tag"), "model_id")
     )
-    overwrite_partitions(registry.with_tag_key(layers), f"{reg_dir}/layers", ["seed", "tag_key"])
+    key = [*folder, "model_id", "layer"]  # in ranges of it, repeats are dropped without another shuffle
+    overwrite_partitions(spread_for_write(layers, *key).dropDuplicates(key), f"{reg_dir}/layers", folder)
     return cur.select("seed", "tag", "model_id", "saved_at", "versions")
 
 
