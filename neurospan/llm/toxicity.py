@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from neurospan.context import read_table
-from neurospan.llm.common import map_batches
+from neurospan.llm.common import map_batches, materialize
 
 INSULT, THREAT, TARGET, NEGATION, REPORTED, OTHER = "I", "T", "Y", "N", "R", "."
 
@@ -189,13 +189,16 @@ def fit(labelled: DataFrame, max_documents: int = 8_000, least_documents: int =
     give the stems: beginnings of 4 to 9 letters, of words that toxic texts use
     ``least_documents`` times or more (once a text) and far more often than others. The rest
     calibrates the score. Without labels the general word lists alone decide.
+
+    ``labelled`` is often a join, which shuffles whole texts if there are many labels. So the
+    sampled rows are gathered once and written.
     """
     rows = labelled.where("toxic is not null")
     share = min(1.0, max_documents / max(1, rows.count()))
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("toxicity")), F.lit(1_000_003)) / 1_000_003
-    sample = rows.where(draw < share).select(
+    sample = materialize(rows.where(draw < share).select(
         "text", F.col("toxic").cast("int").alias("toxic"), (draw < share * 2 / 3).alias("learn")
-    )
+    ))
 
     def count(batches):
         found: dict[int, Counter] = {0: Counter(), 1: Counter()}

@@ -207,6 +207,22 @@ def test_toxicity_learns_from_labels(spark):
     assert scores[0] >= 0.5 > max(scores[1:])
 
 
+def test_toxicity_gathers_labelled_texts_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, _prose(i, 30) + (" zorkly" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(90)]
+    rows += [(90, None, 0), (91, "", 1), (92, "zorkly", None), (3, "zorkly again", 1), (None, "zorkly", 1)]
+    schema = "doc_id long, text string, toxic int"
+    model = toxicity.fit(spark.createDataFrame(rows, schema).mapInArrow(counted, schema))
+    assert "zork" in model.stems
+    assert made.value == 2 * len(rows)  # once to count them, once to learn
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = [None, "", "one two", "one two", "!!"]
     for group in range(12):
