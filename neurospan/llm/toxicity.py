@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from neurospan.context import read_table
-from neurospan.llm.common import map_batches, materialize
+from neurospan.llm.common import map_batches
 
 INSULT, THREAT, TARGET, NEGATION, REPORTED, OTHER = "I", "T", "Y", "N", "R", "."
 
@@ -189,25 +189,22 @@ def fit(labelled: DataFrame, max_documents: int = 8_000, least_documents: int =
     give the stems: beginnings of 4 to 9 letters, of words that toxic texts use
     ``least_documents`` times or more (once a text) and far more often than others. The rest
     calibrates the score. Without labels the general word lists alone decide.
-
-    ``labelled`` is often a join, which shuffles whole texts if there are many labels. So the
-    sampled rows are gathered once and written.
     """
     rows = labelled.where("toxic is not null")
     share = min(1.0, max_documents / max(1, rows.count()))
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("toxicity")), F.lit(1_000_003)) / 1_000_003
-    sample = materialize(rows.where(draw < share).select(
+    sample = rows.where(draw < share).select(
         "text", F.col("toxic").cast("int").alias("toxic"), (draw < share * 2 / 3).alias("learn")
-    ))
+    )
+    learned = sample.where("learn")  # before texts are read, so that a join doesn't shuffle the others
 
     def count(batches):
         found: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for batch in batches:
-            for text, toxic, learn in zip(*(batch[c].to_pylist() for c in ("text", "toxic", "learn"))):
-                if learn:
-                    found[int(toxic > 0)].update({"", *_WORD.findall((text or "").lower())})
+            for text, toxic in zip(*(batch[c].to_pylist() for c in ("text", "toxic"))):
+                found[int(toxic > 0)].update({*_WORD.findall((text or "").lower())})
         for toxic, words in found.items():
-            stems = Counter({"": words.pop("", 0)})
+            stems = Counter()
             for word, n in words.items():
                 for end in range(4, min(len(word), 9) + 1):
                     stems[word[:end]] += n
@@ -216,16 +213,17 @@ def fit(labelled: DataFrame, max_documents: int = 8_000, least_documents: int =
                  pa.array(list(stems.values()), pa.int64())], ["stem", "toxic", "n"],
             )
 
-    counts = sample.mapInArrow(count, "stem string, toxic int, n long").groupBy("stem").agg(
+    counts = learned.select("text", "toxic").mapInArrow(count, "stem string, toxic int, n long").groupBy("stem").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good"),
     )
-    all_docs = counts.where("stem = ''").first()
+    toxic = F.col("toxic") > 0
+    all_docs = learned.agg(F.count_if(toxic).alias("bad"), F.count_if(~toxic).alias("good")).first()
     stems: dict[str, float] = {}
-    if all_docs and all_docs["bad"] and all_docs["good"]:
+    if all_docs["bad"] and all_docs["good"]:
         lift = F.log((F.col("bad") + 0.1) / all_docs["bad"]) - F.log((F.col("good") + 0.5) / all_docs["good"])
         kept = (
-            counts.where((F.col("stem") != "") & (F.col("bad") >= least_documents)).select("stem", "bad", lift.alias("lift"))
+            counts.where(F.col("bad") >= least_documents).select("stem", "bad", lift.alias("lift"))
             .where("lift > 2.3").collect()
         )
         stems = {r["stem"]: float(r["lift"]) for r in kept}

@@ -208,19 +208,18 @@ def test_toxicity_learns_from_labels(spark):
 
 
 def test_toxicity_gathers_labelled_texts_once(spark):
-    made = spark.sparkContext.accumulator(0)
+    read = spark.sparkContext.accumulator(0)
 
-    def counted(batches):
-        for batch in batches:
-            made.add(batch.num_rows)
-            yield batch
+    def counted(text):
+        read.add(1)
+        return text
 
     rows = [(i, _prose(i, 30) + (" zorkly" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(90)]
-    rows += [(90, None, 0), (91, "", 1), (92, "zorkly", None), (3, "zorkly again", 1), (None, "zorkly", 1)]
-    schema = "doc_id long, text string, toxic int"
-    model = toxicity.fit(spark.createDataFrame(rows, schema).mapInArrow(counted, schema))
+    rows += [(90, None, 0), (91, "", 1), (3, "zorkly again", 1), (None, "zorkly", 1)]
+    labelled = spark.createDataFrame([*rows, (92, "zorkly", None)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled.withColumn("text", F.udf(counted, "string")("text")))
     assert "zork" in model.stems
-    assert made.value == 2 * len(rows)  # once to count them, once to learn
+    assert read.value == len(rows)
 
 
 def test_near_duplicates_equal_brute_force(spark):
